@@ -237,3 +237,9 @@ def staged_cleaning_run(spark: SparkSession, root: str) -> DataFrame:
         _read(spark, root, t.FOOD_PRICES),
         out_dir,
     )
+
+
+def country_name_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
+    return audits.country_name_fuzzy_match(
+        _read(spark, root, t.FOOD_PRICES), _read(spark, root, t.DEBT_INDICATORS), _read(spark, root, t.HEALTH_INDICATORS)
+    )

@@ -46,10 +46,13 @@ def unpivot_listed(
 
 
 def stack_years(df: DataFrame, label_to_column: Mapping[object, str], var_name: str = "Year", value_name: str = "Value") -> DataFrame:
-    """Emit one labelled row per entry, keeping all input columns."""
+    """Emit one labelled row per entry, keeping all input columns. Values of
+    differing types are cast to text so the stacked column has one type."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    mixed = len({types[c] for c in label_to_column.values()}) > 1
     args = [F.lit(len(label_to_column))]
     for label, column in label_to_column.items():
-        args.extend([F.lit(label), q(column).cast("string")])
+        args.extend([F.lit(label), q(column).cast("string") if mixed else q(column)])
     return df.select("*", F.stack(*args).alias(var_name, value_name))
 
 

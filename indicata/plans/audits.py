@@ -8,7 +8,7 @@ hot country or symbol is reduced per partition before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicata.functions.columns import days_between_utc, is_decimal_text, iso_date_prefix
@@ -203,3 +203,70 @@ def food_price_quantiles_usd(priced: DataFrame, accuracy: int = 10_000) -> DataF
         .select("Year", "rows", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
     )
 
+
+
+# Accented Latin letters and their plain forms, for comparing names whose
+# spelling differs only in accents.
+ACCENTED = "áàâãäåāçćčéèêëēíìîïīñńóòôõöøōúùûüūýÿžšł"
+PLAIN = "aaaaaaaccceeeeeiiiiinnooooooouuuuuyyzsl"
+
+# Words that carry no identity in a country name ('Korea, Republic of',
+# 'The Gambia', 'Egypt, Arab Rep.').
+NAME_FILLER_WORDS = ("the", "of", "and", "republic", "rep", "arab", "islamic", "democratic", "dem", "people's", "peoples")
+
+
+def name_key(c: Column) -> Column:
+    """A spelling-insensitive key for a country name: lower case, accents
+    and punctuation removed, filler words dropped, remaining words sorted."""
+    text = F.translate(F.lower(F.trim(c)), ACCENTED, PLAIN)
+    text = F.regexp_replace(text, r"[^a-z0-9' ]+", " ")
+    words = F.filter(F.split(F.trim(text), r"\s+"), lambda w: (w != "") & ~w.isin(list(NAME_FILLER_WORDS)))
+    return F.array_join(F.array_sort(words), " ")
+
+
+def country_name_fuzzy_match(food: DataFrame, debt: DataFrame, health: DataFrame) -> DataFrame:
+    """Pair the food source's country spellings with the indicator sources'
+    spellings of the same country.
+
+    Names are matched on :func:`name_key`, an equi-join on a normalised key:
+    only names that normalise alike meet, so no all-pairs comparison is
+    made. Each pair reports both codes and whether they agree ('same',
+    'different' or 'missing'), and the edit distance between the raw names.
+    Pairs whose names are exactly equal are left out.
+    """
+    food_names = (
+        food.filter(F.col("country").isNotNull())
+        .groupBy(F.col("country").alias("food_name"), F.col("iso3").alias("food_code"))
+        .agg(F.count(F.lit(1)).alias("food_rows"))
+        .withColumn("match_key", name_key(F.col("food_name")))
+    )
+
+    def indicator_names(df: DataFrame, source: str) -> DataFrame:
+        return (
+            df.filter(F.col("country_name").isNotNull())
+            .select(F.col("country_name").alias("indicator_name"), F.col("country_code").alias("indicator_code"))
+            .distinct()
+            .withColumn("source", F.lit(source))
+        )
+
+    indicators = indicator_names(debt, "debt").unionByName(indicator_names(health, "health"))
+    indicators = indicators.withColumn("match_key", name_key(F.col("indicator_name")))
+    pairs = food_names.filter(F.col("match_key") != "").join(indicators, "match_key").filter(
+        F.col("food_name") != F.col("indicator_name")
+    )
+    codes = (
+        F.when(F.col("food_code").isNull() | F.col("indicator_code").isNull(), F.lit("missing"))
+        .when(F.col("food_code") == F.col("indicator_code"), F.lit("same"))
+        .otherwise(F.lit("different"))
+    )
+    return pairs.select(
+        "source",
+        "food_name",
+        "food_code",
+        "indicator_name",
+        "indicator_code",
+        "match_key",
+        codes.alias("codes"),
+        F.levenshtein("food_name", "indicator_name").alias("edit_distance"),
+        "food_rows",
+    )

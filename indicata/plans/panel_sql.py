@@ -3,7 +3,7 @@
 from indicata.plans.cleaning_sql import DEBT_LONG_SQL, FOOD_YEARLY_SQL, HEALTH_LONG_SQL
 from indicata.plans.currency_sql import RATES_FROM_SNAPSHOT_SQL
 
-FOOD_YEARLY_USD_SQL = f"""
+CONVERT_FOOD_YEARLY_SQL = f"""
 WITH fy AS ({FOOD_YEARLY_SQL}),
 rates AS ({RATES_FROM_SNAPSHOT_SQL}),
 coded AS (
@@ -14,12 +14,18 @@ coded AS (
 SELECT c."Country Name", c.iso3, c.label,
        CASE WHEN r.rate <> 0 THEN c.baseline_local / r.rate END AS baseline_local,
        CASE WHEN r.rate <> 0 THEN c.local_price / r.rate END AS local_price,
-       c.variation_local, c.code AS local_currency, c.local_range, c."Year",
+       c.variation_local, c.local_currency, c.local_range, c."Year",
        CASE WHEN r.rate <> 0 THEN c.local_price_mean / r.rate END AS local_price_mean,
-       CASE WHEN r.rate <> 0 THEN c.local_price_mean / r.rate END AS mean_usd
+       c.code
 FROM coded c LEFT JOIN rates r ON c.code = r.code
 """
 
+FOOD_YEARLY_USD_SQL = f"""
+SELECT "Country Name", iso3, label, baseline_local, local_price, variation_local, code AS local_currency,
+       local_range, "Year", local_price_mean, local_price_mean AS mean_usd
+FROM ({CONVERT_FOOD_YEARLY_SQL})
+"""
+
 PANEL_LOCAL_SQL = f"""
 WITH fy AS ({FOOD_YEARLY_SQL}), hl AS ({HEALTH_LONG_SQL}), dl AS ({DEBT_LONG_SQL})
 SELECT fy."Year", fy."Country Name", fy.iso3, fy.label, fy.baseline_local, fy.local_price, fy.variation_local,

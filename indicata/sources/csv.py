@@ -28,8 +28,16 @@ _PAIRS = [(a, b) for a, b in zip(_LATIN1_C1, _CP1252_C1) if b != "\ufffd"]
 CP1252_FROM = "".join(a for a, _ in _PAIRS)
 CP1252_TO = "".join(b for _, b in _PAIRS)
 
+# Only an unquoted empty field is null. The CSV parser reports such a field
+# as the configured null value and a quoted empty field ("") as the empty
+# value; a null-value marker that never occurs in text keeps the two apart,
+# so empty strings survive a round trip.
+UNQUOTED_EMPTY = "\u0000"
+
 _READ_TEXT_OPTIONS = {
     "header": "true",
+    "nullValue": UNQUOTED_EMPTY,
+    "emptyValue": "",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

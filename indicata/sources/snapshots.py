@@ -46,7 +46,11 @@ def successful_snapshots(fx: DataFrame) -> DataFrame:
     )
 
 
-def rates_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read saved rate documents (one JSON object per file) as (code, rate)."""
-    docs = spark.read.schema("conversion_rates map<string,double>").option("multiLine", "true").json(path)
-    return docs.select(F.explode("conversion_rates").alias("code", "rate"))
+def rates_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read saved rate documents as (code, rate) rows in units per USD.
+
+    Documents are JSON lines (one response per line) or, with
+    ``multi_line``, one pretty-printed response per file.
+    """
+    docs = spark.read.schema("conversion_rates map<string,double>").option("multiLine", str(multi_line).lower())
+    return docs.json(path).select(F.explode("conversion_rates").alias("code", "rate"))
