@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicata.operators.clean import drop_sentinel_rows, q
-from indicata.operators.lookup import bounded_broadcast
+from indicata.functions.columns import cast_or_null, divide_by_rate
+from indicata.operators.clean import drop_sentinel_rows, q, rename_ignore_case
+from indicata.operators.lookup import bounded_broadcast, lookup_rate
 from indicata.operators.profile import first_rows
 from indicata.plans.currency import convert_currency, rates_from_snapshot, with_currency_code
 
@@ -54,11 +55,24 @@ def _fan_out_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(bounded_broadcast(right, materialize=True), KEYS, "inner")
 
 
-def panel_local(food_yearly: DataFrame, health_long: DataFrame, debt_long: DataFrame) -> DataFrame:
-    """Food x health x debt on (Year, Country Name), measures labelled by
-    source: Value[HEALTH] and Value[DEBT]."""
-    health = health_long.withColumnRenamed("Amount", "Value[HEALTH]")
-    debt = debt_long.withColumnRenamed("Amount", "Value[DEBT]")
+def panel_local(food_yearly: DataFrame, health_long: DataFrame, debt_long: DataFrame, mode: str = "intended") -> DataFrame:
+    """Food x health x debt on (Year, Country Name).
+
+    intended: measures labelled by source, Value[HEALTH] and Value[DEBT].
+    pandas: the original labels, which are swapped (the health measure is
+    called Value[DEBT]). spark: the original Spark join on (Year, Country),
+    measures keeping their staged names.
+    """
+    if mode == "spark":
+        tables = [rename_ignore_case(df, "country name", "Country") for df in (food_yearly, health_long, debt_long)]
+        keys = ["Year", "Country"]
+        food_health = tables[1].join(bounded_broadcast(tables[0], materialize=True), keys, "inner")
+        joined = tables[2].join(bounded_broadcast(food_health, materialize=True), keys, "inner")
+        cols = keys + [c for t in tables for c in t.columns if c not in keys]
+        return joined.select(*[q(c) for c in cols])
+    health_label, debt_label = ("Value[DEBT]", "Value[HEALTH]") if mode == "pandas" else ("Value[HEALTH]", "Value[DEBT]")
+    health = health_long.withColumnRenamed("Amount", health_label)
+    debt = debt_long.withColumnRenamed("Amount", debt_label)
     food_health = _fan_out_join(health, food_yearly)
     panel = _fan_out_join(debt, food_health)
     food_cols = [c for c in food_yearly.columns if c not in KEYS]
@@ -89,8 +103,31 @@ def panel_usd(
     symbols: DataFrame,
     overrides: DataFrame,
     fx: DataFrame,
+    mode: str = "intended",
 ) -> DataFrame:
-    """The converted panel in its 18-column layout."""
+    """The converted panel in its 18-column layout.
+
+    intended: each price column divided once by its rate, measures labelled
+    by source. pandas: the original run's result: labels swapped, rows with
+    a '..' cell dropped after the join, and baseline and mean both computed
+    from the already converted price (price / rate / rate).
+    """
+    if mode == "spark":
+        raise ValueError("the original Spark run stops at the local-currency panel; use panel_local")
+    if mode == "pandas":
+        panel = drop_sentinel_rows(panel_local(food_yearly, health_long, debt_long, mode).drop("Country Code"))
+        panel = panel.withColumn("Value[DEBT]", cast_or_null("Value[DEBT]"))
+        coded = with_currency_code(panel, symbols, overrides, "Country Name")
+        rated = lookup_rate(coded, rates_from_snapshot(fx), "code", "_rate")
+        price = divide_by_rate(F.col("local_price"), F.col("_rate"))
+        rated = rated.withColumn("local_price", price).withColumns(
+            {
+                "baseline_local": divide_by_rate(F.col("local_price"), F.col("_rate")),
+                "local_price_mean": divide_by_rate(F.col("local_price"), F.col("_rate")),
+                "local_currency": F.col("code"),
+            }
+        )
+        return rated.select(*[q(c) for c in PANEL_USD_COLUMNS])
     food_usd = food_yearly_usd(food_yearly, symbols, overrides, fx).drop("mean_usd")
     health = drop_sentinel_rows(health_long).drop("Country Code")
     panel = panel_local(food_usd, health, debt_long)

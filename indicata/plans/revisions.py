@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -48,9 +48,15 @@ def _identified(df: DataFrame) -> DataFrame:
 
 def latest_per_identity(df: DataFrame) -> DataFrame:
     """The latest version of each identity (by loaded_at, then row_id);
-    rows with a null identity part are skipped."""
-    winner = F.max_by(F.struct(*STATE_COLUMNS), F.struct("loaded_at", "row_id")).alias("_w")
-    return _identified(df).groupBy(*IDENTITY).agg(winner).select(*[F.col(f"_w.{c}") for c in STATE_COLUMNS])
+    rows with a null identity part are skipped.
+
+    An identity has only a handful of versions and no identity is hot, so a
+    partial aggregation would reduce almost nothing: one shuffle on the
+    identity and a ranking inside each partition is the cheaper plan.
+    """
+    w = Window.partitionBy(*IDENTITY).orderBy(F.col("loaded_at").desc(), F.col("row_id").desc())
+    ranked = _identified(df).select(*STATE_COLUMNS, F.row_number().over(w).alias("_rank"))
+    return ranked.filter(F.col("_rank") == 1).select(*STATE_COLUMNS)
 
 
 def with_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -65,35 +71,43 @@ def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
         return None
 
 
+def _write_buckets(df: DataFrame, state_path: str) -> None:
+    """Replace the buckets present in ``df`` (one writer task per bucket)."""
+    (
+        df.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(state_path)
+    )
+
+
 def upsert_latest(spark: SparkSession, state_path: str, delivery: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge a delivery into the current-state table at ``state_path``.
 
-    Only the buckets the delivery touches are read and rewritten. The merged
-    buckets are first written to a staging folder under the table (Spark
-    ignores names starting with '_'), so the table is never read and
-    overwritten by the same job.
+    The delivery is reduced to its latest version per identity once. The
+    first upsert writes it as the table. Later upserts stage it, then read
+    and rewrite only the buckets it touches; merged buckets are staged too,
+    so the table is never read and overwritten by the same job. Staging
+    folders live under the table (Spark ignores names starting with '_').
     """
     incoming = with_bucket(latest_per_identity(delivery.select(*STATE_COLUMNS)), buckets)
+    current = read_state(spark, state_path)
+    if current is None:
+        _write_buckets(incoming, state_path)
+        return
+    staged_path = os.path.join(state_path, STAGING, "incoming")
+    incoming.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     # At most ``buckets`` small integers reach the driver.
-    touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+    touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    current = read_state(spark, state_path)
-    if current is not None:
-        stored = current.filter(F.col(BUCKET).isin(touched)).select(*STATE_COLUMNS, BUCKET)
-        merged = with_bucket(latest_per_identity(stored.drop(BUCKET).unionByName(incoming.drop(BUCKET))), buckets)
-    else:
-        merged = incoming
-    staging = os.path.join(state_path, STAGING)
-    merged.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(state_path)
-    )
+    stored = current.filter(F.col(BUCKET).isin(touched)).select(*STATE_COLUMNS)
+    merged = with_bucket(latest_per_identity(stored.unionByName(staged.select(*STATE_COLUMNS))), buckets)
+    merged_path = os.path.join(state_path, STAGING, "merged")
+    merged.write.mode("overwrite").parquet(merged_path)
+    _write_buckets(spark.read.parquet(merged_path), state_path)
 
 
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:
