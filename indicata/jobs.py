@@ -10,12 +10,15 @@ checkpoint folder and return the written table.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.operators.profile import profile_columns
 from indicata.plans import audits, cleaning, currency, panel, revisions
-from indicata.session import scratch_path
+from indicata.session import checkpoint_root, scratch_path
 from indicata.sources import tables as t
 
 
@@ -226,10 +229,14 @@ def food_latest_revision(spark: SparkSession, root: str) -> DataFrame:
 
 def staged_cleaning_run(spark: SparkSession, root: str) -> DataFrame:
     """Write the three staged CSV folders under the shared folder and
-    return (stage, rows) as read back from them."""
+    return (stage, rows) as read back from them. The caller's session is
+    left running; ``python -m indicata.cli stage`` runs the same step as its
+    own application and ends its session."""
     from indicata.plans import staging
 
-    out_dir = scratch_path(spark, "staged")
+    # A stable folder per tables root, so a rerun replaces the earlier stages.
+    digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+    out_dir = os.path.join(checkpoint_root(spark), f"staged-{digest}")
     return staging.staged_cleaning_run(
         spark,
         _read(spark, root, t.DEBT_INDICATORS),
