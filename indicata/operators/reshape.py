@@ -90,8 +90,9 @@ def first_row_per_key(
 
 
 def join_group_stat(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach a per-key statistic with an inner equi-join."""
-    return df.join(bounded_broadcast(stats), list(keys), "inner")
+    """Attach a per-key statistic with an inner equi-join. The statistic
+    table is materialised once, size-checked and broadcast when small."""
+    return df.join(bounded_broadcast(stats, materialize=True), list(keys), "inner")
 
 
 def join_with_suffixes(

@@ -19,8 +19,15 @@ from indicata.sources.schemas import DEBT_INDICATORS_SCHEMA, FOOD_PRICES_SCHEMA,
 from indicata.sources.workbook import read_workbooks
 
 
-def read_food_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    return csv_scan_declared(spark, path, FOOD_PRICES_SCHEMA)
+def read_food_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
+    """Read food price CSV files with the declared schema.
+
+    Files stay splittable (several tasks per large file) unless
+    ``multi_line`` is set for extracts whose quoted fields hold line breaks;
+    a record broken by such a line break does not fit the schema and fails
+    the read rather than producing a wrong row.
+    """
+    return csv_scan_declared(spark, path, FOOD_PRICES_SCHEMA, multi_line=multi_line)
 
 
 def read_debt_csv(spark: SparkSession, path: str | Sequence[str], encoding: str = "windows-1252") -> DataFrame:
