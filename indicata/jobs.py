@@ -250,3 +250,12 @@ def country_name_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
     return audits.country_name_fuzzy_match(
         _read(spark, root, t.FOOD_PRICES), _read(spark, root, t.DEBT_INDICATORS), _read(spark, root, t.HEALTH_INDICATORS)
     )
+
+
+def food_yearly_usd_asof(spark: SparkSession, root: str) -> DataFrame:
+    return currency.food_yearly_usd_asof(
+        _read(spark, root, t.FOOD_PRICES),
+        _read(spark, root, t.CURRENCY_SYMBOLS),
+        _read(spark, root, t.CURRENCY_OVERRIDES),
+        _read(spark, root, t.FX_SNAPSHOTS),
+    )

@@ -22,7 +22,7 @@ from indicata.sources import tables as t
 
 DEBT_VALUE_COLUMNS = [cleaning.year_column(y) for y in cleaning.YEARS]
 HEALTH_EXCLUDED_YEAR_TOKENS = [str(y) for y in range(2012, 2020)]
-# The one correction the original conversion hard-codes: China's yen sign
+# The one correction the legacy conversion hard-codes: China's yen sign
 # means renminbi.
 CHINA_OVERRIDE = ("China", "CNY")
 

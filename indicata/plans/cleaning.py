@@ -11,10 +11,10 @@ Each pipeline takes a ``mode``:
 
 * ``intended`` (default): the cleaning as designed. Zeros and '..' markers
   remove single years, the yearly mean rounds ties to even.
-* ``pandas``: the results of the original single-machine run, including its
-  quirks: health zeros survive in year columns that hold any text.
-* ``spark``: the results of the original Spark run: zeros are kept, the mean
-  rounds ties away from zero, and the measure columns keep that run's names.
+* ``pandas``: compatibility with the legacy single-machine (pandas) job,
+  quirks included: health zeros survive in year columns that hold any text.
+* ``spark``: compatibility with the legacy Spark job: zeros are kept, the
+  mean rounds ties away from zero, and the measure columns keep its names.
 
 The quarantine jobs list exactly the rows a pipeline drops as a whole, with
 the reason, and write them to a side table.
@@ -145,7 +145,7 @@ def debt_long(debt_raw: DataFrame, years: Sequence[int] = YEARS, mode: str = "in
     kept = kept.filter(debt_complete(kept, years))
     long = _unpivot_years(kept, DEBT_IDS, years, "Amount")
     if mode == "spark":
-        # The original Spark run kept zeros and the debt country code, named
+        # The legacy Spark job kept zeros and the debt country code, named
         # the measure 'Ammount' and kept Year as text.
         return long.select(
             *[q(c).alias(DEBT_NAMES[c]) for c in DEBT_IDS],
@@ -181,7 +181,7 @@ def health_reject_reason(years: Sequence[int] = YEARS, excluded_series: str = ST
 
 def _numeric_year_columns(health_raw: DataFrame, years: Sequence[int]) -> set[int]:
     """Years whose column holds only numbers (or nulls) over the whole table,
-    as type inference on the original file would see them. One aggregation
+    as type inference on the delivered file would see them. One aggregation
     pass; the result is one boolean per year."""
     flags = [
         F.min(F.when(q(year_column(y)).isNull() | is_decimal_text(year_column(y)), 1).otherwise(0)).alias(str(y))
@@ -211,7 +211,7 @@ def health_long(
     long = _unpivot_years(kept, HEALTH_IDS, years, "_text")
     ids = [q(c).alias(HEALTH_NAMES[c]) for c in HEALTH_IDS]
     if mode == "spark":
-        # The original Spark run's zero filter tested a literal, so nothing
+        # The legacy Spark job's zero filter tested a literal, so nothing
         # was removed; the text is kept as read.
         return long.select(*ids, F.col("Year").cast("string").alias("Year"), F.col("_text").alias("Value"))
     if mode == "pandas":

@@ -130,14 +130,10 @@ def rate_code_changes(fx: DataFrame) -> DataFrame:
     return added.unionByName(removed).select("snapshot_id", "previous_snapshot_id", "code", "change")
 
 
-def food_prices_usd_asof(food: DataFrame, symbols: DataFrame, overrides: DataFrame, fx: DataFrame) -> DataFrame:
-    """Convert each dated observation with the rate in force on its own date.
-
-    The observation date is the first ten characters of Date when they form
-    a valid YYYY-MM-DD; other rows are left out. Rates come from the daily
-    calendar, joined on (code, date); a missing code, rate or price leaves
-    nulls and keeps the row.
-    """
+def _asof_converted(food: DataFrame, symbols: DataFrame, overrides: DataFrame, fx: DataFrame) -> DataFrame:
+    """Dated observations with their as-of code, snapshot, rate and US-dollar
+    price (row_id, country, obs_date, code, snapshot_id, rate,
+    local_price_usd); one map-side pass over the prices."""
     _, end_day = rate_calendar_bounds(fx)
     dated = food.select("row_id", "country", "local_currency", "local_price", iso_date_prefix("Date").alias("obs_date"))
     dated = dated.filter(F.col("obs_date").isNotNull())
@@ -150,9 +146,36 @@ def food_prices_usd_asof(food: DataFrame, symbols: DataFrame, overrides: DataFra
         rated = asof_lookup(coded, rate_calendar(fx, end_day), "code", "obs_date", "code", "day", end_day)
     return rated.select(
         "row_id",
+        "country",
         "obs_date",
         "code",
         "snapshot_id",
         "rate",
         divide_by_rate(F.col("local_price"), F.col("rate")).alias("local_price_usd"),
     )
+
+
+def food_prices_usd_asof(food: DataFrame, symbols: DataFrame, overrides: DataFrame, fx: DataFrame) -> DataFrame:
+    """Convert each dated observation with the rate in force on its own date.
+
+    The observation date is the first ten characters of Date when they form
+    a valid YYYY-MM-DD; other rows are left out. Rates come from the daily
+    calendar, joined on (code, date); a missing code, rate or price leaves
+    nulls and keeps the row.
+    """
+    return _asof_converted(food, symbols, overrides, fx).drop("country")
+
+
+def food_yearly_usd_asof(food: DataFrame, symbols: DataFrame, overrides: DataFrame, fx: DataFrame) -> DataFrame:
+    """Yearly mean US-dollar price per country, each observation converted
+    at the rate in force on its own date (instead of one snapshot for every
+    year). Uses the dated observations of :func:`food_prices_usd_asof` that
+    have a country and a converted price; Year is the observation date's
+    year. The mean is unrounded.
+    """
+    converted = _asof_converted(food, symbols, overrides, fx).filter(
+        F.col("local_price_usd").isNotNull() & F.col("country").isNotNull()
+    )
+    return converted.groupBy("country", F.year("obs_date").cast("bigint").alias("Year")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("local_price_usd").alias("mean_usd")
+    )

@@ -102,3 +102,11 @@ SELECT d.row_id, d.obs_date, d.code, c.snapshot_id, c.rate,
 FROM (SELECT * FROM dated WHERE obs_date IS NOT NULL) d
 ASOF LEFT JOIN changes c ON d.code = c.code AND d.obs_date >= c.day
 """
+
+FOOD_YEARLY_USD_ASOF_SQL = f"""
+WITH converted AS ({FOOD_PRICES_USD_ASOF_SQL})
+SELECT f.country, CAST(year(c.obs_date) AS BIGINT) AS "Year", count(*) AS rows, avg(c.local_price_usd) AS mean_usd
+FROM converted c JOIN food_prices f ON c.row_id = f.row_id
+WHERE c.local_price_usd IS NOT NULL AND f.country IS NOT NULL
+GROUP BY f.country, year(c.obs_date)
+"""

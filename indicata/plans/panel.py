@@ -59,8 +59,8 @@ def panel_local(food_yearly: DataFrame, health_long: DataFrame, debt_long: DataF
     """Food x health x debt on (Year, Country Name).
 
     intended: measures labelled by source, Value[HEALTH] and Value[DEBT].
-    pandas: the original labels, which are swapped (the health measure is
-    called Value[DEBT]). spark: the original Spark join on (Year, Country),
+    pandas: the legacy labels, which are swapped (the health measure is
+    called Value[DEBT]). spark: the legacy Spark join on (Year, Country),
     measures keeping their staged names.
     """
     if mode == "spark":
@@ -108,12 +108,12 @@ def panel_usd(
     """The converted panel in its 18-column layout.
 
     intended: each price column divided once by its rate, measures labelled
-    by source. pandas: the original run's result: labels swapped, rows with
+    by source. pandas: the legacy job's result: labels swapped, rows with
     a '..' cell dropped after the join, and baseline and mean both computed
     from the already converted price (price / rate / rate).
     """
     if mode == "spark":
-        raise ValueError("the original Spark run stops at the local-currency panel; use panel_local")
+        raise ValueError("the legacy Spark job stops at the local-currency panel; use panel_local")
     if mode == "pandas":
         panel = drop_sentinel_rows(panel_local(food_yearly, health_long, debt_long, mode).drop("Country Code"))
         panel = panel.withColumn("Value[DEBT]", cast_or_null("Value[DEBT]"))

@@ -1,5 +1,5 @@
 """The cleaning pipelines and the panel on a hand-made fixture, in the
-intended mode and in the two modes that reproduce the original runs."""
+intended mode and in the two modes that reproduce the legacy jobs."""
 
 import pytest
 from fixture_tables import fixture_tables

@@ -23,6 +23,7 @@ CASES = {
     "rate_calendar": currency_sql.RATE_CALENDAR_SQL,
     "rate_code_changes": currency_sql.RATE_CODE_CHANGES_SQL,
     "food_prices_usd_asof": currency_sql.FOOD_PRICES_USD_ASOF_SQL,
+    "food_yearly_usd_asof": currency_sql.FOOD_YEARLY_USD_ASOF_SQL,
     "food_yearly_usd": panel_sql.FOOD_YEARLY_USD_SQL,
     "panel_local": panel_sql.PANEL_LOCAL_SQL,
     "panel_usd": panel_sql.PANEL_USD_SQL,
