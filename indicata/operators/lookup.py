@@ -37,6 +37,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, mat
     if materialize:
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
+        # Counting checkpointed rows is a plain scan of what was just
+        # written, cheaper than the bounded limit-and-count plan.
+        return F.broadcast(df) if df.count() <= max_rows else df
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 

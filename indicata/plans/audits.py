@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from indicata.functions.columns import days_between_utc, is_decimal_text, iso_date_prefix
 from indicata.operators.clean import q
-from indicata.operators.lookup import lookup_currency_code
+from indicata.operators.lookup import bounded_broadcast, lookup_currency_code
 from indicata.operators.profile import profile_columns
 from indicata.operators.reshape import exact_mean
 
@@ -53,9 +53,20 @@ def currency_first_seen(food: DataFrame) -> DataFrame:
 
 def food_duplicate_rows(food: DataFrame) -> DataFrame:
     """Content delivered more than once: the nine content values (nulls
-    equal), the number of copies and the first row id."""
+    equal), the number of copies and the first row id.
+
+    Most rows are unique, so grouping the wide content directly would
+    shuffle nearly the whole table. Instead a 64-bit hash of the content is
+    counted first (an 8-byte shuffle with a map-side partial count); only
+    rows whose hash occurs more than once are grouped exactly, which also
+    resolves hash collisions. The set of repeated hashes is size-checked
+    before it is broadcast.
+    """
+    keyed = food.select("row_id", *FOOD_CONTENT_COLUMNS).withColumn("_h", F.xxhash64(*FOOD_CONTENT_COLUMNS))
+    repeated = keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    candidates = keyed.join(bounded_broadcast(repeated, materialize=True), "_h", "left_semi")
     return (
-        food.groupBy(*FOOD_CONTENT_COLUMNS)
+        candidates.groupBy(*FOOD_CONTENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.min("row_id").alias("first_row_id"))
         .filter(F.col("copies") > 1)
     )
