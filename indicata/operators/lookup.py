@@ -22,11 +22,27 @@ from indicata.session import checkpoint_root
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    bound = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
+    return df.limit(bound + 1).count() <= bound
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, materialize: bool = False) -> DataFrame:
+def sized_for_broadcast(
+    df: DataFrame, max_rows: int | None = None, materialize: bool = False
+) -> tuple[DataFrame, bool]:
+    """(df, fits): ``df`` (checkpointed when ``materialize``) and whether
+    it has at most ``max_rows`` rows."""
+    bound = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+        # Counting checkpointed rows is a plain scan of what was just
+        # written, cheaper than the bounded limit-and-count plan.
+        return df, df.count() <= bound
+    return df, fits_broadcast(df, bound)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, materialize: bool = False) -> DataFrame:
     """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
     With ``materialize`` the candidate is first checkpointed to the shared
@@ -34,13 +50,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, mat
     parsed feed) is then computed once, and both the size check and the join
     read the checkpoint instead of recomputing the plan below it.
     """
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
-        # Counting checkpointed rows is a plain scan of what was just
-        # written, cheaper than the bounded limit-and-count plan.
-        return F.broadcast(df) if df.count() <= max_rows else df
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    df, fits = sized_for_broadcast(df, max_rows, materialize)
+    return F.broadcast(df) if fits else df
 
 
 def lookup_join(
@@ -48,7 +59,7 @@ def lookup_join(
     dim: DataFrame,
     on: Column | Sequence[str] | str,
     how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_rows: int | None = None,
     materialize: bool = False,
 ) -> DataFrame:
     """Join a dimension to ``df``; the dimension is broadcast after a size

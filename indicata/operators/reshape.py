@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicata.operators.clean import q
-from indicata.operators.lookup import bounded_broadcast
+from indicata.operators.lookup import bounded_broadcast, sized_for_broadcast
 
 # Sums of money are taken as exact decimals so that a mean does not depend on
 # the order partitions are combined in (a floating-point sum does, and can
@@ -106,17 +106,56 @@ def join_with_suffixes(
     return lft.join(rgt, list(keys), how)
 
 
+DEFAULT_SALTS = 32
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], salts: int = DEFAULT_SALTS, how: str = "inner"
+) -> DataFrame:
+    """Equi-join that spreads every key over ``salts`` tasks.
+
+    Each row of ``big`` gets a salt from a hash of its whole content; each
+    row of ``small`` is repeated once per salt. Joining on (keys, salt) gives
+    the same rows as joining on keys, but a hot key's many-to-many expansion
+    is split over ``salts`` reducers instead of one. Only ``small`` grows
+    (by a factor of ``salts``). ``how`` may be 'inner' or 'left' (rows of
+    ``big`` kept).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join keeps the rows of the big side: use 'inner' or 'left'")
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[q(c) for c in big.columns]), F.lit(salts)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    return salted_big.join(salted_small, list(keys) + ["_salt"], how).drop("_salt")
+
+
+def fan_out_join(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = DEFAULT_SALTS
+) -> DataFrame:
+    """Many-to-many equi-join of a larger and a smaller table.
+
+    The smaller side is checkpointed and size-checked. When it fits, it is
+    broadcast and the expansion happens where the larger side's rows already
+    are; otherwise a salted shuffle join splits each key over ``salts``
+    tasks, so a hot key cannot pile its whole product onto one reducer.
+    """
+    small, fits = sized_for_broadcast(small, materialize=True)
+    if fits:
+        return big.join(F.broadcast(small), list(keys), how)
+    return salted_join(big, small, keys, salts, how)
+
+
 def join_panel(tables: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join tables in order on the same keys.
 
-    Each next table is joined to the running result; the smaller side of each
-    join is broadcast when its size check passes, so a many-to-many fan-out is
-    produced where the larger side's rows already are, instead of shuffling
-    every row of a hot key to one task.
+    Each next table is joined to the running result through
+    :func:`fan_out_join`, with the next table as the smaller side; columns
+    keep the order keys, then each table's other columns in turn.
     """
     result = tables[0]
     for table in tables[1:]:
-        result = result.join(bounded_broadcast(table, materialize=True), list(keys), how)
+        joined = fan_out_join(result, table, keys, how)
+        others = [c for c in result.columns if c not in keys] + [c for c in table.columns if c not in keys]
+        result = joined.select(*[q(c) for c in list(keys) + others])
     return result
 
 

@@ -20,6 +20,7 @@ from indicata.functions.columns import cast_or_null, divide_by_rate
 from indicata.operators.clean import drop_sentinel_rows, q, rename_ignore_case
 from indicata.operators.lookup import bounded_broadcast, lookup_rate
 from indicata.operators.profile import first_rows
+from indicata.operators.reshape import fan_out_join
 from indicata.plans.currency import convert_currency, rates_from_snapshot, with_currency_code
 
 KEYS = ["Year", "Country Name"]
@@ -49,10 +50,11 @@ PANEL_USD_COLUMNS = (
 
 
 def _fan_out_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Inner join on the panel keys. The right side is broadcast when its
-    size check passes, so a hot country-year is expanded where the left rows
-    already sit rather than in one reducer."""
-    return left.join(bounded_broadcast(right, materialize=True), KEYS, "inner")
+    """Inner join on the panel keys: the right side is broadcast when its
+    size check passes, else the join is salted (see
+    :func:`indicata.operators.reshape.fan_out_join`), so a hot country-year
+    is never expanded in a single reducer."""
+    return fan_out_join(left, right, KEYS, "inner")
 
 
 def panel_local(food_yearly: DataFrame, health_long: DataFrame, debt_long: DataFrame, mode: str = "intended") -> DataFrame:
@@ -66,8 +68,8 @@ def panel_local(food_yearly: DataFrame, health_long: DataFrame, debt_long: DataF
     if mode == "spark":
         tables = [rename_ignore_case(df, "country name", "Country") for df in (food_yearly, health_long, debt_long)]
         keys = ["Year", "Country"]
-        food_health = tables[1].join(bounded_broadcast(tables[0], materialize=True), keys, "inner")
-        joined = tables[2].join(bounded_broadcast(food_health, materialize=True), keys, "inner")
+        food_health = fan_out_join(tables[1], tables[0], keys, "inner")
+        joined = fan_out_join(tables[2], food_health, keys, "inner")
         cols = keys + [c for t in tables for c in t.columns if c not in keys]
         return joined.select(*[q(c) for c in cols])
     health_label, debt_label = ("Value[DEBT]", "Value[HEALTH]") if mode == "pandas" else ("Value[HEALTH]", "Value[DEBT]")
