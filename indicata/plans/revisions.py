@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -50,13 +50,13 @@ def latest_per_identity(df: DataFrame) -> DataFrame:
     """The latest version of each identity (by loaded_at, then row_id);
     rows with a null identity part are skipped.
 
-    An identity has only a handful of versions and no identity is hot, so a
-    partial aggregation would reduce almost nothing: one shuffle on the
-    identity and a ranking inside each partition is the cheaper plan.
+    An aggregation rather than a ranking window: its map-side partial step
+    keeps one candidate per identity and partition, so even an identity
+    delivered millions of times (one group of copies holding a large share
+    of the table) reaches its reducer as a handful of rows.
     """
-    w = Window.partitionBy(*IDENTITY).orderBy(F.col("loaded_at").desc(), F.col("row_id").desc())
-    ranked = _identified(df).select(*STATE_COLUMNS, F.row_number().over(w).alias("_rank"))
-    return ranked.filter(F.col("_rank") == 1).select(*STATE_COLUMNS)
+    winner = F.max_by(F.struct(*STATE_COLUMNS), F.struct("loaded_at", "row_id")).alias("_w")
+    return _identified(df).groupBy(*IDENTITY).agg(winner).select(*[F.col(f"_w.{c}") for c in STATE_COLUMNS])
 
 
 def with_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

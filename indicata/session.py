@@ -23,12 +23,17 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a folder every executor can reach. When the
-    setting is unset (a local session, as in tests) a fresh folder is created
-    and recorded in the session so later calls agree.
+    On a cluster this must be a folder every executor can reach, and an
+    unset setting is an error. In a local session (as in tests) a fresh
+    folder is created instead and recorded in the session so later calls
+    agree.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set: on a cluster it must name a folder all executors share"
+            )
         root = tempfile.mkdtemp(prefix="indicata-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
