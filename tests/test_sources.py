@@ -6,7 +6,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from indicata.sources import csv as csv_io
 from indicata.sources import extracts
