@@ -38,28 +38,34 @@ def _write_side_table(spark: SparkSession, df: DataFrame, name: str) -> DataFram
 
 
 def debt_long(spark: SparkSession, root: str) -> DataFrame:
+    """External debt in long form: one row per country, counterpart area, series and year."""
     return cleaning.debt_long(_read(spark, root, t.DEBT_INDICATORS))
 
 
 def health_long(spark: SparkSession, root: str) -> DataFrame:
+    """Health indicators in long form: one numeric row per series, country and year."""
     return cleaning.health_long(_read(spark, root, t.HEALTH_INDICATORS))
 
 
 def food_yearly(spark: SparkSession, root: str) -> DataFrame:
+    """One row per country and year: the year's first delivered observation and its mean price."""
     return cleaning.food_yearly(_read(spark, root, t.FOOD_PRICES))
 
 
 def debt_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Debt rows the cleaning drops whole, with the number of empty needed fields; written to a side table."""
     return _write_side_table(spark, cleaning.debt_quarantine(_read(spark, root, t.DEBT_INDICATORS)), "debt_quarantine")
 
 
 def health_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Health rows the cleaning drops whole, with the reason; written to a side table."""
     return _write_side_table(
         spark, cleaning.health_quarantine(_read(spark, root, t.HEALTH_INDICATORS)), "health_quarantine"
     )
 
 
 def food_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Food observations the yearly reduction discards, with the first reason; all columns go to a side table."""
     written = _write_side_table(spark, cleaning.food_quarantine(_read(spark, root, t.FOOD_PRICES)), "food_quarantine")
     return written.select("row_id", "reason")
 
@@ -68,22 +74,27 @@ def food_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rates_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Rates (units per USD) of the latest successful saved response."""
     return currency.rates_from_snapshot(_read(spark, root, t.FX_SNAPSHOTS))
 
 
 def rates_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every successful saved response flattened to one row per snapshot and code."""
     return currency.rates_history(_read(spark, root, t.FX_SNAPSHOTS))
 
 
 def missing_rate_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes the symbol table expects that the latest successful response does not price."""
     return currency.missing_rate_codes(_read(spark, root, t.CURRENCY_SYMBOLS), _read(spark, root, t.FX_SNAPSHOTS))
 
 
 def snapshot_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Saved responses without usable rates, with the error the service reported."""
     return currency.snapshot_failures(_read(spark, root, t.FX_SNAPSHOTS))
 
 
 def currency_code_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Each observation's symbol resolved to a code, country overrides applied, no row lost."""
     return currency.currency_code_lookup(
         _read(spark, root, t.FOOD_PRICES),
         _read(spark, root, t.CURRENCY_SYMBOLS),
@@ -92,14 +103,17 @@ def currency_code_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rate_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Daily as-of rate per code, for joining to dated observations."""
     return currency.rate_calendar(_read(spark, root, t.FX_SNAPSHOTS))
 
 
 def rate_code_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes that appear in or vanish from the feed between consecutive successful responses."""
     return currency.rate_code_changes(_read(spark, root, t.FX_SNAPSHOTS))
 
 
 def food_prices_usd_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Each dated observation converted at the rate in force on its own date."""
     return currency.food_prices_usd_asof(
         _read(spark, root, t.FOOD_PRICES),
         _read(spark, root, t.CURRENCY_SYMBOLS),
@@ -120,41 +134,50 @@ def _lookups(spark: SparkSession, root: str):
 
 
 def panel_local(spark: SparkSession, root: str) -> DataFrame:
+    """The country-year panel in local currency: food x health x debt."""
     return panel.panel_local(food_yearly(spark, root), health_long(spark, root), debt_long(spark, root))
 
 
 def food_yearly_usd(spark: SparkSession, root: str) -> DataFrame:
+    """food_yearly with codes resolved and prices converted at the latest rate."""
     return panel.food_yearly_usd(food_yearly(spark, root), *_lookups(spark, root))
 
 
 def panel_usd(spark: SparkSession, root: str) -> DataFrame:
+    """The converted 18-column country-year panel (the flagship job)."""
     return panel.panel_usd(
         food_yearly(spark, root), health_long(spark, root), debt_long(spark, root), *_lookups(spark, root)
     )
 
 
 def food_report(spark: SparkSession, root: str) -> DataFrame:
+    """First five distinct (country, label, price, year) rows of the panel."""
     return panel.food_report(panel_usd(spark, root))
 
 
 def debt_report(spark: SparkSession, root: str) -> DataFrame:
+    """First hundred distinct (country, debt series, debt value, year) rows of the panel."""
     return panel.debt_report(panel_usd(spark, root))
 
 
 def panel_currency_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Currency codes in the converted panel, null included, with row counts."""
     return panel.panel_currency_audit(panel_usd(spark, root))
 
 
 def panel_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Type and non-null count of each panel column, with the row count."""
     prof = profile_columns(panel_usd(spark, root))
     return prof.select(F.col("position").cast("int"), "column_name", "data_type", "non_null", "rows")
 
 
 def price_health_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation across countries of yearly USD prices and each health series, per year."""
     return panel.price_health_correlation(food_yearly_usd(spark, root), health_long(spark, root))
 
 
 def food_price_quantiles_usd_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of USD prices per year."""
     symbols, overrides, fx = _lookups(spark, root)
     used = cleaning.food_used_rows(_read(spark, root, t.FOOD_PRICES)).select(
         "country", "local_currency", "local_price", "Year"
@@ -169,48 +192,59 @@ def food_price_quantiles_usd_approx(spark: SparkSession, root: str) -> DataFrame
 
 
 def raw_tables_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Type, row count and non-null count of every column of the three raw sources."""
     return audits.raw_tables_profile({name: _read(spark, root, name) for name in t.RAW_TABLES})
 
 
 def currency_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Each exact currency symbol with its first row id and row count."""
     return audits.currency_first_seen(_read(spark, root, t.FOOD_PRICES))
 
 
 def food_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Observations delivered more than once with identical content."""
     return audits.food_duplicate_rows(_read(spark, root, t.FOOD_PRICES))
 
 
 def food_label_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every product label per country with its row count and delivery span."""
     return audits.food_label_catalog(_read(spark, root, t.FOOD_PRICES))
 
 
 def food_label_count_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct labels per country (HyperLogLog++)."""
     return audits.food_label_count_approx(_read(spark, root, t.FOOD_PRICES))
 
 
 def country_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Country names and codes in the food data that do not pair one to one."""
     return audits.country_identity_conflicts(_read(spark, root, t.FOOD_PRICES))
 
 
 def country_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Codes whose food name differs from the debt or health name."""
     return audits.country_name_mismatch(
         _read(spark, root, t.FOOD_PRICES), _read(spark, root, t.DEBT_INDICATORS), _read(spark, root, t.HEALTH_INDICATORS)
     )
 
 
 def ambiguous_symbol_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols used by several countries, with the code the symbol table gives them."""
     return audits.ambiguous_symbol_usage(_read(spark, root, t.FOOD_PRICES), _read(spark, root, t.CURRENCY_SYMBOLS))
 
 
 def health_sentinel_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per health year column: counts of '..', nulls, zeros, numbers and other text."""
     return audits.health_sentinel_audit(_read(spark, root, t.HEALTH_INDICATORS))
 
 
 def food_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Observations loaded more than ninety days after their date."""
     return audits.food_late_arrivals(_read(spark, root, t.FOOD_PRICES))
 
 
 def food_price_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Mean local price per country and month, unrounded."""
     return audits.food_price_monthly(_read(spark, root, t.FOOD_PRICES))
 
 
@@ -247,12 +281,14 @@ def staged_cleaning_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_name_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
+    """Spelling variants of country names matched across the three sources."""
     return audits.country_name_fuzzy_match(
         _read(spark, root, t.FOOD_PRICES), _read(spark, root, t.DEBT_INDICATORS), _read(spark, root, t.HEALTH_INDICATORS)
     )
 
 
 def food_yearly_usd_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly mean USD price per country, each observation converted at its own date's rate."""
     return currency.food_yearly_usd_asof(
         _read(spark, root, t.FOOD_PRICES),
         _read(spark, root, t.CURRENCY_SYMBOLS),
