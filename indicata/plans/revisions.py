@@ -90,6 +90,9 @@ def upsert_latest(spark: SparkSession, state_path: str, delivery: DataFrame, buc
     and rewrite only the buckets it touches; merged buckets are staged too,
     so the table is never read and overwritten by the same job. Staging
     folders live under the table (Spark ignores names starting with '_').
+
+    ``buckets`` is part of the table's layout: use the same value for every
+    upsert into one table (about one bucket per gigabyte of state).
     """
     incoming = with_bucket(latest_per_identity(delivery.select(*STATE_COLUMNS)), buckets)
     current = read_state(spark, state_path)
