@@ -201,11 +201,13 @@ def food_price_monthly(food: DataFrame) -> DataFrame:
     )
 
 
-def food_price_quantiles_usd(priced: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def food_price_quantiles_usd(priced: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of ``price`` per Year.
 
     percentile_approx keeps a mergeable quantile summary per partition; its
-    rank error is at most rows / ``accuracy``.
+    rank error is at most rows / ``accuracy``. The default, 0.1% of the rows,
+    is a tenth of the 1% the report promises, with a smaller summary than
+    Spark's default.
     """
     qs = F.percentile_approx("price", [0.1, 0.5, 0.9], accuracy)
     return (
