@@ -46,19 +46,27 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook names a first sheet that it does not contain")
 
 
+def _string_item_text(item) -> str:
+    """Text of a shared or inline string: a plain <t>, or the <t> of each
+    rich-text run <r>; phonetic hints (<rPh>) are not part of the text."""
+    plain = item.find(f"{{{_MAIN}}}t")
+    if plain is not None:
+        return plain.text or ""
+    parts = []
+    for run in item.findall(f"{{{_MAIN}}}r"):
+        t = run.find(f"{{{_MAIN}}}t")
+        if t is not None:
+            parts.append(t.text or "")
+    return "".join(parts)
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     out = []
     for _, elem in ET.iterparse(z.open("xl/sharedStrings.xml")):
         if elem.tag == f"{{{_MAIN}}}si":
-            # Rich text splits one string over several runs; phonetic hints
-            # (rPh) are not part of the cell text.
-            parts = [t.text or "" for t in elem.iter(f"{{{_MAIN}}}t")]
-            for ph in elem.iter(f"{{{_MAIN}}}rPh"):
-                for t in ph.iter(f"{{{_MAIN}}}t"):
-                    parts.remove(t.text or "")
-            out.append("".join(parts))
+            out.append(_string_item_text(elem))
             elem.clear()
     return out
 
@@ -76,7 +84,8 @@ def iter_first_sheet_rows(content: bytes) -> Iterator[dict[int, str]]:
                 index = _column_index(ref) if ref else position
                 kind = c.get("t")
                 if kind == "inlineStr":
-                    value = "".join(t.text or "" for t in c.iter(f"{{{_MAIN}}}t"))
+                    inline = c.find(f"{{{_MAIN}}}is")
+                    value = _string_item_text(inline) if inline is not None else ""
                 else:
                     v = c.find(f"{{{_MAIN}}}v")
                     if v is None:

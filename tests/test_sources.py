@@ -148,3 +148,30 @@ def test_rates_scan(spark, tmp_dir):
     ).write.text(path)
     got = {r["code"]: r["rate"] for r in rates_scan(spark, path).collect()}
     assert got == {"USD": 1.0, "EUR": 0.5, "XXX": None}
+
+
+def test_rich_text_and_phonetic_runs():
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr(
+            "xl/workbook.xml",
+            f'<workbook {ns} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+            '<sheets><sheet name="A" sheetId="1" r:id="r1"/></sheets></workbook>',
+        )
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>',
+        )
+        z.writestr(
+            "xl/sharedStrings.xml",
+            f"<sst {ns}><si><r><t>Ken</t></r><r><t>ya</t></r><rPh><t>ya</t></rPh></si></sst>",
+        )
+        z.writestr(
+            "xl/worksheets/sheet1.xml",
+            f'<worksheet {ns}><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c>'
+            '<c r="C1" t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r></is></c><c r="D1"><v>3.10</v></c></row>'
+            "</sheetData></worksheet>",
+        )
+    assert list(iter_first_sheet_rows(buf.getvalue())) == [{0: "Kenya", 2: "ab", 3: "3.10"}]
