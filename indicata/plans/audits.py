@@ -237,21 +237,40 @@ def name_key(c: Column) -> Column:
     return F.array_join(F.array_sort(words), " ")
 
 
-def country_name_fuzzy_match(food: DataFrame, debt: DataFrame, health: DataFrame) -> DataFrame:
+def deletion_variants(key: Column) -> Column:
+    """The key itself and every string made by deleting one character of
+    it. Two keys within one edit of each other (a typo, a dropped or an
+    extra letter) share a variant, so an equi-join on variants finds them
+    without comparing every pair of names."""
+    return F.array_distinct(
+        F.transform(
+            F.sequence(F.lit(0), F.length(key)),
+            lambda i: F.concat(F.substring(key, F.lit(1), i), F.substring(key, i + 2, F.length(key) + 1)),
+        )
+    )
+
+
+def country_name_fuzzy_match(
+    food: DataFrame, debt: DataFrame, health: DataFrame, max_distance: int = 2
+) -> DataFrame:
     """Pair the food source's country spellings with the indicator sources'
     spellings of the same country.
 
-    Names are matched on :func:`name_key`, an equi-join on a normalised key:
-    only names that normalise alike meet, so no all-pairs comparison is
-    made. Each pair reports both codes and whether they agree ('same',
-    'different' or 'missing'), and the edit distance between the raw names.
-    Pairs whose names are exactly equal are left out.
+    Names are reduced to :func:`name_key` (case, accents, punctuation,
+    filler words and word order ignored). Equal keys match as 'normalized';
+    keys that share a one-deletion variant and lie within ``max_distance``
+    edits match as 'near' (typos such as 'Kenia' and 'Kenya'). Both tiers are
+    equi-joins on keys, so no all-pairs comparison is made. Each pair reports
+    both codes and whether they agree ('same', 'different' or 'missing'),
+    and the edit distance between the raw names. Pairs whose names are
+    exactly equal are left out.
     """
     food_names = (
         food.filter(F.col("country").isNotNull())
         .groupBy(F.col("country").alias("food_name"), F.col("iso3").alias("food_code"))
         .agg(F.count(F.lit(1)).alias("food_rows"))
-        .withColumn("match_key", name_key(F.col("food_name")))
+        .withColumn("food_key", name_key(F.col("food_name")))
+        .filter(F.col("food_key") != "")
     )
 
     def indicator_names(df: DataFrame, source: str) -> DataFrame:
@@ -263,22 +282,31 @@ def country_name_fuzzy_match(food: DataFrame, debt: DataFrame, health: DataFrame
         )
 
     indicators = indicator_names(debt, "debt").unionByName(indicator_names(health, "health"))
-    indicators = indicators.withColumn("match_key", name_key(F.col("indicator_name")))
-    pairs = food_names.filter(F.col("match_key") != "").join(indicators, "match_key").filter(
-        F.col("food_name") != F.col("indicator_name")
+    indicators = indicators.withColumn("indicator_key", name_key(F.col("indicator_name"))).filter(
+        F.col("indicator_key") != ""
+    )
+    food_variants = food_names.withColumn("_variant", F.explode(deletion_variants(F.col("food_key"))))
+    indicator_variants = indicators.withColumn("_variant", F.explode(deletion_variants(F.col("indicator_key"))))
+    pairs = (
+        food_variants.join(indicator_variants, "_variant")
+        .drop("_variant")
+        .dropDuplicates(["food_name", "food_code", "indicator_name", "indicator_code", "source"])
+        .filter(F.col("food_name") != F.col("indicator_name"))
+        .filter(F.levenshtein("food_key", "indicator_key") <= max_distance)
     )
     codes = (
         F.when(F.col("food_code").isNull() | F.col("indicator_code").isNull(), F.lit("missing"))
         .when(F.col("food_code") == F.col("indicator_code"), F.lit("same"))
         .otherwise(F.lit("different"))
     )
+    match = F.when(F.col("food_key") == F.col("indicator_key"), F.lit("normalized")).otherwise(F.lit("near"))
     return pairs.select(
         "source",
         "food_name",
         "food_code",
         "indicator_name",
         "indicator_code",
-        "match_key",
+        match.alias("match"),
         codes.alias("codes"),
         F.levenshtein("food_name", "indicator_name").alias("edit_distance"),
         "food_rows",

@@ -48,21 +48,43 @@ def test_quantiles_within_rank_error(spark, sf001):
 def test_fuzzy_match_pairs_spelling_variants(spark):
     # Names made up for the test.
     food = spark.createDataFrame(
-        [("Kenya", "KEN"), ("Egypt", "EGY"), ("Côte d'Ivoire", "CIV"), ("CHINA ", "CHN"), ("Narnia", None)],
+        [("Kenia", "KEN"), ("Egypt", "EGY"), ("Côte d'Ivoire", "CIV"), ("CHINA ", "CHN"), ("Narnia", None), ("Mali", "MLI")],
         "country string, iso3 string",
     )
     debt = spark.createDataFrame(
-        [("Egypt, Arab Rep.", "EGY"), ("Cote d'Ivoire", "XCI"), ("China", "CHN"), ("Kenya", "KEN")],
+        [("Egypt, Arab Rep.", "EGY"), ("Cote d'Ivoire", "XCI"), ("China", "CHN"), ("Kenya", "KEN"), ("Mali", "MLI")],
         "country_name string, country_code string",
     )
-    health = spark.createDataFrame([("Narnia, Republic of", "NAR")], "country_name string, country_code string")
+    health = spark.createDataFrame(
+        [("Narnia, Republic of", "NAR"), ("Malawi", "MWI")], "country_name string, country_code string"
+    )
     out = {
-        (r["food_name"], r["indicator_name"]): r["codes"]
+        (r["food_name"], r["indicator_name"]): (r["match"], r["codes"])
         for r in audits.country_name_fuzzy_match(food, debt, health).collect()
     }
     assert out == {
-        ("Egypt", "Egypt, Arab Rep."): "same",
-        ("Côte d'Ivoire", "Cote d'Ivoire"): "different",
-        ("CHINA ", "China"): "same",
-        ("Narnia", "Narnia, Republic of"): "missing",
+        ("Kenia", "Kenya"): ("near", "same"),
+        ("Egypt", "Egypt, Arab Rep."): ("normalized", "same"),
+        ("Côte d'Ivoire", "Cote d'Ivoire"): ("normalized", "different"),
+        ("CHINA ", "China"): ("normalized", "same"),
+        ("Narnia", "Narnia, Republic of"): ("normalized", "missing"),
     }
+
+
+def test_fuzzy_match_finds_what_brute_force_finds(spark, sf001):
+    from indicata.plans.audits import name_key
+
+    food = spark.read.parquet(f"{sf001}/food_prices.parquet")
+    debt = spark.read.parquet(f"{sf001}/debt_indicators.parquet")
+    health = spark.read.parquet(f"{sf001}/health_indicators.parquet")
+    got = {(r["food_name"], r["indicator_name"]) for r in audits.country_name_fuzzy_match(food, debt, health).collect()}
+    food_keys = food.select(F.col("country").alias("a"), name_key(F.col("country")).alias("ka")).dropna().distinct()
+    names = debt.select("country_name").union(health.select("country_name")).dropna().distinct()
+    ind_keys = names.select(F.col("country_name").alias("b"), name_key(F.col("country_name")).alias("kb"))
+    # Brute force over all pairs of the (few) distinct names: the test's
+    # yardstick for pairs one edit apart or with equal keys.
+    pairs = food_keys.crossJoin(ind_keys).filter(
+        (F.col("a") != F.col("b")) & (F.col("ka") != "") & (F.levenshtein("ka", "kb") <= 1)
+    )
+    expected = {(r["a"], r["b"]) for r in pairs.collect()}
+    assert expected <= got
