@@ -7,9 +7,10 @@ import duckdb
 import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
 from conftest import TABLES, data_dir
+from test_operator_jobs import CASES as OPERATOR_CASES
 from test_reference_sql import CASES
 
-from indicata import jobs
+from indicata import jobs, operator_jobs
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +31,9 @@ def odd_duck(odd_dir):
 def test_job_on_odd_tables(name, spark, odd_duck, odd_dir):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same_rows(spark_rows(df), duck_rows(odd_duck, CASES[name]), name)
+
+
+@pytest.mark.parametrize("name", sorted(OPERATOR_CASES))
+def test_operator_job_on_odd_tables(name, spark, odd_duck, odd_dir):
+    df = getattr(operator_jobs, name)(spark, odd_dir)
+    assert_same_rows(spark_rows(df), duck_rows(odd_duck, OPERATOR_CASES[name]), name)

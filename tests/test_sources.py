@@ -3,9 +3,12 @@
 import datetime as dt
 import io
 import os
+import tempfile
 import zipfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from indicata.sources import csv as csv_io
 from indicata.sources import extracts
@@ -175,3 +178,23 @@ def test_rich_text_and_phonetic_runs():
             "</sheetData></worksheet>",
         )
     assert list(iter_first_sheet_rows(buf.getvalue())) == [{0: "Kenya", 2: "ab", 3: "3.10"}]
+
+
+FIELD = st.one_of(
+    st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), max_size=10)
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(FIELD, FIELD, st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False))), min_size=1, max_size=15))
+def test_food_csv_round_trip_of_generated_text(spark, rows):
+    # Rows generated for the test: any printable text, empty strings and nulls.
+    records = [
+        (i, country, "AAA", label, "2020-01-01", price, price, None, "$", "low", dt.datetime(2020, 1, 1))
+        for i, (country, label, price) in enumerate(rows)
+    ]
+    src = spark.createDataFrame(records, FOOD_PRICES_SCHEMA)
+    path = tempfile.mkdtemp(prefix="food-csv-")
+    csv_io.csv_sink(src, os.path.join(path, "out"))
+    back = extracts.read_food_csv(spark, os.path.join(path, "out"))
+    assert _rows(back) == _rows(src)
