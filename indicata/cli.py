@@ -23,7 +23,8 @@ from indicata.sources import tables as t
 
 
 def _session(app: str) -> SparkSession:
-    builder = SparkSession.builder.appName(app)
+    # Batch runs need no web UI; settings given on the command line win.
+    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
