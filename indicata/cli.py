@@ -23,7 +23,7 @@ from indicata.sources import tables as t
 
 
 def _session(app: str) -> SparkSession:
-    # Batch runs need no web UI; settings given on the command line win.
+    # Batch runs need no web UI.
     builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
