@@ -295,3 +295,13 @@ def food_yearly_usd_asof(spark: SparkSession, root: str) -> DataFrame:
         _read(spark, root, t.CURRENCY_OVERRIDES),
         _read(spark, root, t.FX_SNAPSHOTS),
     )
+
+
+def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Food, health and debt rows per country-year, and the panel rows they make."""
+    return panel.panel_coverage(food_yearly(spark, root), health_long(spark, root), debt_long(spark, root))
+
+
+def food_price_yoy(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change of each country's as-of converted yearly mean price."""
+    return currency.food_price_yoy(food_yearly_usd_asof(spark, root))

@@ -179,3 +179,22 @@ def food_yearly_usd_asof(food: DataFrame, symbols: DataFrame, overrides: DataFra
     return converted.groupBy("country", F.year("obs_date").cast("bigint").alias("Year")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("local_price_usd").alias("mean_usd")
     )
+
+
+def food_price_yoy(yearly_usd: DataFrame) -> DataFrame:
+    """Year-over-year change of each country's yearly mean US-dollar price
+    (from :func:`food_yearly_usd_asof`): the previous year with data, and
+    the change in percent (null for a country's first year or a zero
+    previous mean). The window runs per country over its years only."""
+    w = Window.partitionBy("country").orderBy("Year")
+    previous_year = F.lag("Year").over(w)
+    previous_mean = F.lag("mean_usd").over(w)
+    change = F.try_divide(F.col("mean_usd") - previous_mean, previous_mean) * F.lit(100.0)
+    return yearly_usd.select(
+        "country",
+        "Year",
+        "mean_usd",
+        previous_year.alias("previous_year"),
+        previous_mean.alias("previous_mean_usd"),
+        change.alias("change_pct"),
+    )

@@ -110,3 +110,13 @@ FROM converted c JOIN food_prices f ON c.row_id = f.row_id
 WHERE c.local_price_usd IS NOT NULL AND f.country IS NOT NULL
 GROUP BY f.country, year(c.obs_date)
 """
+
+FOOD_PRICE_YOY_SQL = f"""
+SELECT country, "Year", mean_usd,
+       lag("Year") OVER w AS previous_year,
+       lag(mean_usd) OVER w AS previous_mean_usd,
+       CASE WHEN lag(mean_usd) OVER w <> 0
+            THEN (mean_usd - lag(mean_usd) OVER w) / lag(mean_usd) OVER w * 100.0 END AS change_pct
+FROM ({FOOD_YEARLY_USD_ASOF_SQL})
+WINDOW w AS (PARTITION BY country ORDER BY "Year")
+"""

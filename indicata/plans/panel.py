@@ -178,3 +178,32 @@ def price_health_correlation(food_usd: DataFrame, health_long: DataFrame, min_co
     )
     ok = (F.col("countries") >= min_countries) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return stats.select("series_code", "Year", "countries", F.when(ok, F.col("_r")).alias("correlation"))
+
+
+def panel_coverage(food_yearly: DataFrame, health_long: DataFrame, debt_long: DataFrame) -> DataFrame:
+    """Per country-year found in any of the three staged tables: how many
+    food, health and debt rows it has and how many panel rows they make.
+
+    Explains the panel's gaps: a country-year missing from one source (or
+    spelled differently in it) contributes no panel rows. The three inputs
+    are first reduced to counts per key, so the outer joins are between
+    small tables.
+    """
+
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*[q(k) for k in KEYS]).agg(F.count(F.lit(1)).alias(name))
+
+    joined = counts(food_yearly, "food_rows").join(counts(health_long, "health_rows"), KEYS, "full_outer").join(
+        counts(debt_long, "debt_rows"), KEYS, "full_outer"
+    )
+    filled = joined.fillna(0, subset=["food_rows", "health_rows", "debt_rows"])
+    panel_rows = F.col("food_rows") * F.col("health_rows") * F.col("debt_rows")
+    return filled.select(
+        q("Country Name"),
+        "Year",
+        "food_rows",
+        "health_rows",
+        "debt_rows",
+        panel_rows.alias("panel_rows"),
+        (panel_rows > 0).alias("in_panel"),
+    )

@@ -110,3 +110,19 @@ SELECT series_code, "Year", count(*) AS countries,
          AS correlation
 FROM pairs GROUP BY series_code, "Year"
 """
+
+PANEL_COVERAGE_SQL = f"""
+WITH f AS (SELECT "Country Name", "Year", count(*) AS food_rows FROM ({FOOD_YEARLY_SQL}) GROUP BY 1, 2),
+h AS (SELECT "Country Name", "Year", count(*) AS health_rows FROM ({HEALTH_LONG_SQL}) GROUP BY 1, 2),
+d AS (SELECT "Country Name", "Year", count(*) AS debt_rows FROM ({DEBT_LONG_SQL}) GROUP BY 1, 2),
+keys AS (SELECT "Country Name", "Year" FROM f UNION SELECT "Country Name", "Year" FROM h
+         UNION SELECT "Country Name", "Year" FROM d)
+SELECT k."Country Name", k."Year", coalesce(f.food_rows, 0) AS food_rows, coalesce(h.health_rows, 0) AS health_rows,
+       coalesce(d.debt_rows, 0) AS debt_rows,
+       coalesce(f.food_rows, 0) * coalesce(h.health_rows, 0) * coalesce(d.debt_rows, 0) AS panel_rows,
+       coalesce(f.food_rows, 0) * coalesce(h.health_rows, 0) * coalesce(d.debt_rows, 0) > 0 AS in_panel
+FROM keys k
+LEFT JOIN f ON f."Country Name" = k."Country Name" AND f."Year" = k."Year"
+LEFT JOIN h ON h."Country Name" = k."Country Name" AND h."Year" = k."Year"
+LEFT JOIN d ON d."Country Name" = k."Country Name" AND d."Year" = k."Year"
+"""

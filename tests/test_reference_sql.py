@@ -24,6 +24,8 @@ CASES = {
     "rate_code_changes": currency_sql.RATE_CODE_CHANGES_SQL,
     "food_prices_usd_asof": currency_sql.FOOD_PRICES_USD_ASOF_SQL,
     "food_yearly_usd_asof": currency_sql.FOOD_YEARLY_USD_ASOF_SQL,
+    "food_price_yoy": currency_sql.FOOD_PRICE_YOY_SQL,
+    "panel_coverage": panel_sql.PANEL_COVERAGE_SQL,
     "food_yearly_usd": panel_sql.FOOD_YEARLY_USD_SQL,
     "panel_local": panel_sql.PANEL_LOCAL_SQL,
     "panel_usd": panel_sql.PANEL_USD_SQL,
