@@ -34,13 +34,13 @@ def _write(df, out: str, fmt: str) -> None:
     if fmt == "csv":
         csv_io.csv_sink(df, out)
     else:
-        df.write.mode("overwrite").parquet(out)
+        df.write.mode("errorifexists").parquet(out)
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="indicata")
     sub = parser.add_subparsers(dest="command", required=True)
-    stage = sub.add_parser("stage", help="clean the three sources into staged CSV folders")
+    stage = sub.add_parser("stage", help="clean the three sources into staged CSV folders under a new --out")
     stage.add_argument("--tables", required=True)
     stage.add_argument("--out", required=True)
     stage.add_argument("--single-file", action="store_true")
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     merge.add_argument("--staged", required=True)
     merge.add_argument("--out", required=True)
     merge.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    run = sub.add_parser("run", help="run one job and write its result")
+    run = sub.add_parser("run", help="run one job and write its result to a new --out")
     run.add_argument("job")
     run.add_argument("--tables", required=True)
     run.add_argument("--out", required=True)

@@ -30,7 +30,7 @@ def _write_side_table(spark: SparkSession, df: DataFrame, name: str) -> DataFram
     """Write ``df`` as parquet under the shared folder and return the
     written table (which also cuts the lineage)."""
     path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -268,7 +268,7 @@ def staged_cleaning_run(spark: SparkSession, root: str) -> DataFrame:
     own application and ends its session."""
     from indicata.plans import staging
 
-    # A stable folder per tables root, so a rerun replaces the earlier stages.
+    # One runs folder per tables root; every run adds its own run folder.
     digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
     out_dir = os.path.join(checkpoint_root(spark), f"staged-{digest}")
     return staging.staged_cleaning_run(

@@ -7,14 +7,20 @@ is a maximum, merging is idempotent and order-free: merging the same
 delivery twice, or deliveries in any order, gives the same state. That is
 what lets a stream replay a batch after a failure without duplicates.
 
-The state table is parquet, partitioned by a hash bucket of the identity.
-An upsert rewrites only the buckets its delivery touches (dynamic partition
-overwrite), so its cost follows the delivery, not the whole history.
+The state table is append-only and merged on read: each upsert adds one
+partition (``_batch``) holding the delivery's latest version of every
+identity it touches, and the current state is the latest version per
+identity over all partitions. An upsert therefore costs as much as its
+delivery, never rewrites or deletes earlier files, and a replayed batch
+(same batch id) only repeats rows that the read resolves away. To shrink a
+long history, :func:`compact_state` writes the resolved state as a new table
+elsewhere.
 """
 
 from __future__ import annotations
 
-import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +40,7 @@ STATE_COLUMNS = (
     "local_range",
     "loaded_at",
 )
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-STAGING = "_staging"
+BATCH = "_batch"
 
 
 def _identified(df: DataFrame) -> DataFrame:
@@ -59,63 +63,45 @@ def latest_per_identity(df: DataFrame) -> DataFrame:
     return _identified(df).groupBy(*IDENTITY).agg(winner).select(*[F.col(f"_w.{c}") for c in STATE_COLUMNS])
 
 
-def with_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*IDENTITY), F.lit(buckets)).cast("int"))
+def new_batch_id() -> str:
+    """A batch id that sorts by creation time."""
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
-def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
-    """The stored current-state table, or None before the first upsert."""
+def upsert_latest(spark: SparkSession, state_path: str, delivery: DataFrame, batch_id: object = None) -> None:
+    """Merge a delivery into the current-state table at ``state_path``.
+
+    The delivery is reduced to its latest version per identity (one
+    aggregation) and appended as partition ``_batch=<batch_id>``. A stream
+    passes its micro-batch id, so a replayed batch lands in the same
+    partition; its repeated rows are identical and resolve to one.
+    """
+    batch = str(batch_id) if batch_id is not None else new_batch_id()
+    incoming = latest_per_identity(delivery.select(*STATE_COLUMNS)).withColumn(BATCH, F.lit(batch))
+    incoming.write.mode("append").partitionBy(BATCH).parquet(state_path)
+
+
+def read_versions(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """Every stored version, or None before the first upsert."""
     try:
         return spark.read.parquet(state_path)
     except AnalysisException:
         return None
 
 
-def _write_buckets(df: DataFrame, state_path: str) -> None:
-    """Replace the buckets present in ``df`` (one writer task per bucket)."""
-    (
-        df.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(state_path)
-    )
-
-
-def upsert_latest(spark: SparkSession, state_path: str, delivery: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a delivery into the current-state table at ``state_path``.
-
-    The delivery is reduced to its latest version per identity once. The
-    first upsert writes it as the table. Later upserts stage it, then read
-    and rewrite only the buckets it touches; merged buckets are staged too,
-    so the table is never read and overwritten by the same job. Staging
-    folders live under the table (Spark ignores names starting with '_').
-
-    ``buckets`` is part of the table's layout: use the same value for every
-    upsert into one table (about one bucket per gigabyte of state).
-    """
-    incoming = with_bucket(latest_per_identity(delivery.select(*STATE_COLUMNS)), buckets)
-    current = read_state(spark, state_path)
-    if current is None:
-        _write_buckets(incoming, state_path)
-        return
-    staged_path = os.path.join(state_path, STAGING, "incoming")
-    incoming.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    # At most ``buckets`` small integers reach the driver.
-    touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    stored = current.filter(F.col(BUCKET).isin(touched)).select(*STATE_COLUMNS)
-    merged = with_bucket(latest_per_identity(stored.unionByName(staged.select(*STATE_COLUMNS))), buckets)
-    merged_path = os.path.join(state_path, STAGING, "merged")
-    merged.write.mode("overwrite").parquet(merged_path)
-    _write_buckets(spark.read.parquet(merged_path), state_path)
-
-
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The current-state table with its 11 observation columns."""
-    state = read_state(spark, state_path)
-    if state is None:
+    """The current-state table: the latest stored version of every identity,
+    with the 11 observation columns."""
+    versions = read_versions(spark, state_path)
+    if versions is None:
         raise FileNotFoundError(f"no state table at {state_path}")
-    return state.select(*STATE_COLUMNS)
+    return latest_per_identity(versions.select(*STATE_COLUMNS))
+
+
+def compact_state(spark: SparkSession, state_path: str, compacted_path: str) -> DataFrame:
+    """Write the resolved current state as a new one-batch table at
+    ``compacted_path`` (which must not exist) and return it; later upserts
+    can continue there."""
+    resolved = current_state(spark, state_path).withColumn(BATCH, F.lit(new_batch_id()))
+    resolved.write.mode("errorifexists").partitionBy(BATCH).parquet(compacted_path)
+    return current_state(spark, compacted_path)

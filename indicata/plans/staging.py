@@ -8,6 +8,8 @@ passes between the two in memory, so they can run as separate applications.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,12 @@ def stage_path(out_dir: str, stage: str) -> str:
     return os.path.join(out_dir, stage)
 
 
+def new_run_dir(runs_dir: str) -> str:
+    """A new folder under ``runs_dir`` for one run's stages; names sort by
+    start time, and earlier runs stay untouched."""
+    return os.path.join(runs_dir, f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}")
+
+
 def write_stages(
     debt_raw: DataFrame,
     health_raw: DataFrame,
@@ -32,7 +40,7 @@ def write_stages(
     mode: str = "intended",
 ) -> None:
     """Clean the three sources and write each to ``out_dir/<stage>`` as CSV
-    with a header, replacing earlier output. ``single_file`` writes each
+    with a header; ``out_dir`` must be new. ``single_file`` writes each
     stage as one part file (for small results handed to other tools)."""
     outputs = {
         "debt_long": cleaning.debt_long(debt_raw, mode=mode),
@@ -62,13 +70,16 @@ def staged_cleaning_run(
     debt_raw: DataFrame,
     health_raw: DataFrame,
     food_raw: DataFrame,
-    out_dir: str,
+    runs_dir: str,
     single_file: bool = False,
 ) -> DataFrame:
-    """Write the three staged tables and return their row counts as read
-    back from disk. A rerun replaces the folders."""
-    write_stages(debt_raw, health_raw, food_raw, out_dir, single_file)
-    return staged_row_counts(spark, out_dir)
+    """Write the three staged tables into a new run folder under
+    ``runs_dir`` and return their row counts as read back from disk. A rerun
+    writes a fresh run folder beside the earlier ones and, over the same
+    input, returns the same rows."""
+    run_dir = new_run_dir(runs_dir)
+    write_stages(debt_raw, health_raw, food_raw, run_dir, single_file)
+    return staged_row_counts(spark, run_dir)
 
 
 def merge_staged(spark: SparkSession, out_dir: str) -> DataFrame:

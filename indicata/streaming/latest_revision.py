@@ -5,8 +5,8 @@ Streaming query reads them in micro-batches and upserts each batch into the
 current-state table (see :mod:`indicata.plans.revisions`). Progress lives in
 the query's checkpoint folder: after a stop, a restart resumes from the last
 committed batch. A batch that was running when the query stopped is replayed
-with the same batch id; the upsert is idempotent, so a replay adds nothing
-twice.
+with the same batch id into the same partition of the state table; the
+merge is idempotent, so a replay changes nothing in the current state.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from indicata.plans.revisions import DEFAULT_BUCKETS, current_state, upsert_latest
+from indicata.plans.revisions import current_state, upsert_latest
 
 FOOD_SCHEMA = T.StructType(
     [
@@ -47,7 +47,6 @@ def run_latest_revision_stream(
     state_path: str,
     checkpoint_path: str,
     files_per_batch: int | None = 1,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Process every delivery available now, then stop.
 
@@ -56,7 +55,7 @@ def run_latest_revision_stream(
     """
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, state_path, batch, buckets)
+        upsert_latest(batch.sparkSession, state_path, batch, f"{batch_id:012d}")
 
     query = (
         deliveries_stream(spark, landing_path, files_per_batch)

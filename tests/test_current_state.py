@@ -35,15 +35,18 @@ def _expected(food):
 def test_upsert_is_idempotent_and_order_free(spark, food, tmp_dir):
     parts = _deliveries(food, 4)
     forward, backward = os.path.join(tmp_dir, "fwd"), os.path.join(tmp_dir, "bwd")
-    for part in parts:
-        revisions.upsert_latest(spark, forward, part, buckets=8)
-    revisions.upsert_latest(spark, forward, parts[1], buckets=8)
+    for i, part in enumerate(parts):
+        revisions.upsert_latest(spark, forward, part, i)
+    # A replay of an earlier batch, as after a failure.
+    revisions.upsert_latest(spark, forward, parts[1], 1)
     for part in reversed(parts):
-        revisions.upsert_latest(spark, backward, part, buckets=8)
+        revisions.upsert_latest(spark, backward, part)
     expected = _expected(food)
     assert _state(spark, forward) == expected
     assert _state(spark, backward) == expected
     assert revisions.current_state(spark, forward).groupBy(*revisions.IDENTITY).count().filter("count > 1").count() == 0
+    compacted = revisions.compact_state(spark, forward, os.path.join(tmp_dir, "compacted"))
+    assert normalized_rows([tuple(r) for r in compacted.collect()]) == expected
 
 
 def test_stream_resumes_after_stop(spark, food, tmp_dir):
@@ -52,13 +55,13 @@ def test_stream_resumes_after_stop(spark, food, tmp_dir):
     for i, part in enumerate(parts[:2]):
         part.write.parquet(os.path.join(landing, f"delivery-{i}"))
     source = os.path.join(landing, "delivery-*")
-    run_latest_revision_stream(spark, source, state, checkpoint, buckets=8)
+    run_latest_revision_stream(spark, source, state, checkpoint)
     first = latest_revision_state(spark, state).count()
     assert first == revisions.latest_per_identity(parts[0].unionByName(parts[1])).count()
     # Running again with nothing new changes nothing.
-    run_latest_revision_stream(spark, source, state, checkpoint, buckets=8)
+    run_latest_revision_stream(spark, source, state, checkpoint)
     assert latest_revision_state(spark, state).count() == first
     for i, part in enumerate(parts[2:], start=2):
         part.write.parquet(os.path.join(landing, f"delivery-{i}"))
-    run_latest_revision_stream(spark, source, state, checkpoint, buckets=8)
+    run_latest_revision_stream(spark, source, state, checkpoint)
     assert normalized_rows([tuple(r) for r in latest_revision_state(spark, state).collect()]) == _expected(food)

@@ -25,7 +25,7 @@ def test_merge_of_staged_folders_equals_the_panel(spark, sf001, tmp_dir):
     assert spark_rows(merged) == spark_rows(jobs.panel_local(spark, sf001))
 
 
-def test_rerun_replaces_the_stages(spark, sf001):
+def test_rerun_gives_the_same_rows(spark, sf001):
     first = sorted(tuple(r) for r in jobs.staged_cleaning_run(spark, sf001).collect())
     second = sorted(tuple(r) for r in jobs.staged_cleaning_run(spark, sf001).collect())
     assert first == second
