@@ -3,10 +3,13 @@
     python -m indicata.cli stage --tables ROOT --out DIR [--single-file] [--mode MODE]
     python -m indicata.cli merge --staged DIR --out PATH
     python -m indicata.cli run JOB --tables ROOT --out PATH [--format parquet|csv]
+    python -m indicata.cli stream --landing GLOB --state DIR --checkpoint DIR [--files-per-batch N]
 
 ``stage`` and ``merge`` are the two applications of the split run: the first
 cleans the three sources into staged CSV folders and ends its session; the
 second starts fresh, reads only those folders and writes the joined panel.
+``stream`` brings the current-state table up to date with every delivery
+that has landed, then stops; run it again after new deliveries.
 """
 
 from __future__ import annotations
@@ -54,6 +57,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True)
     run.add_argument("--out", required=True)
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    stream = sub.add_parser("stream", help="upsert every landed delivery into the current-state table")
+    stream.add_argument("--landing", required=True)
+    stream.add_argument("--state", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--files-per-batch", type=int, default=1)
     args = parser.parse_args(argv)
 
     from indicata.plans import staging
@@ -71,6 +79,10 @@ def main(argv: list[str] | None = None) -> int:
             )
             for row in staging.staged_row_counts(spark, args.out).collect():
                 print(f"{row['stage']}\t{row['rows']}")
+        elif args.command == "stream":
+            from indicata.streaming.latest_revision import run_latest_revision_stream
+
+            run_latest_revision_stream(spark, args.landing, args.state, args.checkpoint, args.files_per_batch)
         elif args.command == "merge":
             _write(staging.merge_staged(spark, args.staged), args.out, args.format)
         else:

@@ -255,7 +255,10 @@ def food_latest_revision(spark: SparkSession, root: str) -> DataFrame:
     """Merge all deliveries into a fresh current-state table and return it."""
     state_path = scratch_path(spark, "food_current_state")
     revisions.upsert_latest(spark, state_path, _read(spark, root, t.FOOD_PRICES))
-    return revisions.current_state(spark, state_path)
+    # A fresh table holding a single upsert is already one row per identity,
+    # so it is returned as stored; tables with several upserts are read
+    # through revisions.current_state.
+    return revisions.read_versions(spark, state_path).select(*revisions.STATE_COLUMNS)
 
 
 # ---------------------------------------------------------------- staging
