@@ -16,7 +16,9 @@ Layout:
                lookups with checked broadcasts, profiling, as-of joins)
     plans      the pipelines and audits built from those operators
     streaming  the incremental current-state job over price deliveries
-    jobs       one entry point per job, taking (spark, tables_root)
+    jobs       one entry point per job, taking (spark, tables_root);
+               operator_jobs does the same for single operators
+    cli        the jobs as command-line Spark applications
 """
 
 __version__ = "0.1.0"

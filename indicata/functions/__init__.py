@@ -3,6 +3,7 @@
 from indicata.functions.columns import (
     cast_or_null,
     cast_strict,
+    days_between_utc,
     divide_by_rate,
     extract_digits,
     is_decimal_text,
@@ -18,6 +19,7 @@ from indicata.functions.columns import (
 __all__ = [
     "cast_or_null",
     "cast_strict",
+    "days_between_utc",
     "divide_by_rate",
     "extract_digits",
     "is_decimal_text",
