@@ -1,10 +1,15 @@
 """Reference SQL (DuckDB dialect) for the single-operator jobs in
 :mod:`indicata.operator_jobs`."""
 
-from indicata.plans.cleaning_sql import DEBT_COMPLETE_ROWS_SQL, FOOD_USED_ROWS_SQL, FOOD_YEARLY_SQL
+from indicata.plans.cleaning_sql import DEBT_COMPLETE_ROWS_SQL, DEBT_LONG_SQL, FOOD_USED_ROWS_SQL, FOOD_YEARLY_SQL
 from indicata.plans.currency_sql import CURRENCY_CODE_LOOKUP_SQL, RATES_FROM_SNAPSHOT_SQL
 from indicata.plans.panel_sql import CONVERT_FOOD_YEARLY_SQL, PANEL_LOCAL_SQL, PANEL_USD_SQL
 
+# Staged CSV read back with inferred types: years come back as integers.
+CSV_SINK_SQL = f'SELECT * REPLACE (CAST("Year" AS INTEGER) AS "Year") FROM ({FOOD_YEARLY_SQL})'
+CSV_SINK_SINGLE_SQL = CSV_SINK_SQL
+CSV_SCAN_STAGED_SQL = f'SELECT * REPLACE (CAST("Year" AS INTEGER) AS "Year") FROM ({DEBT_LONG_SQL})'
+
 _DEBT_KEPT_COLUMNS = """country_name, country_code, counterpart_area_name, counterpart_area_code,
        series_name, series_code, yr2020, yr2021, yr2022"""
 
@@ -205,6 +210,9 @@ LEFT JOIN ({RATES_FROM_SNAPSHOT_SQL}) r ON c.code = r.code
 
 # Job name -> reference SQL for the operator jobs that have one.
 OPERATOR_SQL = {
+    "csv_sink": CSV_SINK_SQL,
+    "csv_sink_single": CSV_SINK_SINGLE_SQL,
+    "csv_scan_staged": CSV_SCAN_STAGED_SQL,
     "select_columns": SELECT_COLUMNS_SQL,
     "drop_columns": DROP_COLUMNS_SQL,
     "drop_columns_matching": DROP_COLUMNS_MATCHING_SQL,

@@ -3,7 +3,7 @@ stored tables: same columns, same rows as a multiset."""
 
 import pytest
 
-from compare import assert_same_rows, duck_rows, spark_rows
+from compare import assert_same_rows, duck_rows, spark_rows, spark_types_of
 from indicata import jobs
 from indicata.plans import audits_sql, cleaning_sql, currency_sql, panel_sql, revisions_sql
 
@@ -51,6 +51,7 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(name, spark, duck, sf001):
     df = getattr(jobs, name)(spark, sf001)
-    expected_columns = [d[0] for d in duck.sql(CASES[name]).description]
-    assert df.columns == expected_columns
+    expected = duck.sql(CASES[name]).description
+    assert df.columns == [d[0] for d in expected]
+    assert [t for _, t in df.dtypes] == spark_types_of(expected)
     assert_same_rows(spark_rows(df), duck_rows(duck, CASES[name]), name)
