@@ -4,18 +4,20 @@ Every ``length``-byte string that also starts earlier (in a document with a
 smaller id, or earlier in the same document) is removed; overlaps add up, and
 strings are judged on the input.
 
-The names of equal strings grow by doubling, as in suffix sorting: two names at
-an offset make the name of the string twice as long, and a position leaves as
-soon as its name is unique. Names are fingerprints, so all tasks agree on them
-without a sort, and short names are compared only at anchors, positions that
-equal windows choose alike:
-
-1. Every window's anchor is the position in it with the smallest short name.
-   Anchors whose short name occurs once in the corpus leave.
-2. The other anchors are named by all their windows together. All but the first
-   with such a name have only repeated windows.
-3. Only where the first ones share a short name but differ further out are
-   single windows named and compared.
+As in suffix sorting by prefix doubling, strings are compared by names that
+reach further in each round, and a position leaves as soon as its name is
+unique. Names are fingerprints, so all tasks agree on them without a sort, and
+windows that surely share their fate go through a round as one range:
+
+1. A window's anchor is the position in it with the smallest short name, which
+   equal windows choose alike. The windows of an anchor are one range; if its
+   short name occurs once in the corpus, all of them are unique.
+2. Ranges left open split into blocks of a few windows, named by the bytes that
+   all windows of the block share.
+3. Blocks left open split into single windows with names of full length.
+
+In each round a range whose windows taken together occur earlier is repeated as
+a whole. What stays open are ranges that share the name but differ around it.
 """
 
 from __future__ import annotations
@@ -33,6 +35,14 @@ from indicata.operators.lookup import bounded_broadcast
 from indicata.session import checkpoint_root
 
 LENGTH = 100
+BLOCK = 8
+
+RANGES = "id long, name long, joint long, span long"
+
+# A range of windows in one long: start of the first window, distance from there
+# to the anchor, number of further windows, and whether the same text holds the
+# same range earlier.
+_LOW, _ANCHOR, _SIZE, _FIELD = 21, 11, 1, 1023
 
 
 def double_names(names: np.ndarray, offset: int) -> np.ndarray:
@@ -43,146 +53,151 @@ def double_names(names: np.ndarray, offset: int) -> np.ndarray:
     return mix(names[:-offset] * np.uint64(BASE) + names[offset:])
 
 
-def window_names(data: np.ndarray, length: int) -> np.ndarray:
-    """The name of the ``length`` bytes from each position on."""
-    reach = -(-length // 4)
-    names = RollingSum(data).every(reach)
+def names_of_length(short: np.ndarray, reach: int, length: int) -> np.ndarray:
+    """The name of the ``length`` bytes from each position on, from those of
+    the first ``reach`` of them."""
     while reach < length:
         step = min(reach, length - reach)
-        names = double_names(names, step)
+        short = double_names(short, step)
         reach += step
-    return names
+    return short
 
 
-def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int):
-    """Text index, short name, joint name, and first and last window start of
-    each anchor; starts count from the text's own start."""
+def anchored_ranges(rolling: RollingSum, offsets: np.ndarray, length: int):
+    """Text index, first and last window, and anchor of each range, as byte
+    positions in the batch, with the anchors' short names."""
     short = length // 4
-    rolling = RollingSum(data)
     names = rolling.every(short)
     width = length - short + 1
+    nothing = [np.zeros(0, np.int64)] * 5
     if len(names) < width:
-        return [np.zeros(0, np.int64)] * 5
-    place = np.uint64((1 << 24) - 1)
+        return nothing
+    place = (1 << 24) - 1
     spots = np.arange(len(names), dtype=np.uint64)
-    rank = (names & ~place) | (spots & place)
+    smallest = (names & ~np.uint64(place)) | (spots & np.uint64(place))
     reach = 1
     while reach < width:
         step = min(reach, width - reach)
-        rank = np.minimum(rank[:-step], rank[step:])
+        smallest = np.minimum(smallest[:-step], smallest[step:])
         reach += step
-    starts = spots[: len(rank)].astype(np.int64)
-    anchor = starts + ((rank & place).astype(np.int64) - starts & int(place))
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(rank)]
+    starts = np.arange(len(smallest))
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(starts)]
     whole = starts + length <= offsets[text + 1]
-    starts, anchor, text = starts[whole], anchor[whole], text[whole]
+    starts, text = starts[whole], text[whole]
     if not len(starts):
-        return [np.zeros(0, np.int64)] * 5
+        return nothing
+    anchor = starts + (((smallest[whole] & np.uint64(place)).astype(np.int64) - starts) & place)
     new = np.ones(len(starts), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts)) - 1
-    low, high, at, text = starts[first], starts[last], anchor[first], text[first]
-    joint = mix(rolling.between(low, high + length) + (at - low).astype(np.uint64) * np.uint64(BASE))
-    return [text, names[at].view(np.int64), joint.view(np.int64), low - offsets[text], high - offsets[text]]
+    return [text[first], starts[first], starts[last], anchor[first], names[anchor[first]]]
 
 
-def _anchors(documents: DataFrame, length: int) -> DataFrame:
-    def run(batches):
-        for batch in slices(batches, "text"):
-            text, name, joint, low, high = find_anchors(*text_bytes(batch.column("text")), length)
-            ids = batch.column("id").take(pa.array(text))
-            spans = pa.array((low << 24) | (high - low))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(name), pa.array(joint), spans], ["id", "name", "joint", "span"])
+def split_ranges(text, low, high, anchor, size: int):
+    """The ranges cut where the distance to the anchor is a multiple of
+    ``size``, so that equal windows fall into blocks alike."""
+    top = (anchor - low) // size
+    count = top - (anchor - high) // size + 1
+    block = np.repeat(top, count) - _steps(count)
+    text, low, high, anchor = (np.repeat(x, count) for x in (text, low, high, anchor))
+    return text, np.maximum(low, anchor - block * size - size + 1), np.minimum(high, anchor - block * size), anchor, block
 
-    return documents.mapInArrow(run, "id long, name long, joint long, span long")
 
+def _steps(count: np.ndarray) -> np.ndarray:
+    """0 ... n - 1 for each n of ``count``, end to end."""
+    ends = np.cumsum(count)
+    return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count, count)
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(id, low, high) from rows (id, text): windows starting at bytes low to
-    high of that document also start earlier in the corpus.
 
-    Null ids come before all others. Where rows share an id, windows at the same
-    byte do not count as earlier than each other.
-    """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
-    low, high = F.shiftright("span", 24), F.shiftright("span", 24) + F.col("span").bitwiseAND((1 << 24) - 1)
-    anchors = _anchors(documents, length)
-    shared = bounded_broadcast(
-        anchors.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name"), materialize=True
-    )
-    met = anchors.join(shared, "name", "left_semi").checkpoint()
-    place = F.struct("id", "span")
-    firsts = (
-        met.groupBy("name", "joint")
-        .agg(F.min(place).alias("first"))
-        .select(F.col("name").alias("first_name"), F.col("joint").alias("first_joint"), "first")
-        .checkpoint()
-    )
-    again = (
-        met.join(firsts, (F.col("name") == F.col("first_name")) & (F.col("joint") == F.col("first_joint")))
-        .where(~place.eqNullSafe(F.col("first")))
-        .select("id", low.alias("low"), high.alias("high"))
-    )
-    open_names = firsts.groupBy("first_name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("first_name")
-    open_spans = (
-        firsts.join(open_names, "first_name", "left_semi")
-        .select("first.*")
-        .groupBy("id")
-        .agg(F.collect_list("span").alias("spans"))
-        .withColumnRenamed("id", "span_id")
-    )
-    windows = _named_windows(documents, bounded_broadcast(open_spans, materialize=True), length).checkpoint()
-    place = F.struct("id", "start")
-    earliest = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = (
-        windows.join(earliest.select(F.col("window").alias("w"), "first"), F.col("window") == F.col("w"))
-        .where(~place.eqNullSafe(F.col("first")))
-        .select("id", F.col("start").alias("low"), F.col("start").alias("high"))
-    )
-    return again.unionByName(single)
+def _range_rows(batch, offsets, rolling, text, low, high, anchor, names, length) -> pa.RecordBatch:
+    joint = mix(rolling.between(low, high + length) + (anchor - low).astype(np.uint64) * np.uint64(BASE))
+    keys = mix((names ^ joint) + text.astype(np.uint64) * np.uint64(BASE))
+    again = np.ones(len(keys), np.int64)
+    again[np.unique(keys, return_index=True)[1]] = 0
+    span = (low - offsets[text] << _LOW) | (anchor - low << _ANCHOR) | (high - low << _SIZE) | again
+    columns = [batch.column("id").take(pa.array(text)), *(pa.array(x.view(np.int64)) for x in (names, joint, span))]
+    return pa.RecordBatch.from_arrays(columns, ["id", "name", "joint", "span"])
+
+
+def _first_round(documents: DataFrame, length: int) -> DataFrame:
+    def run(batches):
+        for batch in slices(batches, "text"):
+            data, offsets = text_bytes(batch.column("text"))
+            rolling = RollingSum(data)
+            text, low, high, anchor, names = anchored_ranges(rolling, offsets, length)
+            yield _range_rows(batch, offsets, rolling, text, low, high, anchor, names.view(np.uint64), length)
 
+    return documents.mapInArrow(run, RANGES)
 
-def _named_windows(documents: DataFrame, spans: DataFrame, length: int) -> DataFrame:
-    """(id, start, window): the name of each window in the given spans."""
-    rows = documents.join(spans, F.col("id").eqNullSafe(F.col("span_id"))).select("id", "text", "spans")
+
+def _next_round(documents: DataFrame, left_open: DataFrame, size: int, length: int) -> DataFrame:
+    """The open ranges in blocks of ``size`` windows, named by the bytes that
+    the windows of a full block share."""
+    listed = left_open.groupBy("id").agg(F.sort_array(F.collect_list("span")).alias("spans")).withColumnRenamed("id", "span_id")
+    rows = documents.join(
+        bounded_broadcast(listed, materialize=True), F.col("id").eqNullSafe(F.col("span_id"))
+    ).select("id", "text", "spans")
+    core = length - size + 1
 
     def run(batches):
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            names = window_names(data, length)
+            rolling = RollingSum(data)
+            named = names_of_length(rolling.every(length // 4), length // 4, core)
             spans = batch.column("spans")
             packed = spans.flatten().to_numpy(zero_copy_only=False)
             text = np.repeat(np.arange(batch.num_rows), spans.value_lengths().to_numpy(zero_copy_only=False))
-            count = (packed & ((1 << 24) - 1)) + 1
-            start = np.repeat(packed >> 24, count) + _steps(count)
-            text = np.repeat(text, count)
-            at = offsets[text] + start
-            inside = at + length <= offsets[text + 1]
-            text, start, at = text[inside], start[inside], at[inside]
-            for k in range(0, len(at), 500_000):
-                part = slice(k, k + 500_000)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(text[part])), pa.array(start[part]), pa.array(names[at[part]].view(np.int64))],
-                    ["id", "start", "window"],
-                )
-
-    return rows.mapInArrow(run, "id long, start long, window long")
+            low = offsets[text] + (packed >> _LOW)
+            anchor, high = low + ((packed >> _ANCHOR) & _FIELD), low + ((packed >> _SIZE) & _FIELD)
+            inside = high + length <= offsets[text + 1]
+            text, low, high, anchor, block = split_ranges(text[inside], low[inside], high[inside], anchor[inside], size)
+            yield _range_rows(batch, offsets, rolling, text, low, high, anchor, named[anchor - block * size], length)
+
+    return rows.mapInArrow(run, RANGES)
+
+
+def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(repeated, open): ranges that occur earlier as a whole, and the first of
+    each kind where kinds share a name."""
+    shared = ranges.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
+    met = ranges.join(bounded_broadcast(shared, materialize=True), "name", "left_semi").checkpoint()
+    again = F.col("span").bitwiseAND(1) == 1
+    kinds = (
+        met.where(~again)
+        .groupBy("name", "joint")
+        .agg(F.min(F.coalesce("id", F.lit(-(1 << 63)))).alias("first_id"), F.count(F.lit(1)).alias("n"))
+    )
+    mixed = kinds.groupBy("name").agg(F.count(F.lit(1)).alias("kinds"))
+    marked = met.join(kinds.drop("n"), ["name", "joint"]).join(mixed, "name")
+    is_first = ~again & (F.coalesce("id", F.lit(-(1 << 63))) == F.col("first_id"))
+    marked = marked.select("id", "span", "kinds", is_first.alias("is_first")).where("not is_first or kinds > 1").checkpoint()
+    return marked.where("not is_first").select("id", "span"), marked.where("is_first").select("id", "span")
 
 
-def _steps(count: np.ndarray) -> np.ndarray:
-    """0 ... n - 1 for each n of ``count``, end to end."""
-    ends = np.cumsum(count)
-    return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count, count)
+def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(id, span) from rows (id, text): ranges of ``length``-byte windows that
+    also start earlier in the corpus, packed as ``merge_spans`` reads them.
+
+    Null ids come before all others. Where rows share an id, neither's windows
+    count as earlier than the other's.
+    """
+    if not 8 <= length <= _FIELD:
+        raise ValueError(f"length must lie between 8 and {_FIELD}")
+    checkpoint_root(documents.sparkSession)
+    repeated, left_open = _settle(_first_round(documents, length))
+    for size in (BLOCK, 1):
+        more, left_open = _settle(_next_round(documents, left_open, min(size, length // 4), length))
+        repeated = repeated.unionByName(more)
+    return repeated
 
 
 def merge_spans(spans: list[int] | None, length: int, size: int) -> list[tuple[int, int]]:
     """Maximal removed byte runs (start, end) of a text of ``size`` bytes, from
-    packed (low, high - low) window starts."""
+    packed ranges of windows."""
     merged: list[list[int]] = []
     for packed in sorted(spans if spans is not None else []):
-        low, end = packed >> 24, min((packed >> 24) + (packed & ((1 << 24) - 1)) + length, size)
+        low, end = packed >> _LOW, min((packed >> _LOW) + ((packed >> _SIZE) & _FIELD) + length, size)
         if merged and low <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
@@ -202,11 +217,10 @@ def remove_repeats(
     that agree in id and text are judged alike. An empty table gives no rows.
     """
     plain = documents.select(documents[f"`{id_col}`"].cast("long").alias("id"), documents[f"`{text_col}`"].alias("text"))
-    low, size = F.col("low"), F.col("high") - F.col("low")
     spans = (
         repeated_spans(plain, length)
         .groupBy("id")
-        .agg(F.collect_list(F.shiftleft(low, 24).bitwiseOR(size)).alias("spans"))
+        .agg(F.collect_list("span").alias("spans"))
         .withColumnRenamed("id", "span_id")
     )
     rows = documents.select(
