@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.llm import quality_rules, substring_dedup
+from indicata.llm import jaccard_join, quality_rules, substring_dedup
 
 
 def _table(spark: SparkSession, tables_root: str, name: str) -> DataFrame:
@@ -29,6 +29,12 @@ def quality(spark: SparkSession, tables_root: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Every document with the smallest id among those it links with."""
+    joined = jaccard_join.join_similar(_table(spark, tables_root, "documents"))
+    return joined.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
 def repeated_passages(spark: SparkSession, tables_root: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     made = substring_dedup.remove_repeats(_table(spark, tables_root, "documents"), ["doc_id"])
