@@ -1,10 +1,10 @@
 """Dimension lookups with checked broadcasts.
 
-A lookup table is broadcast only after its row count has been checked
-against a bound: ``limit(bound + 1).count()`` reads at most bound + 1 rows,
-so the check itself is cheap. Beyond the bound the join is left to the
-planner (shuffle join, with AQE re-planning from runtime sizes), so a lookup
-that grows with the data never overwhelms executor memory.
+A lookup table is broadcast only after its rows and bytes have been checked
+against bounds; the check reads at most one row more than the bound allows.
+Beyond the bounds the join is left to the planner (shuffle join, with AQE
+re-planning from runtime sizes), so a lookup that grows with the data never
+overwhelms executor memory.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from indicata.session import checkpoint_root
 
@@ -22,28 +23,51 @@ from indicata.session import checkpoint_root
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Bytes such a lookup may take, however few its rows: every executor and the
+# driver hold a copy.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """About the bytes that a row takes in memory."""
+    total = F.lit(24)
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size = F.octet_length(column) + 8
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size = F.octet_length(F.to_json(F.struct(column)))
+        else:
+            size = F.lit(8)
+        total = total + F.coalesce(size, F.lit(8))
+    return total
+
+
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     bound = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
-    return df.limit(bound + 1).count() <= bound
+    return _within_bounds(df.limit(bound + 1), bound)
+
+
+def _within_bounds(df: DataFrame, max_rows: int) -> bool:
+    size = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    return size["n"] <= max_rows and (size["b"] or 0) <= DEFAULT_BROADCAST_BYTES
 
 
 def sized_for_broadcast(
     df: DataFrame, max_rows: int | None = None, materialize: bool = False
 ) -> tuple[DataFrame, bool]:
-    """(df, fits): ``df`` (checkpointed when ``materialize``) and whether
-    it has at most ``max_rows`` rows."""
-    bound = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
-        # Counting checkpointed rows is a plain scan of what was just
-        # written, cheaper than the bounded limit-and-count plan.
-        return df, df.count() <= bound
-    return df, fits_broadcast(df, bound)
+    """(df, fits): ``df`` (checkpointed when ``materialize``, so that a derived
+    side is computed once) and whether its rows and bytes are within bounds."""
+    if not materialize:
+        return df, fits_broadcast(df, max_rows)
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    # A plain scan of what was just written, cheaper than a bounded read.
+    return df, _within_bounds(df, DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None, materialize: bool = False) -> DataFrame:
-    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+    """``F.broadcast(df)`` when its rows and bytes are within bounds, else ``df``.
 
     With ``materialize`` the candidate is first checkpointed to the shared
     checkpoint folder: a side derived from a large scan (an aggregate, a
