@@ -36,6 +36,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 BANDS = 40
 ORDERS_PER_BAND = 3
+# Points that may stay open in a region without it being cut into smaller ones.
+SMALL_REGION = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -119,7 +121,7 @@ def link_points(
     limit = min_percent / 100
     members = points.select("point", "n_shingles", F.posexplode("regions").alias("band", "region"))
     members = members.select("region", F.array("band").alias("bands"), "point", "n_shingles")
-    links = sets = None
+    roots = sets = None
     while True:
         pivots = members.groupBy("region").agg(
             F.min("point").alias("pivot"), F.min_by("n_shingles", "point").alias("pivot_size"), F.count(F.lit(1)).alias("n")
@@ -131,9 +133,8 @@ def link_points(
             ends = pairs.select("point").union(pairs.select("pivot")).union(met.select("point")).distinct()
             sets = load_sets(points.join(ends, "point", "left_semi")).checkpoint()
         measured = _with_similarity(pairs, sets).checkpoint()
-        new = measured.where(F.col("similarity") >= limit).select(F.col("point").alias("a"), F.col("pivot").alias("b"))
-        links = new if links is None else links.unionByName(new)
-        roots = connected_components(links).checkpoint()
+        links = measured.where(F.col("similarity") >= limit).select(F.col("point").alias("a"), F.col("pivot").alias("b"))
+        roots = connected_components(links).checkpoint() if roots is None else _add_links(roots, links)
         members = _still_open(met.join(measured, ["point", "pivot"], "left").withColumn("bound", bound), roots, points, limit)
         members = members.checkpoint()
         if members.isEmpty():
@@ -159,9 +160,14 @@ def _still_open(met: DataFrame, roots: DataFrame, points: DataFrame, limit: floa
         .select("region", "nearest_far")
     )
     reached = far | (F.col("distance") + (1 - limit) >= F.col("nearest_far"))
-    return (
-        rooted.join(regions, "region")
-        .where(reached)
+    left = rooted.join(regions, "region").where(reached).select("region", "bands", "point", "n_shingles").checkpoint()
+    # Similar documents meet in many regions; those with the same points are one.
+    contents = left.groupBy("region").agg(F.bit_xor(F.xxhash64("point")).alias("content"), F.count(F.lit(1)).alias("n"))
+    contents = contents.where("n > 1").groupBy("content", "n").agg(F.min("region").alias("region"))
+    left = left.join(contents, "region")
+    small = left.where(F.col("n") <= SMALL_REGION).select("region", "bands", "point", "n_shingles")
+    cut = (
+        left.where(F.col("n") > SMALL_REGION)
         .join(points.select("point", "regions"), "point")
         .select("region", "bands", "point", "n_shingles", F.posexplode("regions").alias("band", "key"))
         .where(~F.array_contains("bands", F.col("band")))
@@ -172,6 +178,19 @@ def _still_open(met: DataFrame, roots: DataFrame, points: DataFrame, limit: floa
             "n_shingles",
         )
     )
+    return small.unionByName(cut)
+
+
+def _add_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The roots after some more links; components are joined as single nodes."""
+    for end in ("a", "b"):
+        links = links.join(roots.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    links = links.where("a <> b").distinct().checkpoint()
+    if links.isEmpty():
+        return roots
+    joined = connected_components(links).toDF("old", "new").checkpoint()
+    moved = roots.join(joined, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
+    return moved.unionByName(joined.select(F.col("old").alias("node"), F.col("new").alias("root"))).distinct().checkpoint()
 
 
 def join_similar(
