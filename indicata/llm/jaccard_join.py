@@ -10,11 +10,12 @@ with equal minima under random orders of all sequences; each point is repeated
 into ``BANDS`` regions, so that two points at the limit share none of them with a
 probability below one in a billion, and closer points far less often. In each
 region one point is the pivot, and the exact distance of every other point to it
-is computed. The triangle inequality then says which points can still link with
-each other: those far from the pivot, and of those near to it only the boundary
-that a far one can reach. These join again, in smaller regions within the region
-and around a new pivot, until no region holds points that could link and are not
-connected yet.
+is computed. Regions whose points are connected by then are done. In the others
+the points outside the main component become pivots in turn, a few per round;
+the triangle inequality tells which points they can link with at all, given the
+distances to the first pivot. A region with many such points is cut into smaller
+ones by further minima, its points repeated again, before that. The join ends
+when every region's points are connected or have been pivots.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicata.llm.batches import with_text_columns
@@ -36,8 +37,10 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 BANDS = 40
 ORDERS_PER_BAND = 3
-# Points that may stay open in a region without it being cut into smaller ones.
-SMALL_REGION = 8
+# Pivots of a region in one round after the first, and how many points outside its
+# main component a region may have without being cut into smaller ones.
+PIVOTS = 16
+MAX_OUTSIDE = 64
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -120,65 +123,75 @@ def link_points(
     rows of ``points``."""
     limit = min_percent / 100
     members = points.select("point", "n_shingles", F.posexplode("regions").alias("band", "region"))
-    members = members.select("region", F.array("band").alias("bands"), "point", "n_shingles")
-    roots = sets = None
+    pivots = members.groupBy("region").agg(
+        F.min("point").alias("pivot"), F.min_by("n_shingles", "point").alias("pivot_size"), F.count(F.lit(1)).alias("n")
+    )
+    met = members.join(pivots.where("n > 1").drop("n"), "region").where("point <> pivot").checkpoint()
+    closest = F.least("n_shingles", "pivot_size") / F.greatest("n_shingles", "pivot_size")
+    involved = met.select("point").union(met.select("pivot")).distinct()
+    sets = load_sets(points.join(involved, "point", "left_semi")).checkpoint()
+    measured = _with_similarity(met.where(closest >= limit).select("point", "pivot").distinct(), sets).checkpoint()
+    roots = connected_components(_links(measured, limit)).checkpoint()
+    members = met.join(measured, ["point", "pivot"], "left").select(
+        "region",
+        F.array("band").alias("bands"),
+        "point",
+        "n_shingles",
+        (1 - F.coalesce("similarity", closest)).alias("nearest"),
+        (1 - F.coalesce("similarity", F.lit(0.0))).alias("farthest"),
+    )
     while True:
-        pivots = members.groupBy("region").agg(
-            F.min("point").alias("pivot"), F.min_by("n_shingles", "point").alias("pivot_size"), F.count(F.lit(1)).alias("n")
-        )
-        met = members.join(pivots.where("n > 1").drop("n"), "region").where("point <> pivot").checkpoint()
-        bound = F.least("n_shingles", "pivot_size") / F.greatest("n_shingles", "pivot_size")
-        pairs = met.where(bound >= limit).select("point", "pivot").distinct().checkpoint()
-        if sets is None:
-            ends = pairs.select("point").union(pairs.select("pivot")).union(met.select("point")).distinct()
-            sets = load_sets(points.join(ends, "point", "left_semi")).checkpoint()
-        measured = _with_similarity(pairs, sets).checkpoint()
-        links = measured.where(F.col("similarity") >= limit).select(F.col("point").alias("a"), F.col("pivot").alias("b"))
-        roots = connected_components(links).checkpoint() if roots is None else _add_links(roots, links)
-        members = _still_open(met.join(measured, ["point", "pivot"], "left").withColumn("bound", bound), roots, points, limit)
-        members = members.checkpoint()
+        members = _open_members(members, roots, points).checkpoint()
         if members.isEmpty():
             return roots
+        outside = members.where("outside").withColumn("k", F.row_number().over(Window.partitionBy("region").orderBy("point")))
+        pivots = outside.where(F.col("k") <= PIVOTS).drop("bands", "outside", "k", "root")
+        pivots = pivots.toDF("region", "pivot", "pivot_size", "pivot_nearest", "pivot_farthest").checkpoint()
+        reach = 1 - limit + 1e-9
+        pairs = (
+            members.join(pivots, "region")
+            .where("point <> pivot")
+            .where(closest >= limit)
+            .where(F.col("pivot_nearest") - F.col("farthest") <= reach)
+            .where(F.col("nearest") - F.col("pivot_farthest") <= reach)
+            .select(F.greatest("point", "pivot").alias("point"), F.least("point", "pivot").alias("pivot"))
+            .distinct()
+        )
+        roots = _add_links(roots, _links(_with_similarity(pairs, sets), limit))
+        tested = pivots.select("region", F.col("pivot").alias("point"))
+        members = members.drop("root", "outside").join(tested, ["region", "point"], "left_anti")
 
 
-def _still_open(met: DataFrame, roots: DataFrame, points: DataFrame, limit: float) -> DataFrame:
-    """The points that may link with others of their region beyond what is
-    connected already, in smaller regions by the bands not used so far."""
-    rooted = met.join(roots.withColumnRenamed("node", "point"), "point", "left").select(
-        "region",
-        "bands",
-        "point",
-        "n_shingles",
-        (1 - F.coalesce("similarity", "bound")).alias("distance"),
-        F.coalesce("root", "point").alias("root"),
-    )
-    far = F.col("distance") > 1 - limit
-    regions = (
-        rooted.groupBy("region")
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.when(far, F.col("distance"))).alias("nearest_far"))
-        .where("low <> high")
-        .select("region", "nearest_far")
+def _links(measured: DataFrame, limit: float) -> DataFrame:
+    return measured.where(F.col("similarity") >= limit).select(F.col("point").alias("a"), F.col("pivot").alias("b"))
+
+
+def _open_members(members: DataFrame, roots: DataFrame, points: DataFrame) -> DataFrame:
+    """The points of regions that hold more than one component, each marked if
+    it is ``outside`` the main one; regions with many of these are cut."""
+    members = members.join(roots.withColumnRenamed("node", "point"), "point", "left")
+    members = members.withColumn("root", F.coalesce("root", "point")).checkpoint()
+    sizes = members.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("point")).alias("content"))
+    regions = sizes.groupBy("region").agg(
+        F.max_by("root", "n").alias("main"),
+        (F.sum("n") - F.max("n")).alias("n_outside"),
+        F.bit_xor("content").alias("content"),
     )
-    reached = far | (F.col("distance") + (1 - limit) >= F.col("nearest_far"))
-    left = rooted.join(regions, "region").where(reached).select("region", "bands", "point", "n_shingles").checkpoint()
     # Similar documents meet in many regions; those with the same points are one.
-    contents = left.groupBy("region").agg(F.bit_xor(F.xxhash64("point")).alias("content"), F.count(F.lit(1)).alias("n"))
-    contents = contents.where("n > 1").groupBy("content", "n").agg(F.min("region").alias("region"))
-    left = left.join(contents, "region")
-    small = left.where(F.col("n") <= SMALL_REGION).select("region", "bands", "point", "n_shingles")
+    regions = regions.where("n_outside > 0").groupBy("content").agg(F.min(F.struct("region", "main", "n_outside")).alias("r"))
+    found = members.join(regions.select("r.*"), "region").withColumn("outside", F.col("root") != F.col("main"))
+    columns = ["region", "bands", "point", "n_shingles", "nearest", "farthest", "root", "outside"]
+    small = found.where((F.col("n_outside") <= MAX_OUTSIDE) | (F.size("bands") == BANDS))
     cut = (
-        left.where(F.col("n") > SMALL_REGION)
+        found.where((F.col("n_outside") > MAX_OUTSIDE) & (F.size("bands") < BANDS))
         .join(points.select("point", "regions"), "point")
-        .select("region", "bands", "point", "n_shingles", F.posexplode("regions").alias("band", "key"))
+        .select(*columns, F.posexplode("regions").alias("band", "key"))
         .where(~F.array_contains("bands", F.col("band")))
-        .select(
-            F.xxhash64("region", "key").alias("region"),
-            F.concat("bands", F.array("band")).alias("bands"),
-            "point",
-            "n_shingles",
-        )
+        .withColumn("region", F.xxhash64("region", "key"))
+        .withColumn("bands", F.concat("bands", F.array("band")))
+        .withColumn("outside", F.lit(True))
     )
-    return small.unionByName(cut)
+    return small.select(*columns).unionByName(cut.select(*columns))
 
 
 def _add_links(roots: DataFrame, links: DataFrame) -> DataFrame:
