@@ -140,12 +140,18 @@ def link_points(
         (1 - F.coalesce("similarity", closest)).alias("nearest"),
         (1 - F.coalesce("similarity", F.lit(0.0))).alias("farthest"),
     )
+    tries = 1
     while True:
         members = _open_members(members, roots, points).checkpoint()
         if members.isEmpty():
             return roots
-        outside = members.where("outside").withColumn("k", F.row_number().over(Window.partitionBy("region").orderBy("point")))
+        # Most points outside find a link in the first region tried, which spares
+        # the others; those that do not try twice as many in the next round.
+        turn = F.row_number().over(Window.partitionBy("point").orderBy("region"))
+        outside = members.where("outside").withColumn("k", turn).where(F.col("k") <= tries)
+        outside = outside.withColumn("k", F.row_number().over(Window.partitionBy("region").orderBy("point")))
         pivots = outside.where(F.col("k") <= PIVOTS).drop("bands", "outside", "k", "root")
+        tries *= 2
         pivots = pivots.toDF("region", "pivot", "pivot_size", "pivot_nearest", "pivot_farthest").checkpoint()
         reach = 1 - limit + 1e-9
         pairs = (
