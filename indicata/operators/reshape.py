@@ -65,7 +65,7 @@ def exact_mean(column: str | Column) -> Column:
 def group_mean(df: DataFrame, keys: Sequence[str], column: str, alias: str) -> DataFrame:
     """Unweighted mean of ``column`` per key (hash aggregation with a map-side
     partial step)."""
-    return df.groupBy(*[q(k) for k in keys]).agg(exact_mean(column).alias(alias))
+    return df.groupBy(*[q(k) for k in keys]).agg(F.avg(q(column)).alias(alias))
 
 
 def first_row_per_key(

@@ -15,7 +15,6 @@ from indicata.functions.columns import days_between_utc, is_decimal_text, iso_da
 from indicata.operators.clean import q
 from indicata.operators.lookup import bounded_broadcast, lookup_currency_code
 from indicata.operators.profile import profile_columns
-from indicata.operators.reshape import exact_mean
 
 FOOD_CONTENT_COLUMNS = (
     "country",
@@ -197,7 +196,7 @@ def food_price_monthly(food: DataFrame) -> DataFrame:
     return (
         food.filter(F.col("country").isNotNull() & F.col("local_price").isNotNull() & F.col("Date").rlike(MONTH_TEXT))
         .groupBy("country", F.substring("Date", 1, 7).alias("month"))
-        .agg(F.count(F.lit(1)).alias("rows"), exact_mean("local_price").alias("mean_price"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg("local_price").alias("mean_price"))
     )
 
 

@@ -146,7 +146,6 @@ def csv_scan_declared(
         mode="FAILFAST",
         enforceSchema="false",
         multiLine=str(multi_line).lower(),
-        timestampFormat=_WRITE_OPTIONS["timestampFormat"],
     )
     return _reader(spark, options).schema(schema).csv(path)
 

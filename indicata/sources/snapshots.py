@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from indicata.functions.columns import utc_date
 
-BODY_SCHEMA = "result string, base_code string, conversion_rates map<string,double>, `error-type` string"
+BODY_SCHEMA = "result string, base_code string, conversion_rates map<string,string>, `error-type` string"
 
 
 def parse_snapshots(fx: DataFrame) -> DataFrame:
     """Add ``result``, ``conversion_rates``, ``error_type`` and ``successful``.
 
     A snapshot is successful when its body parses, ``result`` is 'success' and
-    ``conversion_rates`` is a JSON object.
+    ``conversion_rates`` is a JSON object. A rate that is not a number is null
+    and leaves the others as they are.
     """
     parsed = F.from_json(F.col("body"), BODY_SCHEMA)
     return (
         fx.withColumn("_parsed", parsed)
         .withColumn("result", F.col("_parsed.result"))
-        .withColumn("conversion_rates", F.col("_parsed.conversion_rates"))
+        .withColumn("conversion_rates", F.transform_values("_parsed.conversion_rates", lambda _, rate: rate.try_cast("double")))
         .withColumn("error_type", F.col("_parsed")["error-type"])
         .withColumn(
             "successful",

@@ -79,7 +79,9 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 
 
 def iter_first_sheet_rows(content: bytes) -> Iterator[dict[int, str]]:
-    """Yield the first sheet's non-empty rows as {column index: text}."""
+    """Yield the first sheet's rows, from the first with a value on, as {column
+    index: text}."""
+    begun = False
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = _shared_strings(z)
         for _, elem in ET.iterparse(z.open(_first_sheet_path(z))):
@@ -100,7 +102,9 @@ def iter_first_sheet_rows(content: bytes) -> Iterator[dict[int, str]]:
                     value = shared[int(v.text)] if kind == "s" else (v.text or "")
                 cells[index] = value
             elem.clear()
-            if cells:
+            # Empty rows above the header are layout; below it they are data rows.
+            begun = begun or bool(cells)
+            if begun:
                 yield cells
 
 
