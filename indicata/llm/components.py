@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from indicata.session import checkpoint_root
 
+ROWS_PER_PARTITION = 200_000
+
+
+def stored(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` checkpointed, in no more partitions than its rows ask for.
+
+    Work in rounds is left with few rows soon; in one partition they are joined
+    and grouped without a shuffle."""
+    df = df.checkpoint()
+    return df.coalesce(df.count() // rows_per_partition + 1)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b), two longs: root is the
@@ -18,12 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     node with very many links only meets aggregates and joins that Spark splits.
     """
     checkpoint_root(links.sparkSession)
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored(links)
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         links = _hang(both, links.select(F.col("b").alias("node"), F.col("a").alias("other")))
-        links = _hang(links, links.select(F.col("a").alias("node"), F.col("b").alias("other"))).checkpoint()
+        links = stored(_hang(links, links.select(F.col("a").alias("node"), F.col("b").alias("other"))))
         new = tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first())
         if new == state:
             break

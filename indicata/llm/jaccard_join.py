@@ -13,9 +13,12 @@ region one point is the pivot, and the exact distance of every other point to it
 is computed. Regions whose points are connected by then are done. In the others
 the points outside the main component become pivots in turn, a few per round;
 the triangle inequality tells which points they can link with at all, given the
-distances to the first pivot. A region with many such points is cut into smaller
-ones by further minima, its points repeated again, before that. The join ends
-when every region's points are connected or have been pivots.
+distances to the first pivot. Points that can link with no other of their region,
+because too many of their sequences occur nowhere else, leave it before that. In
+groups of many texts that are alike but do not reach the limit, most points stay
+outside and no window is narrow. The regions around one component are united there,
+and the points outside meet all others of a fitting size, block by block. The join
+ends when every region's points are connected or have been pivots.
 """
 
 from __future__ import annotations
@@ -24,11 +27,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicata.llm.batches import with_text_columns
-from indicata.llm.components import connected_components
+from indicata.llm.components import connected_components, stored
 from indicata.llm.fingerprints import BASE, Words, mix, sequence_names
 from indicata.operators.lookup import bounded_broadcast
 from indicata.session import checkpoint_root
@@ -38,9 +42,11 @@ MIN_SIMILARITY_PERCENT = 75
 BANDS = 40
 ORDERS_PER_BAND = 3
 # Pivots of a region in one round after the first, and how many points outside its
-# main component a region may have without being cut into smaller ones.
+# main component a region may have without being compared in blocks of BLOCK points.
 PIVOTS = 16
 MAX_OUTSIDE = 64
+BLOCK = 256
+SETS_PER_PARTITION = 10_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -122,7 +128,7 @@ def link_points(
     (point, n_shingles, regions, ...). ``load_sets`` gives (point, shingles) for
     rows of ``points``."""
     limit = min_percent / 100
-    members = points.select("point", "n_shingles", F.posexplode("regions").alias("band", "region"))
+    members = points.select("point", "n_shingles", F.explode("regions").alias("region"))
     pivots = members.groupBy("region").agg(
         F.min("point").alias("pivot"), F.min_by("n_shingles", "point").alias("pivot_size"), F.count(F.lit(1)).alias("n")
     )
@@ -131,18 +137,22 @@ def link_points(
     involved = met.select("point").union(met.select("pivot")).distinct()
     sets = load_sets(points.join(involved, "point", "left_semi")).checkpoint()
     measured = _with_similarity(met.where(closest >= limit).select("point", "pivot").distinct(), sets).checkpoint()
-    roots = connected_components(_links(measured, limit)).checkpoint()
+    roots = stored(connected_components(_links(measured, limit)))
     members = met.join(measured, ["point", "pivot"], "left").select(
         "region",
-        F.array("band").alias("bands"),
         "point",
         "n_shingles",
         (1 - F.coalesce("similarity", closest)).alias("nearest"),
         (1 - F.coalesce("similarity", F.lit(0.0))).alias("farthest"),
     )
+    members = _with_possible_links(stored(_open_regions(members, roots)), sets, limit)
+    members = stored(_open_regions(members, roots))
+    large = F.col("n_outside") > MAX_OUTSIDE
+    roots = _add_links(roots, _links_by_block(members.where(large), sets, limit))
+    members = members.where(~large).drop("root", "main", "n_outside", "outside")
     tries = 1
     while True:
-        members = _open_members(members, roots, points).checkpoint()
+        members = stored(_open_regions(members, roots).drop("main", "n_outside"))
         if members.isEmpty():
             return roots
         # Most points outside find a link in the first region tried, which spares
@@ -150,11 +160,12 @@ def link_points(
         turn = F.row_number().over(Window.partitionBy("point").orderBy("region"))
         outside = members.where("outside").withColumn("k", turn).where(F.col("k") <= tries)
         outside = outside.withColumn("k", F.row_number().over(Window.partitionBy("region").orderBy("point")))
-        pivots = outside.where(F.col("k") <= PIVOTS).drop("bands", "outside", "k", "root")
+        pivots = outside.where(F.col("k") <= PIVOTS).drop("outside", "k", "root")
         tries *= 2
-        pivots = pivots.toDF("region", "pivot", "pivot_size", "pivot_nearest", "pivot_farthest").checkpoint()
+        pivots = pivots.toDF("region", "pivot", "pivot_size", "pivot_nearest", "pivot_farthest")
+        pivots = stored(pivots)
         reach = 1 - limit + 1e-9
-        pairs = (
+        pairs = stored(
             members.join(pivots, "region")
             .where("point <> pivot")
             .where(closest >= limit)
@@ -163,7 +174,9 @@ def link_points(
             .select(F.greatest("point", "pivot").alias("point"), F.least("point", "pivot").alias("pivot"))
             .distinct()
         )
-        roots = _add_links(roots, _links(_with_similarity(pairs, sets), limit))
+        asked = pairs.select("point").union(pairs.select("pivot")).distinct()
+        asked = stored(sets.join(bounded_broadcast(asked), "point", "left_semi"), SETS_PER_PARTITION)
+        roots = _add_links(roots, _links(_with_similarity(pairs, asked), limit))
         tested = pivots.select("region", F.col("pivot").alias("point"))
         members = members.drop("root", "outside").join(tested, ["region", "point"], "left_anti")
 
@@ -172,11 +185,11 @@ def _links(measured: DataFrame, limit: float) -> DataFrame:
     return measured.where(F.col("similarity") >= limit).select(F.col("point").alias("a"), F.col("pivot").alias("b"))
 
 
-def _open_members(members: DataFrame, roots: DataFrame, points: DataFrame) -> DataFrame:
+def _open_regions(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The points of regions that hold more than one component, each marked if
-    it is ``outside`` the main one; regions with many of these are cut."""
+    it is ``outside`` the main one."""
     members = members.join(roots.withColumnRenamed("node", "point"), "point", "left")
-    members = members.withColumn("root", F.coalesce("root", "point")).checkpoint()
+    members = stored(members.withColumn("root", F.coalesce("root", "point")))
     sizes = members.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("point")).alias("content"))
     regions = sizes.groupBy("region").agg(
         F.max_by("root", "n").alias("main"),
@@ -185,31 +198,88 @@ def _open_members(members: DataFrame, roots: DataFrame, points: DataFrame) -> Da
     )
     # Similar documents meet in many regions; those with the same points are one.
     regions = regions.where("n_outside > 0").groupBy("content").agg(F.min(F.struct("region", "main", "n_outside")).alias("r"))
-    found = members.join(regions.select("r.*"), "region").withColumn("outside", F.col("root") != F.col("main"))
-    columns = ["region", "bands", "point", "n_shingles", "nearest", "farthest", "root", "outside"]
-    small = found.where((F.col("n_outside") <= MAX_OUTSIDE) | (F.size("bands") == BANDS))
-    cut = (
-        found.where((F.col("n_outside") > MAX_OUTSIDE) & (F.size("bands") < BANDS))
-        .join(points.select("point", "regions"), "point")
-        .select(*columns, F.posexplode("regions").alias("band", "key"))
-        .where(~F.array_contains("bands", F.col("band")))
-        .withColumn("region", F.xxhash64("region", "key"))
-        .withColumn("bands", F.concat("bands", F.array("band")))
-        .withColumn("outside", F.lit(True))
+    return members.join(regions.select("r.*"), "region").withColumn("outside", F.col("root") != F.col("main"))
+
+
+def _with_possible_links(members: DataFrame, sets: DataFrame, limit: float) -> DataFrame:
+    """The points of open regions without those outside that can link with no
+    other point there.
+
+    A sequence that a single one of all these points holds is in no intersection.
+    What is left of two sets, and their sizes, bound their similarity; points with
+    the same two numbers are compared as one."""
+    held = sets.join(members.select("point").distinct(), "point", "left_semi").select("point", F.explode("shingles").alias("shingle"))
+    alone = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("point").alias("point")).where("n = 1")
+    alone = alone.groupBy("point").agg(F.count(F.lit(1)).alias("n_alone"))
+    members = members.join(alone, "point", "left").withColumn("n_common", F.col("n_shingles") - F.coalesce("n_alone", F.lit(0)))
+    members = stored(members.drop("root", "main", "n_outside", "n_alone"))
+    others = members.groupBy("region", "n_shingles", "n_common").agg(F.count(F.lit(1)).alias("n"))
+    others = others.toDF("other_region", "other_shingles", "other_common", "n")
+    together = F.col("n_shingles") + F.col("other_shingles")
+    reached = F.least("n_common", "other_common") >= limit / (1 + limit) * together - 1e-6
+    another = (F.col("n") > 1) | (F.col("n_shingles") != F.col("other_shingles")) | (F.col("n_common") != F.col("other_common"))
+    possible = members.where("outside").join(others, (F.col("region") == F.col("other_region")) & reached & another, "left_semi")
+    return members.where("not outside").unionByName(possible).drop("outside", "n_common")
+
+
+def _links_by_block(members: DataFrame, sets: DataFrame, limit: float) -> DataFrame:
+    """Links (a, b) of the points outside with all points of regions that have the
+    same main component. Points are dealt into blocks by size, and two blocks meet
+    in one task if their sizes allow a link."""
+    members = members.select(F.col("main").alias("region"), "point", "n_shingles", "outside").distinct()
+    place = F.row_number().over(Window.partitionBy("region", "outside").orderBy("n_shingles", "point"))
+    members = stored(members.withColumn("block", F.floor((place - 1) / BLOCK)))
+    blocks = members.groupBy("region", "outside", "block").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    first = blocks.where("outside").select("region", *[F.col(c).alias(f"first_{c}") for c in ("block", "low", "high")])
+    meetings = (
+        first.join(blocks, "region")
+        .where("not outside or block >= first_block")
+        .where((F.col("first_low") * limit <= F.col("high")) & (F.col("low") * limit <= F.col("first_high")))
+        .withColumn("meeting", F.xxhash64("region", "first_block", "outside", "block"))
     )
-    return small.select(*columns).unionByName(cut.select(*columns))
+    meetings = stored(meetings)
+    left = meetings.select("meeting", "region", F.lit(True).alias("outside"), F.col("first_block").alias("block"), F.lit(True).alias("first"))
+    right = meetings.select("meeting", "region", "outside", "block", F.lit(False).alias("first"))
+    called = left.unionByName(right).join(members, ["region", "outside", "block"]).select("meeting", "first", "point")
+    met = sets.join(bounded_broadcast(called, materialize=True), "point").select("meeting", "first", "point", "shingles")
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _links_between(table.filter(table["first"]), table.filter(pc.invert(table["first"])), limit)
+
+    return met.groupBy("meeting").applyInArrow(compare, "a long, b long")
+
+
+def _links_between(left: pa.Table, right: pa.Table, limit: float) -> pa.Table:
+    """The pairs of points, one of each table (point, shingles), at the limit."""
+    lists = left["shingles"].combine_chunks()
+    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    values, owners = lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    points = left["point"].to_numpy()
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for point, shingles in zip(right["point"].to_numpy(), right["shingles"]):
+        held = shingles.values.to_numpy()
+        start, end = np.searchsorted(values, held), np.searchsorted(values, held, "right")
+        n = end - start
+        at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        both = np.bincount(owners[at], minlength=len(sizes))
+        near = points[(both >= limit * (sizes + len(held) - both)) & (points != point)]
+        a.append(near)
+        b.append(np.full(len(near), point))
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
 def _add_links(roots: DataFrame, links: DataFrame) -> DataFrame:
     """The roots after some more links; components are joined as single nodes."""
     for end in ("a", "b"):
         links = links.join(roots.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
-    links = links.where("a <> b").distinct().checkpoint()
+    links = stored(links.where("a <> b").distinct())
     if links.isEmpty():
         return roots
-    joined = connected_components(links).toDF("old", "new").checkpoint()
+    joined = stored(connected_components(links)).toDF("old", "new")
     moved = roots.join(joined, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
-    return moved.unionByName(joined.select(F.col("old").alias("node"), F.col("new").alias("root"))).distinct().checkpoint()
+    return stored(moved.unionByName(joined.select(F.col("old").alias("node"), F.col("new").alias("root"))).distinct())
 
 
 def join_similar(

@@ -51,6 +51,15 @@ def test_similar_documents_share_the_smallest_id(spark):
     assert {r.id: (r.n_shingles, r.component_id) for r in got} == {k: (len(sets[k]), expected[k]) for k in sets}
 
 
+def test_crowded_regions_are_compared_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_OUTSIDE", 0)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 3)
+    rows = made_up_rows()
+    expected, _ = components(rows)
+    got = jaccard_join.join_similar(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.id: r.component_id for r in got} == expected
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = made_up_rows()
     expected, _ = components(rows)
