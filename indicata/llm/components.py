@@ -10,13 +10,13 @@ from indicata.session import checkpoint_root
 ROWS_PER_PARTITION = 200_000
 
 
-def stored(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
     """``df`` checkpointed, in no more partitions than its rows ask for.
 
     Work in rounds is left with few rows soon; in one partition they are joined
     and grouped without a shuffle."""
     df = df.checkpoint()
-    return df.coalesce(df.count() // rows_per_partition + 1)
+    return df.coalesce(df.count() // ROWS_PER_PARTITION + 1)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

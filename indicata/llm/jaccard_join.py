@@ -46,7 +46,6 @@ ORDERS_PER_BAND = 3
 PIVOTS = 16
 MAX_OUTSIDE = 64
 BLOCK = 256
-SETS_PER_PARTITION = 10_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -116,7 +115,10 @@ def _shingles_of(documents: DataFrame, points: DataFrame, id_col: str, text_col:
 
 def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """pairs (point, pivot) with ``similarity``, the exact Jaccard similarity."""
-    near = pairs.join(sets, "point").join(sets.toDF("pivot", "pivot_shingles"), "pivot")
+    pairs = bounded_broadcast(pairs, materialize=True)
+    pivots = bounded_broadcast(pairs.select("pivot").distinct())
+    pivot_sets = sets.toDF("pivot", "pivot_shingles").join(pivots, "pivot", "left_semi")
+    near = sets.join(pairs, "point").join(pivot_sets, "pivot")
     both = F.size(F.array_intersect("shingles", "pivot_shingles"))
     return near.select("point", "pivot", (both / (F.size("shingles") + F.size("pivot_shingles") - both)).alias("similarity"))
 
@@ -165,7 +167,7 @@ def link_points(
         pivots = pivots.toDF("region", "pivot", "pivot_size", "pivot_nearest", "pivot_farthest")
         pivots = stored(pivots)
         reach = 1 - limit + 1e-9
-        pairs = stored(
+        pairs = (
             members.join(pivots, "region")
             .where("point <> pivot")
             .where(closest >= limit)
@@ -174,9 +176,7 @@ def link_points(
             .select(F.greatest("point", "pivot").alias("point"), F.least("point", "pivot").alias("pivot"))
             .distinct()
         )
-        asked = pairs.select("point").union(pairs.select("pivot")).distinct()
-        asked = stored(sets.join(bounded_broadcast(asked), "point", "left_semi"), SETS_PER_PARTITION)
-        roots = _add_links(roots, _links(_with_similarity(pairs, asked), limit))
+        roots = _add_links(roots, _links(_with_similarity(pairs, sets), limit))
         tested = pivots.select("region", F.col("pivot").alias("point"))
         members = members.drop("root", "outside").join(tested, ["region", "point"], "left_anti")
 
