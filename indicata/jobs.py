@@ -251,14 +251,17 @@ def food_price_monthly(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- state
 
 
-def food_latest_revision(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all deliveries into a fresh current-state table and return it."""
-    state_path = scratch_path(spark, "food_current_state")
-    revisions.upsert_latest(spark, state_path, _read(spark, root, t.FOOD_PRICES))
-    # A fresh table holding a single upsert is already one row per identity,
-    # so it is returned as stored; tables with several upserts are read
-    # through revisions.current_state.
-    return revisions.read_versions(spark, state_path).select(*revisions.STATE_COLUMNS)
+def food_latest_revision(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
+    """Merge the delivered observations into the current-state table at
+    ``state_path`` and return it; without a path, into a fresh table."""
+    delivery = _read(spark, root, t.FOOD_PRICES)
+    path = state_path or scratch_path(spark, "food_current_state")
+    revisions.upsert_latest(spark, path, delivery)
+    versions = revisions.read_versions(spark, path)
+    if versions is None:
+        return delivery.select(*revisions.STATE_COLUMNS).limit(0)
+    # A fresh table holding a single upsert is already one row per identity.
+    return revisions.current_state(spark, path) if state_path else versions.select(*revisions.STATE_COLUMNS)
 
 
 # ---------------------------------------------------------------- staging

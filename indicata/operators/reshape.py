@@ -103,7 +103,7 @@ def join_with_suffixes(
     clash = (set(left.columns) & set(right.columns)) - set(keys)
     lft = left.toDF(*[c + suffixes[0] if c in clash else c for c in left.columns])
     rgt = right.toDF(*[c + suffixes[1] if c in clash else c for c in right.columns])
-    return lft.join(rgt, list(keys), how)
+    return fan_out_join(lft, rgt, keys, how) if how in ("inner", "left") else lft.join(rgt, list(keys), how)
 
 
 DEFAULT_SALTS = 32

@@ -223,15 +223,18 @@ ACCENTED = "áàâãäåāçćčéèêëēíìîïīñńóòôõöøōúùûüū
 PLAIN = "aaaaaaaccceeeeeiiiiinnooooooouuuuuyyzsl"
 
 # Words that carry no identity in a country name ('Korea, Republic of',
-# 'The Gambia', 'Egypt, Arab Rep.').
-NAME_FILLER_WORDS = ("the", "of", "and", "republic", "rep", "arab", "islamic", "democratic", "dem", "people's", "peoples")
+# 'The Gambia', 'Egypt, Arab Rep.'). 'Democratic' and "people's" do: they tell
+# the two Congos and the two Koreas apart.
+NAME_FILLER_WORDS = ("the", "of", "and", "republic", "rep", "arab", "islamic")
 
 
 def name_key(c: Column) -> Column:
     """A spelling-insensitive key for a country name: lower case, accents
-    and punctuation removed, filler words dropped, remaining words sorted."""
+    and punctuation removed, 'dem' spelled out, filler words dropped, remaining
+    words sorted."""
     text = F.translate(F.lower(F.trim(c)), ACCENTED, PLAIN)
-    text = F.regexp_replace(text, r"[^a-z0-9' ]+", " ")
+    text = F.regexp_replace(F.regexp_replace(text, "['’]", ""), r"[^a-z0-9 ]+", " ")
+    text = F.regexp_replace(text, r"\bdem\b", "democratic")
     words = F.filter(F.split(F.trim(text), r"\s+"), lambda w: (w != "") & ~w.isin(list(NAME_FILLER_WORDS)))
     return F.array_join(F.array_sort(words), " ")
 
@@ -258,7 +261,8 @@ def country_name_fuzzy_match(
     Names are reduced to :func:`name_key` (case, accents, punctuation,
     filler words and word order ignored). Equal keys match as 'normalized';
     keys that share a one-deletion variant and lie within ``max_distance``
-    edits match as 'near' (typos such as 'Kenia' and 'Kenya'). Both tiers are
+    edits match as 'near' (typos such as 'Kenia' and 'Kenya'), unless the source
+    has the food name's own key as well. Both tiers are
     equi-joins on keys, so no all-pairs comparison is made. Each pair reports
     both codes and whether they agree ('same', 'different' or 'missing'),
     and the edit distance between the raw names. Pairs whose names are
@@ -293,6 +297,11 @@ def country_name_fuzzy_match(
         .filter(F.col("food_name") != F.col("indicator_name"))
         .filter(F.levenshtein("food_key", "indicator_key") <= max_distance)
     )
+    # A name that its source knows is no typo of another ('Iran' and 'Iraq').
+    known = indicators.select("source", F.col("indicator_key").alias("food_key")).distinct()
+    same = pairs.filter(F.col("food_key") == F.col("indicator_key"))
+    near = pairs.filter(F.col("food_key") != F.col("indicator_key")).join(known, ["source", "food_key"], "left_anti")
+    pairs = same.unionByName(near)
     codes = (
         F.when(F.col("food_code").isNull() | F.col("indicator_code").isNull(), F.lit("missing"))
         .when(F.col("food_code") == F.col("indicator_code"), F.lit("same"))

@@ -130,9 +130,11 @@ def panel_usd(
             }
         )
         return rated.select(*[q(c) for c in PANEL_USD_COLUMNS])
-    food_usd = food_yearly_usd(food_yearly, symbols, overrides, fx).drop("mean_usd")
-    health = drop_sentinel_rows(health_long).drop("Country Code")
-    panel = panel_local(food_usd, health, debt_long)
+    # A '..' in any text column of the panel drops the row; the health code is
+    # not among them, and currencies are compared as the symbols delivered.
+    food_usd = food_yearly_usd(drop_sentinel_rows(food_yearly), symbols, overrides, fx).drop("mean_usd")
+    health = drop_sentinel_rows(health_long.drop("Country Code"))
+    panel = panel_local(food_usd, health, drop_sentinel_rows(debt_long))
     return panel.select(*[q(c) for c in PANEL_USD_COLUMNS])
 
 

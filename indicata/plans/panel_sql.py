@@ -39,17 +39,18 @@ FROM fy JOIN hl ON fy."Year" = hl."Year" AND fy."Country Name" = hl."Country Nam
 """
 
 PANEL_USD_SQL = f"""
-WITH fy AS ({FOOD_YEARLY_USD_SQL}), hl AS ({HEALTH_LONG_SQL}), dl AS ({DEBT_LONG_SQL})
+WITH fy AS ({CONVERT_FOOD_YEARLY_SQL}), hl AS ({HEALTH_LONG_SQL}), dl AS ({DEBT_LONG_SQL})
 SELECT fy."Country Name", fy.iso3, fy.label, fy.baseline_local, fy.local_price, fy.variation_local,
-       fy.local_currency, fy.local_range, fy."Year", fy.local_price_mean,
+       fy.code AS local_currency, fy.local_range, fy."Year", fy.local_price_mean,
        hl."Series Name[Health & Nutrition]", hl."Series Code[Health & Nutrition]", hl."Amount" AS "Value[HEALTH]",
        dl."Counterpart-Area Name", dl."Counterpart-Area Code", dl."Series Name[External Debt]",
        dl."Series Code[External Debt]", dl."Amount" AS "Value[DEBT]"
 FROM fy JOIN hl ON fy."Year" = hl."Year" AND fy."Country Name" = hl."Country Name"
         JOIN dl ON fy."Year" = dl."Year" AND fy."Country Name" = dl."Country Name"
-WHERE NOT (coalesce(hl."Series Name[Health & Nutrition]" = '..', false)
-        OR coalesce(hl."Series Code[Health & Nutrition]" = '..', false)
-        OR coalesce(hl."Country Name" = '..', false))
+WHERE NOT coalesce(list_contains([fy."Country Name", fy.iso3, fy.label, fy.local_currency, fy.local_range,
+        hl."Series Name[Health & Nutrition]", hl."Series Code[Health & Nutrition]",
+        dl."Counterpart-Area Name", dl."Counterpart-Area Code", dl."Series Name[External Debt]",
+        dl."Series Code[External Debt]"], '..'), false)
 """
 
 FOOD_REPORT_SQL = f"""

@@ -85,8 +85,11 @@ def read_versions(spark: SparkSession, state_path: str) -> DataFrame | None:
     """Every stored version, or None before the first upsert."""
     try:
         return spark.read.parquet(state_path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # A delivery without a single identified row leaves a folder without data.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:

@@ -71,20 +71,42 @@ def test_fuzzy_match_pairs_spelling_variants(spark):
     }
 
 
+def test_fuzzy_match_keeps_different_countries_apart(spark):
+    pairs = [
+        ("Congo, Dem. Rep.", "Congo, Rep."),
+        ("Korea, Republic of", "Korea, Dem. People's Rep."),
+        ("Iran", "Iraq"),
+        ("Gambia", "Zambia"),
+    ]
+    names = [(name, None) for pair in pairs for name in pair]
+    food = spark.createDataFrame([*names, ("Congo, Democratic Republic", None)], "country string, iso3 string")
+    listed = spark.createDataFrame(names, "country_name string, country_code string")
+    got = {(r["food_name"], r["indicator_name"]) for r in audits.country_name_fuzzy_match(food, listed, listed).collect()}
+    assert got == {("Congo, Democratic Republic", "Congo, Dem. Rep.")}
+
+
 def test_fuzzy_match_finds_what_brute_force_finds(spark, sf001):
     from indicata.plans.audits import name_key
 
     food = spark.read.parquet(f"{sf001}/food_prices.parquet")
     debt = spark.read.parquet(f"{sf001}/debt_indicators.parquet")
     health = spark.read.parquet(f"{sf001}/health_indicators.parquet")
-    got = {(r["food_name"], r["indicator_name"]) for r in audits.country_name_fuzzy_match(food, debt, health).collect()}
+    got = {(r["source"], r["food_name"], r["indicator_name"]) for r in audits.country_name_fuzzy_match(food, debt, health).collect()}
     food_keys = food.select(F.col("country").alias("a"), name_key(F.col("country")).alias("ka")).dropna().distinct()
-    names = debt.select("country_name").union(health.select("country_name")).dropna().distinct()
-    ind_keys = names.select(F.col("country_name").alias("b"), name_key(F.col("country_name")).alias("kb"))
+    food_keys = [(r["a"], r["ka"]) for r in food_keys.collect()]
     # Brute force over all pairs of the (few) distinct names: the test's
     # yardstick for pairs one edit apart or with equal keys.
-    pairs = food_keys.crossJoin(ind_keys).filter(
-        (F.col("a") != F.col("b")) & (F.col("ka") != "") & (F.levenshtein("ka", "kb") <= 1)
-    )
-    expected = {(r["a"], r["b"]) for r in pairs.collect()}
+    expected = set()
+    for source, table in (("debt", debt), ("health", health)):
+        names = table.select("country_name").dropna().distinct()
+        keys = {r["b"]: r["kb"] for r in names.select(F.col("country_name").alias("b"), name_key(F.col("country_name")).alias("kb")).collect()}
+        for a, ka in food_keys:
+            for b, kb in keys.items():
+                if a != b and ka and (ka == kb or (ka not in keys.values() and _one_edit_apart(ka, kb))):
+                    expected.add((source, a, b))
     assert expected <= got
+
+
+def _one_edit_apart(a, b):
+    at = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return bool(b) and (a[at + 1 :] == b[at + 1 :] or a[at + 1 :] == b[at:] or a[at:] == b[at + 1 :])

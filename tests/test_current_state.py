@@ -7,6 +7,7 @@ import pytest
 from compare import normalized_rows
 from pyspark.sql import functions as F
 
+from indicata import jobs
 from indicata.plans import revisions
 from indicata.streaming.latest_revision import latest_revision_state, run_latest_revision_stream
 
@@ -49,6 +50,18 @@ def test_upsert_is_idempotent_and_order_free(spark, food, tmp_dir):
     assert normalized_rows([tuple(r) for r in compacted.collect()]) == expected
 
 
+def test_a_kept_state_changes_only_delivered_identities(spark, food, tmp_dir):
+    first, second = _deliveries(food, 2)
+    state = os.path.join(tmp_dir, "kept-state")
+    for name, part in (("first", first), ("second", second), ("none", food.limit(0))):
+        part.write.parquet(os.path.join(tmp_dir, name, "food_prices.parquet"))
+        got = jobs.food_latest_revision(spark, os.path.join(tmp_dir, name), state)
+        expected = first if name == "first" else food
+        assert normalized_rows([tuple(r) for r in got.collect()]) == _expected(expected)
+    empty = jobs.food_latest_revision(spark, os.path.join(tmp_dir, "none"))
+    assert empty.columns == list(revisions.STATE_COLUMNS) and empty.count() == 0
+
+
 def test_stream_resumes_after_stop(spark, food, tmp_dir):
     landing, state, checkpoint = (os.path.join(tmp_dir, n) for n in ("landing", "state", "ckpt"))
     parts = _deliveries(food, 5)

@@ -3,6 +3,7 @@ intended mode and in the two modes that reproduce the legacy jobs."""
 
 import pytest
 from fixture_tables import fixture_tables
+from pyspark.sql import functions as F
 
 from indicata.plans import cleaning, panel
 
@@ -91,6 +92,21 @@ def test_panel_usd_intended(tables):
     assert sorted(got, key=lambda r: tuple(str(x) for x in r)) == expected
 
 
+@pytest.mark.parametrize(
+    "table, column, left",
+    [
+        ("health_indicators", "country_code", 8),
+        ("health_indicators", "series_code", 0),
+        ("food_prices", "local_range", 0),
+        ("food_prices", "local_currency", 0),
+        ("debt_indicators", "counterpart_area_name", 0),
+    ],
+)
+def test_two_dots_in_a_panel_column_drop_the_row(tables, table, column, left):
+    changed = tables | {table: tables[table].withColumn(column, F.lit(".."))}
+    assert _usd(changed, "intended").count() == left
+
+
 def test_panel_usd_pandas_mode(tables):
     rows = _usd(tables, "pandas").collect()
     assert len(rows) == 10
