@@ -42,10 +42,13 @@ MIN_SIMILARITY_PERCENT = 75
 BANDS = 40
 ORDERS_PER_BAND = 3
 # Pivots of a region in one round after the first, and how many points outside its
-# main component a region may have without being compared in blocks of BLOCK points.
+# main component a region may have without being compared in blocks. A block holds
+# up to BLOCK points and about BLOCK_SHINGLES sequences, which bounds a task's memory;
+# larger blocks mean that each set is sent to fewer tasks.
 PIVOTS = 16
 MAX_OUTSIDE = 64
-BLOCK = 256
+BLOCK = 1024
+BLOCK_SHINGLES = 1 << 20
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -227,8 +230,9 @@ def _links_by_block(members: DataFrame, sets: DataFrame, limit: float) -> DataFr
     same main component. Points are dealt into blocks by size, and two blocks meet
     in one task if their sizes allow a link."""
     members = members.select(F.col("main").alias("region"), "point", "n_shingles", "outside").distinct()
-    place = F.row_number().over(Window.partitionBy("region", "outside").orderBy("n_shingles", "point"))
-    members = stored(members.withColumn("block", F.floor((place - 1) / BLOCK)))
+    weight = F.greatest(F.col("n_shingles"), F.lit(-(-BLOCK_SHINGLES // BLOCK)))
+    before = F.sum(weight).over(Window.partitionBy("region", "outside").orderBy("n_shingles", "point")) - weight
+    members = stored(members.withColumn("block", F.floor(before / BLOCK_SHINGLES)))
     blocks = members.groupBy("region", "outside", "block").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     first = blocks.where("outside").select("region", *[F.col(c).alias(f"first_{c}") for c in ("block", "low", "high")])
     meetings = (
