@@ -3,10 +3,10 @@
 Every word that holds a digit, is a unit of measure or begins with a capital
 stands for a slot: it is replaced by a placeholder of its type. Windows of
 ``WINDOW`` words are matched by hash in this form, so that a question whose
-parameters were changed still meets its original. A match counts if enough words
-match in one alignment and the slots are filled consistently: equal words of the
-question stand against equal words of the document, and different ones against
-different ones.
+parameters were changed still meets its original. Windows of little but slots
+must match word for word. A match counts if enough words match in one alignment
+and the slots are filled consistently: equal words of the question stand against
+equal words of the document, and different ones against different ones.
 """
 
 from __future__ import annotations
@@ -48,25 +48,37 @@ def _is_slot(code: Column) -> Column:
     return code.between(NUMBER, NAME)
 
 
-def _windows(codes: Column) -> Column:
-    """Hashes of all windows; fewer codes make one window. The outer transform
-    binds the codes, so that they are computed once for each text."""
+def _windows(words: Column, lengths: list[int]) -> Column:
+    """(at, window) for all windows of each length; fewer words make one window.
 
-    def of(c: Column) -> Column:
-        last = F.greatest(F.size(c) - (WINDOW - 1), F.lit(1))
-        return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(c, i, WINDOW)))
+    A window with ``MIN_PLAIN_WORDS`` is hashed in template form, any other as it
+    stands: its slots alone say too little. The outer transforms bind their
+    arrays, so that they are computed once for each text."""
 
-    return F.flatten(F.transform(F.array(codes), of))
+    def hashed(form: Column, length: int) -> Column:
+        last = F.greatest(F.size(form["codes"]) - (length - 1), F.lit(1))
+        parts = F.transform(F.sequence(F.lit(1), last), lambda i: F.slice(form["codes"], i, length))
+
+        def of(part: Column, at: Column) -> Column:
+            telling = F.size(F.filter(part, lambda c: ~_is_slot(c))) >= F.least(F.lit(MIN_PLAIN_WORDS), F.size(part))
+            window = F.when(telling, F.xxhash64(part)).otherwise(F.xxhash64(F.slice(form["names"], at + 1, length)))
+            return F.struct(at.alias("at"), window.alias("window"))
+
+        return F.transform(parts, of)
+
+    def forms(w: Column) -> Column:
+        return F.struct(template(w).alias("codes"), F.transform(w, lambda x: F.xxhash64(x)).alias("names"))
+
+    bound = F.transform(F.array(words), forms)
+    return F.flatten(F.flatten(F.transform(bound, lambda form: F.array(*[hashed(form, n) for n in lengths]))))
 
 
 def _item_windows(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     words = benchmark.select(
-        benchmark[f"`{id_col}`"].alias("item_id"),
-        template(words_of(benchmark[f"`{text_col}`"])).alias("slots"),
-    ).where(F.size("slots") > 0)
-    found = words.select("item_id", "slots", F.size("slots").alias("item_size"), F.posexplode(_windows(F.col("slots"))).alias("item_at", "window"))
-    plain = F.size(F.filter(F.slice("slots", F.col("item_at") + 1, WINDOW), lambda c: ~_is_slot(c)))
-    return found.where(plain >= F.least(F.lit(MIN_PLAIN_WORDS), F.col("item_size"))).drop("slots").distinct()
+        benchmark[f"`{id_col}`"].alias("item_id"), words_of(benchmark[f"`{text_col}`"]).alias("words")
+    ).where(F.size("words") > 0)
+    found = words.select("item_id", F.size("words").alias("item_size"), F.explode_outer(_windows(F.col("words"), [WINDOW])).alias("w"))
+    return found.select("item_id", "item_size", F.col("w.at").alias("item_at"), "w.window").distinct()
 
 
 def find_benchmark_items(
@@ -87,16 +99,23 @@ def find_benchmark_items(
     items = bounded_broadcast(_item_windows(benchmark, item_id_col, item_text_col), materialize=True)
     text = documents[f"`{text_col}`"]
     rows = documents.select(documents[f"`{id_col}`"].alias("doc_id"), text.alias("text"))
+    short = items.where(F.col("item_size") < WINDOW).select("item_size").distinct().collect()
+    lengths = [WINDOW, *sorted(row["item_size"] for row in short)]
     hits = (
-        rows.select("doc_id", F.posexplode_outer(_windows(template(words_of(F.col("text"))))).alias("at", "window"))
+        rows.select("doc_id", F.explode_outer(_windows(words_of(F.col("text")), lengths)).alias("w"))
+        .select("doc_id", "w.at", "w.window")
         .join(items, "window")
     )
-    matched = F.least(F.count_distinct("at") + (WINDOW - 1), F.first("item_size"))
+    width = F.least(F.lit(WINDOW), F.col("item_size"))
+    covered = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + width - 1))))
     aligned = (
         hits.withColumn("shift", F.col("at") - F.col("item_at"))
-        .groupBy("doc_id", "item_id", "shift")
-        .agg(matched.alias("n_words"), F.min("at").alias("low"), F.max("at").alias("high"), F.first("item_size").alias("item_size"))
+        .groupBy("doc_id", "item_id", "shift", "item_size")
+        .agg(F.collect_set("at").alias("places"))
+        .select("doc_id", "item_id", "shift", "item_size", covered.alias("covered"))
+        .withColumn("n_words", F.size("covered"))
         .where(F.col("n_words") >= F.least(F.lit(MIN_MATCHED_WORDS), F.col("item_size")))
+        .select("*", F.array_min("covered").alias("low"), F.array_max("covered").alias("high"))
     )
     return _with_consistent_slots(aligned, rows, benchmark, item_id_col, item_text_col)
 
@@ -108,7 +127,7 @@ def _with_consistent_slots(aligned, rows, benchmark, item_id_col, item_text_col)
         words_of(benchmark[f"`{item_text_col}`"]).alias("item_words"),
         template(words_of(benchmark[f"`{item_text_col}`"])).alias("item_slots"),
     )
-    length = F.col("high") - F.col("low") + WINDOW
+    length = F.col("high") - F.col("low") + 1
     cut = rows.join(spans, F.col("doc_id").eqNullSafe(F.col("found_id"))).join(bounded_broadcast(items, materialize=True), F.col("item_id").eqNullSafe(F.col("i")))
     first = F.col("low") - F.col("shift") + 1
     triples = F.arrays_zip(
@@ -116,7 +135,9 @@ def _with_consistent_slots(aligned, rows, benchmark, item_id_col, item_text_col)
         F.slice("item_words", first, length).alias("a"),
         F.slice(words_of(F.col("text")), F.col("low") + 1, length).alias("b"),
     )
-    filled = F.filter(triples, lambda t: _is_slot(t["slot"]) & t["b"].isNotNull())
+    filled = F.filter(
+        triples, lambda t, k: _is_slot(t["slot"]) & t["b"].isNotNull() & F.array_contains("covered", F.col("low") + k)
+    )
     return (
         cut.select("doc_id", "item_id", "n_words", filled.alias("f"))
         .checkpoint()
