@@ -16,22 +16,106 @@ SHINGLE = 3
 ORDERS = 16
 MIN_CONTAINMENT = 0.75
 
-# Customary notices by SPDX identifier.
+
+def _gnu_header(name: str, version: str, work: str = "program") -> str:
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+        f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version. "
+        f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"
+    )
+
+
+def _gnu_notices(name: str, version: str) -> tuple[str, ...]:
+    return (
+        f"licensed under the {name}, version {version}",
+        f"licensed under the {name} v{version}",
+        f"under the terms of the {name} version {version} as published by the Free Software Foundation",
+        _gnu_header(name, version),
+        _gnu_header(name, version, "library"),
+    )
+
+
+def _creative_commons(short: str, full: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {short} 4.0",
+        f"licensed under a Creative Commons {full} 4.0 International License",
+        f"licensed under the Creative Commons {full} 4.0 International License",
+    )
+
+
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+
+# Customary notices, file headers and grants by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
+    "AGPL-3.0": _gnu_notices("GNU Affero General Public License", "3"),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
+        "the License. You may obtain a copy of the License at",
+    ),
+    "BSD-2-Clause": (
+        "licensed under the BSD 2-Clause License",
+        _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    ),
+    "BSD-3-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "licensed under the BSD 3-Clause License",
+        _BSD_CONDITIONS + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission. " + _BSD_DISCLAIMER,
+    ),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC0-1.0": (
+        "has waived all copyright and related or neighboring rights to",
+        "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law",
+        "dedicated to the public domain under CC0 1.0",
+    ),
+    "GPL-2.0": _gnu_notices("GNU General Public License", "2"),
+    "GPL-3.0": _gnu_notices("GNU General Public License", "3"),
+    "ISC": (
+        "licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "LGPL-2.1": _gnu_notices("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu_notices("GNU Lesser General Public License", "3"),
+    "MIT": (
+        "Released under the MIT License",
+        "Licensed under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+        "Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice "
+        "shall be included in all copies or substantial portions of the Software.",
+    ),
+    "MPL-2.0": (
+        "subject to the terms of the Mozilla Public License, v. 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a "
+        "compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
 }
+_MARKS = "\"'()[]{}<>*#/;:,"
 
 
 def _words(text: Column) -> Column:
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[.,;:](?=\s|$)", "")
-    return F.array_remove(F.split(plain, r"\s+"), "")
+    """Words without quotes, brackets and the marks of comments and lists."""
+    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), _MARKS, " " * len(_MARKS))
+    return F.array_remove(F.split(F.regexp_replace(plain, r"\.(?=\s|$)", ""), r"\s+"), "")
 
 
 def _shingles(words: Column) -> Column:
@@ -49,33 +133,75 @@ def _minima(shingles: str) -> Column:
     return F.array(*map(lowest, range(ORDERS)))
 
 
+def _with_rivals(listed: list) -> list[tuple]:
+    """(notice, license, expected, size, own, wider) for each notice. ``own``
+    holds what sets it apart from each similar notice of another licence,
+    ``wider`` the notices of other licences that hold all of it."""
+    out = []
+    for k, row in enumerate(listed):
+        expected, own, wider = set(row["expected"]), [], []
+        for n, other in enumerate(listed):
+            rest = expected - set(other["expected"])
+            if other["license"] == row["license"] or 2 * len(rest) > len(expected):
+                continue
+            if rest:
+                own.append(sorted(rest))
+            else:
+                wider.append(n)
+        out.append((k, row["license"], row["expected"], len(row["expected"]), own, wider))
+    return out
+
+
 def find_notices(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: dict[str, str] | None = None
+    documents: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    notices: dict[str, str | tuple[str, ...]] | None = None,
 ) -> DataFrame:
-    """(doc_id, license, n_places, containment) for each notice in a document.
-    Null and empty texts hold none; rows with the same id are one document."""
+    """(doc_id, license, n_places, containment) for each licence with a notice in
+    a document; of several notices of a licence, the figures are the highest.
+    Null and empty texts hold none; rows with the same id are one document.
+
+    A notice must also hold half of what sets it apart from similar ones of other
+    licences. One that is wholly part of another licence's counts only in
+    documents without that other."""
     spark = documents.sparkSession
-    given = spark.createDataFrame(list((notices or NOTICES).items()), "license string, notice string")
-    known = given.select("license", _shingles(_words(F.col("notice"))).alias("expected"))
-    known = known.withColumn("size", F.size("expected")).checkpoint()
-    listed = known.select("license", "expected", "size").collect()
+    pairs = [(name, text) for name, texts in (notices or NOTICES).items() for text in ([texts] if isinstance(texts, str) else texts)]
+    given = spark.createDataFrame(pairs, "license string, notice string")
+    listed = given.select("license", _shingles(_words(F.col("notice"))).alias("expected")).collect()
+    kind = "notice int, license string, expected array<bigint>, size int, own array<array<bigint>>, wider array<int>"
+    known = spark.createDataFrame(_with_rivals(listed), kind).checkpoint()
     every = F.array(*[F.lit(s) for s in sorted({s for row in listed for s in row["expected"]})])
     rows = documents.select(
         documents[f"`{id_col}`"].alias("doc_id"), _shingles(_words(documents[f"`{text_col}`"])).alias("shingles")
     )
-    # A window can only share a minimum with a notice where it shares a sequence.
-    near = rows.where(F.arrays_overlap("shingles", every)).checkpoint()
-    sizes = F.explode(F.array(*[F.lit(n) for n in sorted({row["size"] for row in listed})]))
+    # A document can only hold a notice if it has enough of its sequences anywhere.
+    some = rows.where(F.arrays_overlap("shingles", every)).withColumn("shared", F.array_intersect("shingles", every))
+    share = F.size(F.array_intersect("shared", "expected")) / F.size(F.array_distinct("expected"))
+    near = (
+        some.checkpoint()
+        .join(F.broadcast(known.select("expected", "size")), share >= MIN_CONTAINMENT)
+        .select("doc_id", "shingles", "shared", "size")
+        .distinct()
+    )
     starts = F.sequence(F.lit(1), F.size("shingles"), F.greatest(F.floor(F.col("size") / 2), F.lit(1)).cast("int"))
-    windows = near.withColumn("size", sizes).select("doc_id", "shingles", "size", F.explode(starts).alias("at"))
-    windows = windows.select("doc_id", "size", "at", F.slice("shingles", F.col("at"), F.ceil(F.col("size") * 1.5).cast("int")).alias("window"))
-    windows = windows.where(F.arrays_overlap("window", every)).select("*", F.posexplode(_minima("window")).alias("order", "minimum"))
-    bands = known.select("license", "expected", "size", F.posexplode(_minima("expected")).alias("order", "minimum"))
+    windows = near.select("doc_id", "shingles", "shared", "size", F.explode(starts).alias("at"))
+    part = F.slice("shingles", F.col("at"), F.ceil(F.col("size") * 1.5).cast("int"))
+    windows = windows.select("doc_id", "shared", "size", "at", part.alias("window")).where(F.arrays_overlap("window", "shared"))
+    windows = windows.select("doc_id", "size", "at", "window", F.posexplode(_minima("window")).alias("order", "minimum"))
+    bands = known.select("*", F.posexplode(_minima("expected")).alias("order", "minimum"))
     share = F.size(F.array_intersect("window", "expected")) / F.size(F.array_distinct("expected"))
+    apart = F.forall("own", lambda rest: F.size(F.array_intersect("window", rest)) * 2 >= F.size(rest))
     return (
         windows.join(F.broadcast(bands), ["size", "order", "minimum"])
         .withColumn("containment", share)
-        .where(F.col("containment") >= MIN_CONTAINMENT)
-        .groupBy("doc_id", "license")
+        .where((F.col("containment") >= MIN_CONTAINMENT) & apart)
+        .groupBy("doc_id", "license", "notice", "wider")
         .agg(F.count_distinct("at").alias("n_places"), F.max("containment").alias("containment"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("license", "notice", "wider", "n_places", "containment")).alias("all"))
+        .select("doc_id", F.explode("all").alias("one"), F.col("all.notice").alias("present"))
+        .where(~F.arrays_overlap("one.wider", "present"))
+        .groupBy("doc_id", F.col("one.license").alias("license"))
+        .agg(F.max("one.n_places").alias("n_places"), F.max("one.containment").alias("containment"))
     )
