@@ -25,34 +25,65 @@ MIN_PAGES = 3
 _SKIPPED = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|$)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav\w*|newsletter|"
-    r"notice|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+_LAYOUT = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav\w*|newsletter|"
+    r"notice|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
 )
+# Whole names made of layout words alone: others, such as "entry-header", are often parts of an article.
+_BOILERPLATE = re.compile(rf"(?<!\S)(?:site[_-]+)?{_LAYOUT}(?:[_-]+{_LAYOUT})*(?!\S)", re.I)
+_OTHER_ARTICLES = re.compile(r"(?<!\S)(?:comments?|related|replies|reply)(?![^\s_-])", re.I)
 _DROPPED = set("nav footer aside form button select dialog menu head".split())
+_CONTROLS = set("nav button select menu head".split())
 _INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
+class _Part:
+    """A part of a page that looks like none of its article, and what it holds."""
+
+    def __init__(self, outer: _Part | None, control: bool, others: bool):
+        self.outer, self.control, self.others = outer, control, others
+        self.main = self.article = self.dropped = False
+        self.chars = self.marked_chars = 0
+
+
+def _decide(parts: list[_Part], chars: int, marked_chars: int) -> None:
+    """Drop the parts, but none that wraps the article: one with a main element,
+    with an article that is no comment or teaser, or, where no article is marked
+    outside it, with most of the text."""
+    for part in reversed(parts):
+        if part.outer:
+            part.outer.main |= part.main
+            part.outer.article |= part.article and not part.others
+            part.outer.chars += part.chars
+            part.outer.marked_chars += part.marked_chars
+    for part in parts:
+        most = not part.control and 2 * part.chars > chars and part.marked_chars == marked_chars
+        wraps = part.main or (part.article and not part.others) or most
+        part.dropped = not wraps or bool(part.outer and part.outer.dropped)
+
+
 def text_blocks(page: str) -> list[tuple[str, bool]]:
     """(text, whether it stands in an article) of each block in page order."""
     page = _SKIPPED.sub(" ", page)
-    blocks: list[tuple[str, bool]] = []
+    blocks: list[tuple[str, bool, _Part | None]] = []
     pieces: list[str] = []
-    outer: list[tuple[str, bool, bool]] = []  # open tags: name, dropped, in article
-    dropped = article = False
+    parts: list[_Part] = []
+    outer: list[tuple[str, _Part | None, bool]] = []  # open tags: name, part, in article
+    part, article = None, False
     at = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append((text, article))
+            blocks.append((text, article, part))
+            if part:
+                part.chars += len(text)
+                part.marked_chars += len(text) * article
         pieces.clear()
 
     for tag in _TAG.finditer(page):
-        if not dropped:
-            pieces.append(page[at : tag.start()])
+        pieces.append(page[at : tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
@@ -64,19 +95,27 @@ def text_blocks(page: str) -> list[tuple[str, bool]]:
                 if outer[k][0] == name:
                     del outer[k:]
                     break
-            dropped, article = (outer[-1][1], outer[-1][2]) if outer else (False, False)
+            now = outer[-1][1:] if outer else (None, False)
+            if now[0] is not part:
+                close()
+            part, article = now
         elif name not in _VOID and not tag[3].endswith("/"):
             named = " ".join(x.strip("\"'") for x in _NAMED.findall(tag[3]))
             heading = name == "header" and not article
-            drop = dropped or name in _DROPPED or heading or (name not in ("html", "body") and bool(_BOILERPLATE.search(named)))
-            if drop and not dropped:
+            if name in _DROPPED or heading or (name not in ("html", "body") and _BOILERPLATE.search(named)):
                 close()
-            dropped, article = drop, article or name in ("article", "main")
-            outer.append((name, dropped, article))
-    if not dropped:
-        pieces.append(page[at:])
+                part = _Part(part, name in _CONTROLS, name == "aside" or bool(_OTHER_ARTICLES.search(named)))
+                parts.append(part)
+            if name in ("article", "main"):
+                article = True
+                if part:
+                    part.main |= name == "main"
+                    part.article |= name == "article"
+            outer.append((name, part, article))
+    pieces.append(page[at:])
     close()
-    return blocks
+    _decide(parts, sum(len(text) for text, *_ in blocks), sum(len(text) for text, marked, _ in blocks if marked))
+    return [(text, marked) for text, marked, part in blocks if not (part and part.dropped)]
 
 
 def main_text(pages: DataFrame, keep: list[str], url_col: str = "url", html_col: str = "html") -> DataFrame:
