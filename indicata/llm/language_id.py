@@ -70,13 +70,19 @@ def suffix_automaton(symbols: list[int], size: int) -> np.ndarray:
 
 
 def learn(examples: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray | list]:
-    """Automata from up to SAMPLE_TEXTS texts of each language, of which the first
-    SAMPLE_CHARS characters are learned; rows without text or language are not."""
+    """Automata from up to SAMPLE_TEXTS different passages of each language. Each
+    text offers SAMPLE_CHARS characters from a place that its hash picks, so that
+    copies and common openings do not fill the sample; rows without text or
+    language offer none."""
     text, lang = examples[f"`{text_col}`"], examples[f"`{lang_col}`"]
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    places = F.greatest(F.length(text) - (SAMPLE_CHARS - 1), F.lit(1))
+    passage = F.substring(text, (F.pmod(F.xxhash64(text), places) + 1).cast("int"), F.lit(SAMPLE_CHARS))
+    from_first_letter = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{SAMPLE_CHARS - 1}}}", 0)
     rows = (
-        examples.select(F.substring(text, 1, SAMPLE_CHARS).alias("text"), lang.alias("lang"))
+        examples.select(F.when(passage.rlike(r"\p{L}"), passage).otherwise(from_first_letter).alias("text"), lang.alias("lang"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .distinct()
         .withColumn("k", F.row_number().over(order))
         .where(F.col("k") <= SAMPLE_TEXTS)
         .collect()
