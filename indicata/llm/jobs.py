@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from indicata.llm import (
     decontamination,
+    filter_audit,
     html_text,
     jaccard_join,
     language_id,
     license_scan,
     packing,
     quality_rules,
+    shared_lines,
     substring_dedup,
     token_files,
     warc,
@@ -112,3 +114,14 @@ def web_archive(spark: SparkSession, tables_root: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def filter_interactions(spark: SparkSession, tables_root: str) -> DataFrame:
+    """What each of five filters removes from each source, in any order of them."""
+    return filter_audit.audit(_table(spark, tables_root, "documents"), _table(spark, tables_root, "labels"))
+
+
+def lines_held_once(spark: SparkSession, tables_root: str) -> DataFrame:
+    """What is left of every document without lines that an earlier one holds."""
+    made = shared_lines.drop_shared_lines(_table(spark, tables_root, "documents"), ["doc_id"])
+    return made.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
