@@ -153,9 +153,9 @@ def group_mean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_group_stat(spark: SparkSession, root: str) -> DataFrame:
-    used = _food_used(spark, root).select("row_id", "country", "Year", "local_price")
-    stats = reshape.group_mean(used, ["country", "Year"], "local_price", "local_price_mean")
-    return reshape.join_group_stat(used, stats, ["country", "Year"])
+    """The row that stands for each country and year, with the mean of them all."""
+    kept = dedup_by_key(spark, root).select("row_id", "country", "Year", "local_price")
+    return reshape.join_group_stat(kept, group_mean(spark, root), ["country", "Year"])
 
 
 def join_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -250,13 +250,19 @@ def cast_or_null(spark: SparkSession, root: str) -> DataFrame:
     return cells.select("series_code", "country_code", "column", "cell", fn.cast_or_null("cell").alias("value"))
 
 
+def _exact_means(spark: SparkSession, root: str) -> DataFrame:
+    """Means whose cents do not depend on the order in which rows are added."""
+    groups = _food_used(spark, root).groupBy("country", "Year")
+    return groups.agg(reshape.exact_mean("local_price").alias("local_price_mean"))
+
+
 def round_half_even(spark: SparkSession, root: str) -> DataFrame:
-    means = group_mean(spark, root)
+    means = _exact_means(spark, root)
     return means.withColumn("local_price_mean", fn.round_half_even("local_price_mean", 2))
 
 
 def round_half_up(spark: SparkSession, root: str) -> DataFrame:
-    means = group_mean(spark, root)
+    means = _exact_means(spark, root)
     return means.withColumn("local_price_mean", fn.round_half_up("local_price_mean", 2))
 
 

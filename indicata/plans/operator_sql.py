@@ -93,11 +93,6 @@ SELECT country, "Year", CAST(sum(CAST(local_price AS DECIMAL(28,6))) AS DOUBLE)
 FROM ({FOOD_USED_ROWS_SQL}) GROUP BY country, "Year"
 """
 
-JOIN_GROUP_STAT_SQL = f"""
-SELECT u.country, u."Year", u.row_id, u.local_price, g.local_price_mean
-FROM ({FOOD_USED_ROWS_SQL}) u JOIN ({GROUP_MEAN_SQL}) g ON u.country = g.country AND u."Year" = g."Year"
-"""
-
 JOIN_PANEL_SQL = PANEL_LOCAL_SQL
 
 JOIN_WITH_SUFFIXES_SQL = f"""
@@ -125,6 +120,11 @@ SELECT u.* FROM ({FOOD_USED_ROWS_SQL}) u
 JOIN (SELECT min(row_id) AS row_id FROM ({FOOD_USED_ROWS_SQL}) GROUP BY country, "Year") f ON u.row_id = f.row_id
 """
 
+JOIN_GROUP_STAT_SQL = f"""
+SELECT u.country, u."Year", u.row_id, u.local_price, g.local_price_mean
+FROM ({DEDUP_BY_KEY_SQL}) u JOIN ({GROUP_MEAN_SQL}) g ON u.country = g.country AND u."Year" = g."Year"
+"""
+
 DISTINCT_ROWS_SQL = f"SELECT DISTINCT \"Country Name\", label, local_price, \"Year\" FROM ({PANEL_USD_SQL})"
 
 DISTINCT_VALUES_SQL = f"SELECT DISTINCT local_currency FROM ({PANEL_USD_SQL})"

@@ -4,19 +4,7 @@ import tempfile
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-TABLES = (
-    "food_prices",
-    "debt_indicators",
-    "health_indicators",
-    "fx_snapshots",
-    "currency_symbols",
-    "currency_overrides",
-)
-
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from stored_tables import TABLES, data_dir
 
 
 @pytest.fixture(scope="session")

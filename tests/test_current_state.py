@@ -14,7 +14,7 @@ from indicata.streaming.latest_revision import latest_revision_state, run_latest
 
 @pytest.fixture(scope="module")
 def food(spark):
-    from conftest import data_dir
+    from stored_tables import data_dir
 
     return spark.read.parquet(os.path.join(data_dir(), "sf0.001", "food_prices.parquet"))
 

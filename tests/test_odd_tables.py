@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 from compare import assert_same_rows, duck_rows, spark_rows
-from conftest import TABLES, data_dir
+from stored_tables import TABLES, data_dir
 from test_operator_jobs import CASES as OPERATOR_CASES
 from test_reference_sql import CASES
 

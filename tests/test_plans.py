@@ -48,4 +48,4 @@ def test_filters_and_projection_reach_the_scan(spark, sf001):
 def test_aggregations_are_partial_before_the_shuffle(spark, sf001):
     plan = plan_text(jobs.food_price_monthly(spark, sf001))
     assert plan.index("HashAggregate") < plan.index("Exchange")
-    assert "partial_count" in plan and "partial_sum" in plan
+    assert "partial_count" in plan and "partial_avg" in plan
