@@ -1,13 +1,15 @@
 """Command-line entry: run a job as its own Spark application.
 
-    python -m indicata.cli stage --tables ROOT --out DIR [--single-file] [--mode MODE]
-    python -m indicata.cli merge --staged DIR --out PATH
+    python -m indicata.cli stage --tables ROOT --out DIR [--single-file]
+    python -m indicata.cli merge --staged DIR --tables ROOT --out DIR
     python -m indicata.cli run JOB --tables ROOT --out PATH [--format parquet|csv]
     python -m indicata.cli stream --landing GLOB --state DIR --checkpoint DIR [--files-per-batch N]
 
 ``stage`` and ``merge`` are the two applications of the split run: the first
 cleans the three sources into staged CSV folders and ends its session; the
-second starts fresh, reads only those folders and writes the joined panel.
+second starts fresh, joins those folders, converts prices with the currency tables
+under ROOT and writes the finished panel. Either replaces what its last run
+published in the same --out.
 ``stream`` brings the current-state table up to date with every delivery
 that has landed, then stops; run it again after new deliveries.
 """
@@ -43,15 +45,14 @@ def _write(df, out: str, fmt: str) -> None:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="indicata")
     sub = parser.add_subparsers(dest="command", required=True)
-    stage = sub.add_parser("stage", help="clean the three sources into staged CSV folders under a new --out")
+    stage = sub.add_parser("stage", help="clean the three sources into staged CSV folders")
     stage.add_argument("--tables", required=True)
     stage.add_argument("--out", required=True)
     stage.add_argument("--single-file", action="store_true")
-    stage.add_argument("--mode", default="intended")
-    merge = sub.add_parser("merge", help="join the staged folders into the local-currency panel")
+    merge = sub.add_parser("merge", help="join the staged folders into the US-dollar panel")
     merge.add_argument("--staged", required=True)
+    merge.add_argument("--tables", required=True)
     merge.add_argument("--out", required=True)
-    merge.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run = sub.add_parser("run", help="run one job and write its result to a new --out")
     run.add_argument("job")
     run.add_argument("--tables", required=True)
@@ -69,22 +70,23 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(f"indicata-{args.command}")
     try:
         if args.command == "stage":
-            staging.write_stages(
+            written = staging.staged_cleaning_run(
+                spark,
                 t.read_table(spark, args.tables, t.DEBT_INDICATORS),
                 t.read_table(spark, args.tables, t.HEALTH_INDICATORS),
                 t.read_table(spark, args.tables, t.FOOD_PRICES),
                 args.out,
                 single_file=args.single_file,
-                mode=args.mode,
             )
-            for row in staging.staged_row_counts(spark, args.out).collect():
+            for row in written.collect():
                 print(f"{row['stage']}\t{row['rows']}")
         elif args.command == "stream":
             from indicata.streaming.latest_revision import run_latest_revision_stream
 
             run_latest_revision_stream(spark, args.landing, args.state, args.checkpoint, args.files_per_batch)
         elif args.command == "merge":
-            _write(staging.merge_staged(spark, args.staged), args.out, args.format)
+            lookups = [t.read_table(spark, args.tables, n) for n in (t.CURRENCY_SYMBOLS, t.CURRENCY_OVERRIDES, t.FX_SNAPSHOTS)]
+            staging.staged_merge_run(spark, args.staged, args.out, *lookups)
         else:
             job = getattr(jobs, args.job, None)
             if job is None:

@@ -16,9 +16,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.operators.profile import profile_columns
-from indicata.plans import audits, cleaning, currency, panel, revisions
+from indicata.plans import audits, cleaning, currency, facts, panel, prices, revisions, staging
 from indicata.session import checkpoint_root, scratch_path
+from indicata.sources import csv as csv_io
 from indicata.sources import tables as t
 
 
@@ -150,25 +150,39 @@ def panel_usd(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def panel_sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return panel.panel_sides(
+        food_yearly(spark, root), health_long(spark, root), debt_long(spark, root), *_lookups(spark, root)
+    )
+
+
 def food_report(spark: SparkSession, root: str) -> DataFrame:
     """First five distinct (country, label, price, year) rows of the panel."""
-    return panel.food_report(panel_usd(spark, root))
+    return panel.food_report(*panel_sides(spark, root))
 
 
 def debt_report(spark: SparkSession, root: str) -> DataFrame:
     """First hundred distinct (country, debt series, debt value, year) rows of the panel."""
-    return panel.debt_report(panel_usd(spark, root))
+    return panel.debt_report(*panel_sides(spark, root))
 
 
 def panel_currency_audit(spark: SparkSession, root: str) -> DataFrame:
     """Currency codes in the converted panel, null included, with row counts."""
-    return panel.panel_currency_audit(panel_usd(spark, root))
+    return panel.panel_currency_audit(*panel_sides(spark, root))
 
 
 def panel_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type and non-null count of each panel column, with the row count."""
-    prof = profile_columns(panel_usd(spark, root))
-    return prof.select(F.col("position").cast("int"), "column_name", "data_type", "non_null", "rows")
+    return panel.panel_profile(*panel_sides(spark, root))
+
+
+def panel_load_export(spark: SparkSession, root: str) -> DataFrame:
+    """The panel with lasting IDs, written as a CSV folder that a database load
+    can read, and returned as read back from it."""
+    rows = panel.panel_with_ids(*panel_sides(spark, root))
+    path = scratch_path(spark, "panel_load")
+    csv_io.csv_sink(rows, path)
+    return csv_io.csv_scan_written(spark, path, rows.schema)
 
 
 def price_health_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -267,16 +281,18 @@ def food_latest_revision(spark: SparkSession, root: str, state_path: str | None
 # ---------------------------------------------------------------- staging
 
 
-def staged_cleaning_run(spark: SparkSession, root: str) -> DataFrame:
-    """Write the three staged CSV folders under the shared folder and
-    return (stage, rows) as read back from them. The caller's session is
-    left running; ``python -m indicata.cli stage`` runs the same step as its
-    own application and ends its session."""
-    from indicata.plans import staging
-
-    # One runs folder per tables root; every run adds its own run folder.
+def staged_tables_path(spark: SparkSession, root: str) -> str:
+    """Where the staged tables of a tables root are published."""
     digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
-    out_dir = os.path.join(checkpoint_root(spark), f"staged-{digest}")
+    return os.path.join(checkpoint_root(spark), f"staged-{digest}")
+
+
+def staged_cleaning_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three staged CSV folders under the shared folder, in place of
+    those of an earlier run over the same tables, and return (stage, rows). The
+    caller's session is left running; ``python -m indicata.cli stage`` runs the
+    same step as its own application and ends its session."""
+    out_dir = staged_tables_path(spark, root)
     return staging.staged_cleaning_run(
         spark,
         _read(spark, root, t.DEBT_INDICATORS),
@@ -311,3 +327,65 @@ def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
 def food_price_yoy(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year change of each country's as-of converted yearly mean price."""
     return currency.food_price_yoy(food_yearly_usd_asof(spark, root))
+
+
+# ---------------------------------------------------------------- prices and facts
+
+
+def food_yearly_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """food_yearly with one row per product as well, so that no mean mixes products."""
+    yearly = cleaning.food_yearly(_read(spark, root, t.FOOD_PRICES), by=("country", "label"))
+    return yearly.withColumnRenamed("Country Name", "country")
+
+
+def food_revision_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How far repeated and revised deliveries shift each yearly mean price."""
+    return cleaning.food_revision_effect(_read(spark, root, t.FOOD_PRICES))
+
+
+def food_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price index per country that compares products only with themselves."""
+    return prices.food_price_index(_read(spark, root, t.FOOD_PRICES))
+
+
+def food_price_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Three-month rises of the index against those usual at that time of year."""
+    return prices.food_price_anomalies(food_price_index(spark, root))
+
+
+def food_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price forecast for 2025 per product, beside the price that came."""
+    return prices.food_price_forecast(_read(spark, root, t.FOOD_PRICES))
+
+
+def country_year_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Food prices, debt and health in one long table by country code."""
+    return facts.country_year_facts(
+        _read(spark, root, t.FOOD_PRICES),
+        _read(spark, root, t.HEALTH_INDICATORS),
+        _read(spark, root, t.DEBT_INDICATORS),
+        *_lookups(spark, root),
+    )
+
+
+def country_peers(spark: SparkSession, root: str) -> DataFrame:
+    """The five countries most like each one in food prices, debt and health."""
+    return facts.country_peers(country_year_facts(spark, root))
+
+
+def health_series_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Health series with the missing years between known ones filled in."""
+    return facts.health_series_filled(_read(spark, root, t.HEALTH_INDICATORS))
+
+
+def commodity_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """US-dollar price of a kilogram or litre of each commodity, country by country."""
+    keep = ["iso3", "label", "Date", "loaded_at"]
+    priced = currency.asof_converted(_read(spark, root, t.FOOD_PRICES), *_lookups(spark, root), keep)
+    return prices.commodity_price_comparison(priced)
+
+
+def release_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly US-dollar prices against the release of 2023, with the reasons for each change."""
+    used = cleaning.food_used_rows(_read(spark, root, t.FOOD_PRICES))
+    return currency.release_price_changes(used, *_lookups(spark, root))

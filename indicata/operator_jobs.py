@@ -198,12 +198,12 @@ def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = jobs.panel_usd(spark, root).select(clean.q("Country Name"), "label", "local_price", "Year")
-    return reshape.distinct_rows(rows)
+    food = panel.in_panel(*jobs.panel_sides(spark, root))
+    return reshape.distinct_rows(food.select(clean.q("Country Name"), "label", "local_price", "Year"))
 
 
 def distinct_values(spark: SparkSession, root: str) -> DataFrame:
-    return profile.distinct_values(jobs.panel_usd(spark, root), "local_currency")
+    return profile.distinct_values(panel.in_panel(*jobs.panel_sides(spark, root)), "local_currency")
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:

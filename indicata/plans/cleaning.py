@@ -26,10 +26,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from indicata.functions.columns import cast_or_null, is_decimal_text, round_half_even, round_half_up
 from indicata.operators.clean import q
-from indicata.operators.reshape import exact_mean, first_row_per_key
+from indicata.operators.reshape import EXACT_SUM_TYPE, exact_mean, first_row_per_key
 
 MODES = ("intended", "pandas", "spark")
 
@@ -94,6 +95,25 @@ FOOD_YEARLY_COLUMNS = (
 )
 
 
+# What the three pipelines return in the intended mode, for reading it back from
+# files.
+DEBT_LONG = T.StructType(
+    [T.StructField(DEBT_NAMES[c], T.StringType()) for c in DEBT_IDS if c != "country_code"]
+    + [T.StructField("Year", T.LongType()), T.StructField("Amount", T.DoubleType())]
+)
+HEALTH_LONG = T.StructType(
+    [T.StructField(HEALTH_NAMES[c], T.StringType()) for c in HEALTH_IDS]
+    + [T.StructField("Year", T.LongType()), T.StructField("Amount", T.DoubleType())]
+)
+_PRICES = ("baseline_local", "local_price", "variation_local", "local_price_mean")
+FOOD_YEARLY = T.StructType(
+    [
+        T.StructField(c, T.LongType() if c == "Year" else T.DoubleType() if c in _PRICES else T.StringType())
+        for c in FOOD_YEARLY_COLUMNS
+    ]
+)
+
+
 def _check_mode(mode: str) -> None:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
@@ -132,6 +152,12 @@ def debt_complete(debt_raw: DataFrame, years: Sequence[int] = YEARS) -> Column:
     return ~_any_null(list(DEBT_IDS) + [year_column(y) for y in years])
 
 
+def debt_amounts(debt_raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """The amounts that debt_long keeps, under the export's own id columns."""
+    kept = debt_raw.filter(debt_complete(debt_raw, years))
+    return _unpivot_years(kept, DEBT_IDS, years, "Amount").filter(F.col("Amount") != 0)
+
+
 def debt_long(debt_raw: DataFrame, years: Sequence[int] = YEARS, mode: str = "intended") -> DataFrame:
     """Keep the ids and the chosen years, drop rows with any empty field,
     unpivot to (Year, Amount) and drop zero amounts.
@@ -141,10 +167,8 @@ def debt_long(debt_raw: DataFrame, years: Sequence[int] = YEARS, mode: str = "in
     Debt], Year (bigint), Amount (double). No shuffle: every step is narrow.
     """
     _check_mode(mode)
-    kept = debt_raw.select(*[q(c) for c in DEBT_IDS], *[q(year_column(y)) for y in years])
-    kept = kept.filter(debt_complete(kept, years))
-    long = _unpivot_years(kept, DEBT_IDS, years, "Amount")
     if mode == "spark":
+        long = _unpivot_years(debt_raw.filter(debt_complete(debt_raw, years)), DEBT_IDS, years, "Amount")
         # The legacy Spark job kept zeros and the debt country code, named
         # the measure 'Ammount' and kept Year as text.
         return long.select(
@@ -152,8 +176,7 @@ def debt_long(debt_raw: DataFrame, years: Sequence[int] = YEARS, mode: str = "in
             F.col("Year").cast("string").alias("Year"),
             F.col("Amount").alias("Ammount"),
         )
-    long = long.filter(F.col("Amount") != 0)
-    return long.select(
+    return debt_amounts(debt_raw, years).select(
         *[q(c).alias(DEBT_NAMES[c]) for c in DEBT_IDS if c != "country_code"],
         "Year",
         "Amount",
@@ -264,10 +287,12 @@ def food_yearly(
     excluded_tokens: Sequence[str] = EXCLUDED_DATE_TOKENS,
     order_by: str = "row_id",
     mode: str = "intended",
+    by: Sequence[str] = ("country",),
 ) -> DataFrame:
     """One row per country and year: the first observation of the year (by
     ``order_by``, the delivery position) with the mean price of all the
-    year's observations rounded to cents.
+    year's observations rounded to cents. With ``by=("country", "label")`` there
+    is one row per product as well, so that no mean mixes products.
 
     The mean comes from an exact decimal sum, so it does not depend on how
     partitions combine. One hash aggregation (map-side partial step) finds
@@ -276,7 +301,7 @@ def food_yearly(
     _check_mode(mode)
     used = food_used_rows(food_raw, excluded_tokens).select(order_by, "Year", *FOOD_CONTENT)
     stats = {"_mean": exact_mean("local_price")}
-    firsts = first_row_per_key(used, ["country", "Year"], order_by, stats)
+    firsts = first_row_per_key(used, [*by, "Year"], order_by, stats)
     rounded = round_half_up(F.col("_mean"), 2) if mode == "spark" else round_half_even(F.col("_mean"), 2)
     out = firsts.withColumn("local_price_mean", rounded).withColumnRenamed("country", "Country Name")
     if mode == "spark":
@@ -285,6 +310,24 @@ def food_yearly(
     return out.select(*[q(c) for c in FOOD_YEARLY_COLUMNS])
 
 
+def food_revision_effect(food_raw: DataFrame, excluded_tokens: Sequence[str] = EXCLUDED_DATE_TOKENS) -> DataFrame:
+    """Per country and year, the rows the yearly reduction uses and their mean
+    price, beside the same over current rows: of several deliveries for a country,
+    label and date only the last. Repeats collapse before anything is grouped by
+    country, and sums are exact, so equal rows give equal means."""
+    price = F.col("local_price").cast(EXACT_SUM_TYPE)
+    versions = food_used_rows(food_raw, excluded_tokens).groupBy("country", "Year", "label", "Date")
+    observations = versions.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(price).alias("total"), F.max_by(price, F.struct("loaded_at", "row_id")).alias("current")
+    )
+    return observations.groupBy("country", "Year").agg(
+        F.sum("n").alias("rows_used"),
+        F.count(F.lit(1)).alias("rows_current"),
+        (F.sum("total").cast("double") / F.sum("n")).alias("mean_used"),
+        (F.sum("current").cast("double") / F.count(F.lit(1))).alias("mean_current"),
+    )
+
+
 def food_quarantine(food_raw: DataFrame, excluded_tokens: Sequence[str] = EXCLUDED_DATE_TOKENS) -> DataFrame:
     """Observations the yearly reduction discards, with all their columns and
     the first reason that applies."""

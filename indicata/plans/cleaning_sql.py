@@ -105,6 +105,28 @@ SELECT u.country AS "Country Name", u.iso3, u.label, u.baseline_local, u.local_p
 FROM used u JOIN stats s ON u.row_id = s.first_id
 """
 
+FOOD_YEARLY_BY_LABEL_SQL = f"""
+WITH used AS ({FOOD_USED_ROWS_SQL}),
+stats AS (
+  SELECT country, label, "Year", min(row_id) AS first_id,
+         CAST(sum(CAST(local_price AS DECIMAL(28,6))) AS DOUBLE) / count(local_price) AS mean_price
+  FROM used GROUP BY ALL
+)
+SELECT u.country, u.iso3, u.label, u.baseline_local, u.local_price, u.variation_local,
+       u.local_currency, u.local_range, u."Year", round_even(s.mean_price * 100, 0) / 100 AS local_price_mean
+FROM used u JOIN stats s ON u.row_id = s.first_id
+"""
+
+FOOD_REVISION_EFFECT_SQL = f"""
+WITH used AS (
+  SELECT *, row_number() OVER (PARTITION BY country, label, "Date" ORDER BY loaded_at DESC, row_id DESC) = 1 AS is_current
+  FROM ({FOOD_USED_ROWS_SQL})
+)
+SELECT country, "Year", count(*) AS rows_used, count(*) FILTER (is_current) AS rows_current,
+       avg(local_price) AS mean_used, avg(local_price) FILTER (is_current) AS mean_current
+FROM used GROUP BY country, "Year"
+"""
+
 STAGED_CLEANING_RUN_SQL = f"""
 SELECT 'debt_long' AS stage, count(*) AS rows FROM ({DEBT_LONG_SQL})
 UNION ALL SELECT 'health_long', count(*) FROM ({HEALTH_LONG_SQL})

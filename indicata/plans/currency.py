@@ -7,12 +7,14 @@ ISO codes through a symbol table, corrected per country by an override table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicata.functions.columns import divide_by_rate, iso_date_prefix
 from indicata.operators.asof import asof_lookup, daily_calendar, latest_per_key_day
-from indicata.operators.lookup import apply_overrides, lookup_currency_code, lookup_rate, missing_codes
+from indicata.operators.lookup import apply_overrides, bounded_broadcast, lookup_currency_code, lookup_rate, missing_codes
 from indicata.sources.snapshots import parse_snapshots, successful_snapshots
 
 
@@ -130,12 +132,14 @@ def rate_code_changes(fx: DataFrame) -> DataFrame:
     return added.unionByName(removed).select("snapshot_id", "previous_snapshot_id", "code", "change")
 
 
-def _asof_converted(food: DataFrame, symbols: DataFrame, overrides: DataFrame, fx: DataFrame) -> DataFrame:
+def asof_converted(
+    food: DataFrame, symbols: DataFrame, overrides: DataFrame, fx: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Dated observations with their as-of code, snapshot, rate and US-dollar
     price (row_id, country, obs_date, code, snapshot_id, rate,
-    local_price_usd); one map-side pass over the prices."""
+    local_price_usd) and the columns ``keep``; one map-side pass over the prices."""
     _, end_day = rate_calendar_bounds(fx)
-    dated = food.select("row_id", "country", "local_currency", "local_price", iso_date_prefix("Date").alias("obs_date"))
+    dated = food.select("row_id", "country", "local_currency", "local_price", iso_date_prefix("Date").alias("obs_date"), *keep)
     dated = dated.filter(F.col("obs_date").isNotNull())
     coded = with_currency_code(dated, symbols, overrides, "country")
     if end_day is None:
@@ -152,6 +156,7 @@ def _asof_converted(food: DataFrame, symbols: DataFrame, overrides: DataFrame, f
         "snapshot_id",
         "rate",
         divide_by_rate(F.col("local_price"), F.col("rate")).alias("local_price_usd"),
+        *keep,
     )
 
 
@@ -163,7 +168,7 @@ def food_prices_usd_asof(food: DataFrame, symbols: DataFrame, overrides: DataFra
     calendar, joined on (code, date); a missing code, rate or price leaves
     nulls and keeps the row.
     """
-    return _asof_converted(food, symbols, overrides, fx).drop("country")
+    return asof_converted(food, symbols, overrides, fx).drop("country")
 
 
 def food_yearly_usd_asof(food: DataFrame, symbols: DataFrame, overrides: DataFrame, fx: DataFrame) -> DataFrame:
@@ -173,7 +178,7 @@ def food_yearly_usd_asof(food: DataFrame, symbols: DataFrame, overrides: DataFra
     have a country and a converted price; Year is the observation date's
     year. The mean is unrounded.
     """
-    converted = _asof_converted(food, symbols, overrides, fx).filter(
+    converted = asof_converted(food, symbols, overrides, fx).filter(
         F.col("local_price_usd").isNotNull() & F.col("country").isNotNull()
     )
     return converted.groupBy("country", F.year("obs_date").cast("bigint").alias("Year")).agg(
@@ -198,3 +203,29 @@ def food_price_yoy(yearly_usd: DataFrame) -> DataFrame:
         previous_mean.alias("previous_mean_usd"),
         change.alias("change_pct"),
     )
+
+
+def release_price_changes(
+    food_used: DataFrame, symbols: DataFrame, overrides: DataFrame, fx: DataFrame, released_at: str = "2023-01-01 00:00:00 UTC"
+) -> DataFrame:
+    """Why yearly mean prices in US dollars differ from those of an earlier release.
+
+    Per country and year: the rows that had landed by ``released_at`` at the rates
+    known then (``usd_before``), all rows at the same old rates (``usd_new_rows``:
+    the change due to late and revised rows), and all rows at today's rates
+    (``usd_now``: the change due to rates). Codes without a rate in both are left out.
+    """
+    release = F.lit(released_at).cast("timestamp")
+    old = rates_from_snapshot(fx.where(F.col("fetched_at") < release)).select("code", F.col("rate").alias("old_rate"))
+    both = rates_from_snapshot(fx).select("code", "rate").join(old, "code").where("rate <> 0 and old_rate <> 0")
+    coded = with_currency_code(food_used, symbols, overrides, "country")
+    priced = coded.join(bounded_broadcast(both, materialize=True), "code")
+    was_there = F.col("loaded_at") < release
+    at_old_rate = F.col("local_price") / F.col("old_rate")
+    return priced.groupBy("country", "Year").agg(
+        F.count_if(was_there).alias("rows_before"),
+        F.count(F.lit(1)).alias("rows_now"),
+        F.avg(F.when(was_there, at_old_rate)).alias("usd_before"),
+        F.avg(at_old_rate).alias("usd_new_rows"),
+        F.avg(F.col("local_price") / F.col("rate")).alias("usd_now"),
+    )

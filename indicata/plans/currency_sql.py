@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the rate and currency jobs."""
 
+from indicata.plans.cleaning_sql import FOOD_USED_ROWS_SQL
+
 PARSED_SNAPSHOTS_SQL = """
 SELECT snapshot_id, fetched_at,
        CAST(floor(epoch(fetched_at) / 86400) AS INTEGER) AS fetched_unix_day,
@@ -120,3 +122,20 @@ SELECT country, "Year", mean_usd,
 FROM ({FOOD_YEARLY_USD_ASOF_SQL})
 WINDOW w AS (PARTITION BY country ORDER BY "Year")
 """
+
+OLD_RATES_SQL = RATES_FROM_SNAPSHOT_SQL.replace(
+    "FROM fx_snapshots", "FROM fx_snapshots WHERE fetched_at < TIMESTAMPTZ '2023-01-01 00:00:00+00'"
+)
+
+RELEASE_PRICE_CHANGES_SQL = f"""
+WITH rows AS (
+  SELECT f.country, f."Year", f.local_price / o.rate AS old_usd, f.local_price / n.rate AS usd,
+         f.loaded_at < TIMESTAMPTZ '2023-01-01 00:00:00+00' AS was_there
+  FROM ({FOOD_USED_ROWS_SQL}) f JOIN ({CURRENCY_CODE_LOOKUP_SQL}) c USING (row_id)
+  JOIN ({RATES_FROM_SNAPSHOT_SQL}) n ON c.code = n.code JOIN ({OLD_RATES_SQL}) o ON c.code = o.code
+  WHERE n.rate <> 0 AND o.rate <> 0
+)
+SELECT country, "Year", count(*) FILTER (was_there) AS rows_before, count(*) AS rows_now,
+       avg(old_usd) FILTER (was_there) AS usd_before, avg(old_usd) AS usd_new_rows, avg(usd) AS usd_now
+FROM rows GROUP BY country, "Year"
+"""

@@ -13,7 +13,7 @@ once per country-year rather than once per panel row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicata.functions.columns import cast_or_null, divide_by_rate
@@ -49,6 +49,29 @@ PANEL_USD_COLUMNS = (
 )
 
 
+# The same columns under names that need no quoting.
+PLAIN_NAMES = (
+    "country_name",
+    "iso3",
+    "label",
+    "baseline_local",
+    "local_price",
+    "variation_local",
+    "local_currency",
+    "local_range",
+    "Year",
+    "local_price_mean",
+    "health_series_name",
+    "health_series_code",
+    "health_value",
+    "counterpart_area_name",
+    "counterpart_area_code",
+    "debt_series_name",
+    "debt_series_code",
+    "debt_value",
+)
+
+
 def _fan_out_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Inner join on the panel keys: the right side is broadcast when its
     size check passes, else the join is salted (see
@@ -130,31 +153,141 @@ def panel_usd(
             }
         )
         return rated.select(*[q(c) for c in PANEL_USD_COLUMNS])
+    panel = panel_local(*panel_sides(food_yearly, health_long, debt_long, symbols, overrides, fx))
+    return panel.select(*[q(c) for c in PANEL_USD_COLUMNS])
+
+
+def panel_sides(
+    food_yearly: DataFrame, health_long: DataFrame, debt_long: DataFrame, symbols: DataFrame, overrides: DataFrame, fx: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The converted food rows, health rows and debt rows whose join on country
+    and year is the panel. What a report asks of the panel often follows from them
+    without the join, which repeats each row for every one of the others."""
     # A '..' in any text column of the panel drops the row; the health code is
     # not among them, and currencies are compared as the symbols delivered.
     food_usd = food_yearly_usd(drop_sentinel_rows(food_yearly), symbols, overrides, fx).drop("mean_usd")
-    health = drop_sentinel_rows(health_long.drop("Country Code"))
-    panel = panel_local(food_usd, health, drop_sentinel_rows(debt_long))
-    return panel.select(*[q(c) for c in PANEL_USD_COLUMNS])
+    return food_usd, drop_sentinel_rows(health_long.drop("Country Code")), drop_sentinel_rows(debt_long)
+
 
+def _keys(side: DataFrame, count: str | None = None) -> DataFrame:
+    """The country-years of a side, with its number of rows in each as ``count``."""
+    keys = side.select(*[q(k) for k in KEYS])
+    return keys.groupBy(*[q(k) for k in KEYS]).agg(F.count(F.lit(1)).alias(count)) if count else keys.distinct()
 
-def food_report(panel: DataFrame, n: int = 5) -> DataFrame:
+
+def in_panel(side: DataFrame, *others: DataFrame) -> DataFrame:
+    """The rows of one side that appear in the panel at least once."""
+    for other in others:
+        side = side.join(_keys(other), KEYS, "left_semi")
+    return side
+
+
+def food_report(food: DataFrame, health: DataFrame, debt: DataFrame, n: int = 5) -> DataFrame:
     """Distinct (country, label, price, year), first ``n`` by country and
     year, with label and price breaking ties."""
-    rows = panel.select(q("Country Name"), "label", "local_price", "Year").distinct()
-    return first_rows(rows, ["Country Name", "Year", "label", "local_price"], n)
+    rows = in_panel(food, health, debt).select(q("Country Name"), "label", "local_price", "Year")
+    return first_rows(rows.distinct(), ["Country Name", "Year", "label", "local_price"], n)
 
 
-def debt_report(panel: DataFrame, n: int = 100) -> DataFrame:
+def debt_report(food: DataFrame, health: DataFrame, debt: DataFrame, n: int = 100) -> DataFrame:
     """Distinct (country, debt series, debt value, year), first ``n`` by
     country and year, with series and value breaking ties."""
-    rows = panel.select(q("Country Name"), q("Series Name[External Debt]"), q("Value[DEBT]"), "Year").distinct()
-    return first_rows(rows, ["Country Name", "Year", "Series Name[External Debt]", "Value[DEBT]"], n)
+    amounts = debt.withColumnRenamed("Amount", "Value[DEBT]")
+    rows = in_panel(amounts, food, health).select(
+        q("Country Name"), q("Series Name[External Debt]"), q("Value[DEBT]"), "Year"
+    )
+    return first_rows(rows.distinct(), ["Country Name", "Year", "Series Name[External Debt]", "Value[DEBT]"], n)
+
+
+def panel_currency_audit(food: DataFrame, health: DataFrame, debt: DataFrame) -> DataFrame:
+    """Currency codes in the converted panel, null included, with row counts: a
+    food row appears once for each pair of a health and a debt row of its key."""
+    counted = food.join(_keys(health, "_health"), KEYS).join(_keys(debt, "_debt"), KEYS)
+    return counted.groupBy("local_currency").agg(F.sum(F.col("_health") * F.col("_debt")).alias("rows"))
+
+
+def panel_profile(food: DataFrame, health: DataFrame, debt: DataFrame) -> DataFrame:
+    """(position, column_name, data_type, non_null, rows) for each column of the
+    panel. Every side is reduced to counts per country and year, whose products are
+    the panel's; a column's non-null count is that of its own side times the rows
+    of the others."""
+    sides = (
+        food.select(*map(q, PANEL_USD_COLUMNS[:10])),
+        health.withColumnRenamed("Amount", "Value[HEALTH]"),
+        debt.withColumnRenamed("Amount", "Value[DEBT]"),
+    )
+    joined, weight, types = None, {}, {}
+    for k, side in enumerate(sides):
+        columns = [c for c in side.columns if c in PANEL_USD_COLUMNS and (k == 0 or c not in KEYS)]
+        types |= {f.name: f.dataType.simpleString() for f in side.schema.fields}
+        filled = [F.count(q(c)).alias(f"_n{PANEL_USD_COLUMNS.index(c)}") for c in columns]
+        counts = side.groupBy(*[q(key) for key in KEYS]).agg(F.count(F.lit(1)).alias(f"_rows{k}"), *filled)
+        joined = counts if joined is None else joined.join(counts, KEYS)
+        others = [F.col(f"_rows{i}") for i in range(len(sides)) if i != k]
+        weight |= {c: others[0] * others[1] for c in columns}
+    rows = F.col("_rows0") * F.col("_rows1") * F.col("_rows2")
+    profile = [
+        F.struct(
+            F.lit(i).alias("position"),
+            F.lit(c).alias("column_name"),
+            F.lit(types[c]).alias("data_type"),
+            F.coalesce(F.sum(F.col(f"_n{i}") * weight[c]), F.lit(0)).alias("non_null"),
+            F.coalesce(F.sum(rows), F.lit(0)).alias("rows"),
+        )
+        for i, c in enumerate(PANEL_USD_COLUMNS)
+    ]
+    return joined.agg(F.array(*profile).alias("columns")).select(F.inline("columns"))
+
+
+# Panel IDs are UUIDs named within this one (version 5 of RFC 9562).
+ID_NAMESPACE = "6f1d0c5e-3a52-4e0b-9f55-2f6f1d7c8b10"
+ID_COLUMNS = ("Country Name", "Year", "Series Code[Health & Nutrition]", "Counterpart-Area Code", "Series Code[External Debt]")
+
+
+def name_uuid(name: Column, namespace: str = ID_NAMESPACE) -> Column:
+    """The name-based UUID of a text, the same wherever and whenever it is made."""
+    digest = F.sha1(F.concat(F.unhex(F.lit(namespace.replace("-", ""))), F.encode(name, "utf-8")))
+    variant = F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
+    return F.concat_ws(
+        "-",
+        F.substring(digest, 1, 8),
+        F.substring(digest, 9, 4),
+        F.concat(F.lit("5"), F.substring(digest, 14, 3)),
+        F.concat(variant, F.substring(digest, 18, 3)),
+        F.substring(digest, 21, 12),
+    )
+
 
+def _numbered(side: DataFrame, key: list[str], number: str, total: str) -> DataFrame:
+    """The rows of a side numbered from 0 within ``key``, with the key's total.
 
-def panel_currency_audit(panel: DataFrame) -> DataFrame:
-    """Currency codes in the converted panel, null included, with row counts."""
-    return panel.groupBy("local_currency").agg(F.count(F.lit(1)).alias("rows"))
+    Equal rows are counted before they are numbered, so that a row delivered very
+    many times makes no large group."""
+    columns = [q(c) for c in side.columns]
+    counted = side.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    group = Window.partitionBy(*[q(c) for c in key])
+    up_to = F.sum("_copies").over(group.orderBy(*columns).rowsBetween(Window.unboundedPreceding, 0))
+    placed = counted.select(*columns, up_to.alias("_end"), "_copies", F.sum("_copies").over(group).alias(total))
+    return placed.select(*columns, F.explode(F.sequence(F.col("_end") - F.col("_copies"), F.col("_end") - 1)).alias(number), total)
+
+
+def panel_with_ids(food: DataFrame, health: DataFrame, debt: DataFrame) -> DataFrame:
+    """The panel with a lasting ``ID`` in front, under plain column names.
+
+    An ID names the country, year, indicator, area and debt series of a row and
+    the row's number among those that share all five, so new rates or revised
+    values change none. The numbers come from the two sides: h-th health row and
+    d-th of D debt rows make number h x D + d, and the joined table is never
+    sorted.
+    """
+    health = _numbered(health, ["Country Name", "Year", ID_COLUMNS[2]], "_h", "_health")
+    debt = _numbered(debt, ["Country Name", "Year", *ID_COLUMNS[3:]], "_d", "_debt")
+    joined = panel_local(food, health, debt)
+    number = F.col("_h") * F.col("_debt") + F.col("_d")
+    # JSON keeps the five values apart whatever characters they hold.
+    name = F.to_json(F.array(*[q(c).cast("string") for c in ID_COLUMNS], number.cast("string")))
+    columns = [q(c).alias(plain) for c, plain in zip(PANEL_USD_COLUMNS, PLAIN_NAMES)]
+    return joined.select(name_uuid(name).alias("ID"), *columns).withColumn("Year", F.col("Year").cast("int"))
 
 
 def price_health_correlation(food_usd: DataFrame, health_long: DataFrame, min_countries: int = 3) -> DataFrame:

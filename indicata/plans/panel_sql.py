@@ -53,6 +53,16 @@ WHERE NOT coalesce(list_contains([fy."Country Name", fy.iso3, fy.label, fy.local
         dl."Series Code[External Debt]"], '..'), false)
 """
 
+PANEL_USD_PLAIN_SQL = f"""
+SELECT "Country Name" AS country_name, iso3, label, baseline_local, local_price, variation_local, local_currency,
+       local_range, "Year", local_price_mean, "Series Name[Health & Nutrition]" AS health_series_name,
+       "Series Code[Health & Nutrition]" AS health_series_code, "Value[HEALTH]" AS health_value,
+       "Counterpart-Area Name" AS counterpart_area_name, "Counterpart-Area Code" AS counterpart_area_code,
+       "Series Name[External Debt]" AS debt_series_name, "Series Code[External Debt]" AS debt_series_code,
+       "Value[DEBT]" AS debt_value
+FROM ({PANEL_USD_SQL})
+"""
+
 FOOD_REPORT_SQL = f"""
 SELECT DISTINCT "Country Name", label, local_price, "Year" FROM ({PANEL_USD_SQL})
 ORDER BY "Country Name" NULLS LAST, "Year" NULLS LAST, label NULLS LAST, local_price NULLS LAST

@@ -150,9 +150,25 @@ def csv_scan_declared(
     return _reader(spark, options).schema(schema).csv(path)
 
 
+def csv_scan_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read back what :func:`csv_sink` wrote, value for value.
+
+    Fields are read as text and cast to the types of ``schema``, so that nothing
+    is guessed: codes made of digits stay text, line breaks inside text survive,
+    and empty text is not null.
+    """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    options = dict(_READ_TEXT_OPTIONS, mode="FAILFAST", enforceSchema="false", multiLine="true")
+    text = _reader(spark, options).schema(as_text).csv(path)
+    return text.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def csv_scan_staged(spark: SparkSession, directory: str) -> DataFrame:
-    """Read a staged folder of CSV part files written by :func:`csv_sink`."""
-    return _reader(spark, dict(_READ_TEXT_OPTIONS, inferSchema="true")).csv(directory)
+    """Read a folder of CSV part files written by :func:`csv_sink` with types
+    taken from the data. Where the schema is known, :func:`csv_scan_written` also
+    keeps codes made of digits as text."""
+    return _reader(spark, dict(_READ_TEXT_OPTIONS, inferSchema="true", multiLine="true")).csv(directory)
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:

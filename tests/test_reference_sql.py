@@ -5,12 +5,21 @@ import pytest
 
 from compare import assert_same_rows, duck_rows, spark_rows, spark_types_of
 from indicata import jobs
-from indicata.plans import audits_sql, cleaning_sql, currency_sql, panel_sql, revisions_sql
+from indicata.plans import audits_sql, cleaning_sql, currency_sql, facts_sql, panel_sql, prices_sql, revisions_sql
 
 CASES = {
     "debt_long": cleaning_sql.DEBT_LONG_SQL,
     "health_long": cleaning_sql.HEALTH_LONG_SQL,
     "food_yearly": cleaning_sql.FOOD_YEARLY_SQL,
+    "food_yearly_by_label": cleaning_sql.FOOD_YEARLY_BY_LABEL_SQL,
+    "food_revision_effect": cleaning_sql.FOOD_REVISION_EFFECT_SQL,
+    "commodity_price_comparison": prices_sql.COMMODITY_PRICE_COMPARISON_SQL,
+    "release_price_changes": currency_sql.RELEASE_PRICE_CHANGES_SQL,
+    "food_price_index": prices_sql.FOOD_PRICE_INDEX_SQL,
+    "food_price_anomalies": prices_sql.FOOD_PRICE_ANOMALIES_SQL,
+    "country_year_facts": facts_sql.COUNTRY_YEAR_FACTS_SQL,
+    "country_peers": facts_sql.COUNTRY_PEERS_SQL,
+    "health_series_filled": facts_sql.HEALTH_SERIES_FILLED_SQL,
     "debt_quarantine": cleaning_sql.DEBT_QUARANTINE_SQL,
     "health_quarantine": cleaning_sql.HEALTH_QUARANTINE_SQL,
     "food_quarantine": cleaning_sql.FOOD_QUARANTINE_SQL,
