@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from indicata.session import checkpoint_root
@@ -15,8 +15,15 @@ def stored(df: DataFrame) -> DataFrame:
 
     Work in rounds is left with few rows soon; in one partition they are joined
     and grouped without a shuffle."""
-    df = df.checkpoint()
-    return df.coalesce(df.count() // ROWS_PER_PARTITION + 1)
+    return _stored(df)[0]
+
+
+def _stored(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+    """Also returns ``rows`` and the other metrics of ``df``, which are taken while
+    it is written and so need no job of their own."""
+    seen = Observation()
+    df = df.observe(seen, F.count(F.lit(1)).alias("rows"), *metrics).checkpoint()
+    return df.coalesce(seen.get.get("rows", 0) // ROWS_PER_PARTITION + 1), seen.get
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,8 +42,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         links = _hang(both, links.select(F.col("b").alias("node"), F.col("a").alias("other")))
-        links = stored(_hang(links, links.select(F.col("a").alias("node"), F.col("b").alias("other"))))
-        new = tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first())
+        links, new = _stored(
+            _hang(links, links.select(F.col("a").alias("node"), F.col("b").alias("other"))),
+            F.bit_xor(F.xxhash64("a", "b")).alias("content"),
+            F.sum(F.col("b").cast("decimal(38,0)")).alias("sum"),
+        )
         if new == state:
             break
         state = new

@@ -11,14 +11,14 @@ into ``BANDS`` regions, so that two points at the limit share none of them with
 probability below one in a billion, and closer points far less often. In each
 region one point is the pivot, and the exact distance of every other point to it
 is computed. Regions whose points are connected by then are done. In the others
-the points outside the main component become pivots in turn, a few per round;
-the triangle inequality tells which points they can link with at all, given the
-distances to the first pivot. Points that can link with no other of their region,
-because too many of their sequences occur nowhere else, leave it before that. In
-groups of many texts that are alike but do not reach the limit, most points stay
-outside and no window is narrow. The regions around one component are united there,
-and the points outside meet all others of a fitting size, block by block. The join
-ends when every region's points are connected or have been pivots.
+the points outside the main component become pivots too; the triangle inequality
+tells which points they can link with at all, given the distances to the first
+pivot. Points that can link with no other of their region, because too many of
+their sequences occur nowhere else, leave it before that. In groups of many texts
+that are alike but do not reach the limit, most points stay outside and no window
+is narrow. The regions around one component are united there, and the points
+outside meet all others of a fitting size, block by block. After that every region's
+points are connected or have been pivots.
 """
 
 from __future__ import annotations
@@ -41,11 +41,10 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 BANDS = 40
 ORDERS_PER_BAND = 3
-# Pivots of a region in one round after the first, and how many points outside its
-# main component a region may have without being compared in blocks. A block holds
-# up to BLOCK points and about BLOCK_SHINGLES sequences, which bounds a task's memory;
-# larger blocks mean that each set is sent to fewer tasks.
-PIVOTS = 16
+# How many points outside its main component a region may have without being
+# compared in blocks. A block holds up to BLOCK points and about BLOCK_SHINGLES
+# sequences, which bounds a task's memory; larger blocks mean that each set is sent
+# to fewer tasks.
 MAX_OUTSIDE = 64
 BLOCK = 1024
 BLOCK_SHINGLES = 1 << 20
@@ -153,35 +152,31 @@ def link_points(
     members = _with_possible_links(stored(_open_regions(members, roots)), sets, limit)
     members = stored(_open_regions(members, roots))
     large = F.col("n_outside") > MAX_OUTSIDE
-    roots = _add_links(roots, _links_by_block(members.where(large), sets, limit))
-    members = members.where(~large).drop("root", "main", "n_outside", "outside")
-    tries = 1
-    while True:
-        members = stored(_open_regions(members, roots).drop("main", "n_outside"))
-        if members.isEmpty():
-            return roots
-        # Most points outside find a link in the first region tried, which spares
-        # the others; those that do not try twice as many in the next round.
-        turn = F.row_number().over(Window.partitionBy("point").orderBy("region"))
-        outside = members.where("outside").withColumn("k", turn).where(F.col("k") <= tries)
-        outside = outside.withColumn("k", F.row_number().over(Window.partitionBy("region").orderBy("point")))
-        pivots = outside.where(F.col("k") <= PIVOTS).drop("outside", "k", "root")
-        tries *= 2
-        pivots = pivots.toDF("region", "pivot", "pivot_size", "pivot_nearest", "pivot_farthest")
-        pivots = stored(pivots)
-        reach = 1 - limit + 1e-9
-        pairs = (
-            members.join(pivots, "region")
-            .where("point <> pivot")
-            .where(closest >= limit)
-            .where(F.col("pivot_nearest") - F.col("farthest") <= reach)
-            .where(F.col("nearest") - F.col("pivot_farthest") <= reach)
-            .select(F.greatest("point", "pivot").alias("point"), F.least("point", "pivot").alias("pivot"))
-            .distinct()
-        )
-        roots = _add_links(roots, _links(_with_similarity(pairs, sets), limit))
-        tested = pivots.select("region", F.col("pivot").alias("point"))
-        members = members.drop("root", "outside").join(tested, ["region", "point"], "left_anti")
+    links = _links_by_block(members.where(large), sets, limit)
+    pairs = _pairs_outside(members.where(~large), limit)
+    return _add_links(roots, links.unionByName(_links(_with_similarity(pairs, sets), limit)))
+
+
+def _pairs_outside(members: DataFrame, limit: float) -> DataFrame:
+    """Each point outside its region's main component with all points of the
+    region that sizes and the distances to the region's first pivot leave open."""
+    pivots = members.where("outside").select(
+        "region",
+        F.col("point").alias("pivot"),
+        F.col("n_shingles").alias("pivot_size"),
+        F.col("nearest").alias("pivot_nearest"),
+        F.col("farthest").alias("pivot_farthest"),
+    )
+    reach = 1 - limit + 1e-9
+    return (
+        members.join(pivots, "region")
+        .where("point <> pivot")
+        .where(F.least("n_shingles", "pivot_size") >= limit * F.greatest("n_shingles", "pivot_size"))
+        .where(F.col("pivot_nearest") - F.col("farthest") <= reach)
+        .where(F.col("nearest") - F.col("pivot_farthest") <= reach)
+        .select(F.greatest("point", "pivot").alias("point"), F.least("point", "pivot").alias("pivot"))
+        .distinct()
+    )
 
 
 def _links(measured: DataFrame, limit: float) -> DataFrame:
