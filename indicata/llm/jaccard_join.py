@@ -41,11 +41,12 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 BANDS = 40
 ORDERS_PER_BAND = 3
-# How many points outside its main component a region may have without being
-# compared in blocks. A block holds up to BLOCK points and about BLOCK_SHINGLES
+# A region's points outside its main component meet all others one by one while
+# these are at most MAX_PAIRS pairs, and in blocks beyond, where a pair that shares
+# many regions meets once. A block holds up to BLOCK points and about BLOCK_SHINGLES
 # sequences, which bounds a task's memory; larger blocks mean that each set is sent
 # to fewer tasks.
-MAX_OUTSIDE = 64
+MAX_PAIRS = 1024
 BLOCK = 1024
 BLOCK_SHINGLES = 1 << 20
 
@@ -151,7 +152,7 @@ def link_points(
     )
     members = _with_possible_links(stored(_open_regions(members, roots)), sets, limit)
     members = stored(_open_regions(members, roots))
-    large = F.col("n_outside") > MAX_OUTSIDE
+    large = F.col("n_pairs") > MAX_PAIRS
     links = _links_by_block(members.where(large), sets, limit)
     pairs = _pairs_outside(members.where(~large), limit)
     return _add_links(roots, links.unionByName(_links(_with_similarity(pairs, sets), limit)))
@@ -191,11 +192,11 @@ def _open_regions(members: DataFrame, roots: DataFrame) -> DataFrame:
     sizes = members.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("point")).alias("content"))
     regions = sizes.groupBy("region").agg(
         F.max_by("root", "n").alias("main"),
-        (F.sum("n") - F.max("n")).alias("n_outside"),
+        ((F.sum("n") - F.max("n")) * F.sum("n")).alias("n_pairs"),
         F.bit_xor("content").alias("content"),
     )
     # Similar documents meet in many regions; those with the same points are one.
-    regions = regions.where("n_outside > 0").groupBy("content").agg(F.min(F.struct("region", "main", "n_outside")).alias("r"))
+    regions = regions.where("n_pairs > 0").groupBy("content").agg(F.min(F.struct("region", "main", "n_pairs")).alias("r"))
     return members.join(regions.select("r.*"), "region").withColumn("outside", F.col("root") != F.col("main"))
 
 
@@ -210,7 +211,7 @@ def _with_possible_links(members: DataFrame, sets: DataFrame, limit: float) -> D
     alone = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("point").alias("point")).where("n = 1")
     alone = alone.groupBy("point").agg(F.count(F.lit(1)).alias("n_alone"))
     members = members.join(alone, "point", "left").withColumn("n_common", F.col("n_shingles") - F.coalesce("n_alone", F.lit(0)))
-    members = stored(members.drop("root", "main", "n_outside", "n_alone"))
+    members = stored(members.drop("root", "main", "n_pairs", "n_alone"))
     others = members.groupBy("region", "n_shingles", "n_common").agg(F.count(F.lit(1)).alias("n"))
     others = others.toDF("other_region", "other_shingles", "other_common", "n")
     together = F.col("n_shingles") + F.col("other_shingles")

@@ -52,7 +52,7 @@ def test_similar_documents_share_the_smallest_id(spark):
 
 
 def test_crowded_regions_are_compared_block_by_block(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "MAX_OUTSIDE", 0)
+    monkeypatch.setattr(jaccard_join, "MAX_PAIRS", 0)
     monkeypatch.setattr(jaccard_join, "BLOCK", 3)
     rows = made_up_rows()
     expected, _ = components(rows)
