@@ -3,10 +3,11 @@
 Every word that holds a digit, is a unit of measure or begins with a capital
 stands for a slot: it is replaced by a placeholder of its type. Windows of
 ``WINDOW`` words are matched by hash in this form, so that a question whose
-parameters were changed still meets its original. Windows of little but slots
-must match word for word. A match counts if enough words match in one alignment
-and the slots are filled consistently: equal words of the question stand against
-equal words of the document, and different ones against different ones.
+parameters were changed still meets its original. The same windows are also matched
+word for word, which finds copies in other letter case and questions of little but
+slots. Case and punctuation around words never matter. A match counts if enough
+words match in one alignment and the slots are filled consistently: equal words of
+the question stand against equal words of the document.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ MIN_PLAIN_WORDS = 4
 MIN_MATCHED_WORDS = 13
 
 NUMBER, UNIT, NAME = 0, 1, 2
+PUNCTUATION = ".,;:!?\"'()[]{}«»“”‘’¿¡-–—*_"
 UNITS = (
     "% °C °F mm cm m km mi ft in mg g kg t lb lbs oz ml l s sec min h hr hrs Hz kHz MHz W kW kWh V A J kJ "
     "meter meters metre metres kilometer kilometers kilometre kilometres mile miles feet foot inch inches yard yards "
@@ -33,6 +35,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
+def plain(word: Column) -> Column:
+    """A word without what may differ between copies."""
+    return F.lower(F.btrim(word, F.lit(PUNCTUATION)))
+
+
 def template(words: Column) -> Column:
     """A number for each word: its slot type, or a hash of a plain word."""
     return F.transform(
@@ -40,7 +47,7 @@ def template(words: Column) -> Column:
         lambda w: F.when(w.rlike("[0-9]"), NUMBER)
         .when(F.rtrim(w, F.lit(".,;:!?")).isin(UNITS), UNIT)
         .when(w.rlike("^[\"'(]*\\p{Lu}"), NAME)
-        .otherwise(F.xxhash64(w)),
+        .otherwise(F.xxhash64(plain(w))),
     )
 
 
@@ -51,23 +58,26 @@ def _is_slot(code: Column) -> Column:
 def _windows(words: Column, lengths: list[int]) -> Column:
     """(at, window) for all windows of each length; fewer words make one window.
 
-    A window with ``MIN_PLAIN_WORDS`` is hashed in template form, any other as it
-    stands: its slots alone say too little. The outer transforms bind their
-    arrays, so that they are computed once for each text."""
+    Each window is hashed word for word and, if it has slots, in template form as
+    well; with fewer than ``MIN_PLAIN_WORDS`` others its slots say too little for
+    that. The outer transforms bind their arrays, so that they are computed once for
+    each text."""
 
     def hashed(form: Column, length: int) -> Column:
         last = F.greatest(F.size(form["codes"]) - (length - 1), F.lit(1))
         parts = F.transform(F.sequence(F.lit(1), last), lambda i: F.slice(form["codes"], i, length))
 
         def of(part: Column, at: Column) -> Column:
-            telling = F.size(F.filter(part, lambda c: ~_is_slot(c))) >= F.least(F.lit(MIN_PLAIN_WORDS), F.size(part))
-            window = F.when(telling, F.xxhash64(part)).otherwise(F.xxhash64(F.slice(form["names"], at + 1, length)))
-            return F.struct(at.alias("at"), window.alias("window"))
+            others = F.size(F.filter(part, lambda c: ~_is_slot(c)))
+            telling = (others < F.size(part)) & (others >= F.least(F.lit(MIN_PLAIN_WORDS), F.size(part)))
+            word_for_word = F.struct(at.alias("at"), F.xxhash64(F.slice(form["names"], at + 1, length)).alias("window"))
+            changed = F.struct(at.alias("at"), F.xxhash64(part).alias("window"))
+            return F.when(telling, F.array(word_for_word, changed)).otherwise(F.array(word_for_word))
 
-        return F.transform(parts, of)
+        return F.flatten(F.transform(parts, of))
 
     def forms(w: Column) -> Column:
-        return F.struct(template(w).alias("codes"), F.transform(w, lambda x: F.xxhash64(x)).alias("names"))
+        return F.struct(template(w).alias("codes"), F.transform(w, lambda x: F.xxhash64(plain(x))).alias("names"))
 
     bound = F.transform(F.array(words), forms)
     return F.flatten(F.flatten(F.transform(bound, lambda form: F.array(*[hashed(form, n) for n in lengths]))))
@@ -91,7 +101,8 @@ def find_benchmark_items(
 ) -> DataFrame:
     """(doc_id, item_id, n_words, n_slots, verbatim) for each item that a
     document holds: the words matched in the longest alignment, how many of them
-    are slots, and whether all slots are filled as in the item.
+    are slots, and whether all slots are filled as in the item, case and punctuation
+    aside.
 
     Null and empty texts match nothing. Items shorter than ``MIN_MATCHED_WORDS``
     must match from end to end. Rows with the same id are one document.
@@ -132,8 +143,8 @@ def _with_consistent_slots(aligned, rows, benchmark, item_id_col, item_text_col)
     first = F.col("low") - F.col("shift") + 1
     triples = F.arrays_zip(
         F.slice("item_slots", first, length).alias("slot"),
-        F.slice("item_words", first, length).alias("a"),
-        F.slice(words_of(F.col("text")), F.col("low") + 1, length).alias("b"),
+        F.transform(F.slice("item_words", first, length), plain).alias("a"),
+        F.transform(F.slice(words_of(F.col("text")), F.col("low") + 1, length), plain).alias("b"),
     )
     filled = F.filter(
         triples, lambda t, k: _is_slot(t["slot"]) & t["b"].isNotNull() & F.array_contains("covered", F.col("low") + k)
@@ -148,10 +159,9 @@ def _with_consistent_slots(aligned, rows, benchmark, item_id_col, item_text_col)
             F.size("f").alias("n_slots"),
             F.size(F.array_distinct(F.transform("f", lambda t: F.struct(t["a"], t["b"])))).alias("pairs"),
             F.size(F.array_distinct(F.transform("f", lambda t: t["a"]))).alias("from_item"),
-            F.size(F.array_distinct(F.transform("f", lambda t: t["b"]))).alias("from_doc"),
             F.forall("f", lambda t: t["a"] == t["b"]).alias("verbatim"),
         )
-        .where("pairs = from_item and pairs = from_doc")
+        .where("pairs = from_item")
         .groupBy("doc_id", "item_id")
         .agg(F.max("n_words").alias("n_words"), F.max("n_slots").alias("n_slots"), F.max("verbatim").alias("verbatim"))
     )

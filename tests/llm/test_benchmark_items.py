@@ -35,3 +35,38 @@ def test_changed_values_count_around_a_slot_heavy_stretch(spark):
     item = "a farmer sells her apples at Ann Lee Market in Rome 12 km away and then buys bread for lunch"
     changed = "a farmer sells her apples at Bob Ray Market in Oslo 15 km away and then buys bread for lunch"
     assert found(spark, [f"{BEFORE} {changed} {AFTER}"], [item]) == {(0, 0): (20, False)}
+
+
+QUESTION = "A train leaves Rome with 12 people and picks up 5 more at every stop. How many people are there after 9 stops?"
+
+
+def test_copies_in_other_case_or_punctuation_are_verbatim(spark):
+    copies = [QUESTION.lower(), QUESTION.upper(), QUESTION.replace(".", ";").replace("?", " ?!").replace("people", "(people)")]
+    got = found(spark, [f"{BEFORE} {copy} {AFTER}" for copy in copies], [QUESTION])
+    assert {key: verbatim for key, (_, verbatim) in got.items()} == {(0, 0): True, (1, 0): True, (2, 0): True}
+    assert all(n >= 20 for n, _ in got.values())
+
+
+def test_different_values_may_become_equal_but_not_the_reverse(spark):
+    equal = QUESTION.replace("12", "7").replace("5", "7")
+    assert found(spark, [f"{BEFORE} {equal} {AFTER}"], [QUESTION]) == {(0, 0): (len(QUESTION.split()), False)}
+    twice = QUESTION.replace("9", "5")
+    assert found(spark, [f"{BEFORE} {QUESTION} {AFTER}"], [twice]) == {}
+
+
+def test_most_questions_with_new_values_are_found(spark):
+    import random
+
+    rng = random.Random(2)
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("lan", "mer", "sto", "vik")]
+    names = [w.title() for w in words]
+
+    def filled(form):
+        return " ".join({"#": str(rng.randint(2, 999)), "@": rng.choice(names)}.get(w, w) for w in form)
+
+    forms = [[rng.choice("#@") if rng.random() < 0.15 else rng.choice(words) for _ in range(30)] for _ in range(100)]
+    items = [filled(form) for form in forms]
+    documents = [f"{BEFORE} {filled(form)} {AFTER}" for form in forms] + [" ".join(rng.choices(words, k=60)) for _ in range(50)]
+    got = found(spark, documents, items)
+    assert all(doc == item for doc, item in got)
+    assert len(got) >= 85
