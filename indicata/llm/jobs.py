@@ -3,7 +3,7 @@ tables_root)`` that applies it to the stored tables with its usual parameters.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.llm import (
@@ -106,13 +106,17 @@ def token_archive(spark: SparkSession, tables_root: str) -> DataFrame:
 def web_archive(spark: SparkSession, tables_root: str) -> DataFrame:
     """The records of all pages, as read back from their archives."""
     path = scratch_path(spark, "warc")
+
+    def page_id(uri: str) -> Column:
+        return F.substring(uri, len(warc.PAGE_ID) + 1, 20).try_cast("long")
+
     warc.write_archives(_table(spark, tables_root, "pages"), path)
     return warc.read_archives(spark, path).select(
-        F.col("record_id").cast("long").alias("page_id"),
+        page_id("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"),
+        page_id("refers_to").alias("refers_to"),
     )
 
 
