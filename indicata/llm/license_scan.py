@@ -3,8 +3,11 @@
 Overlapping windows of words meet the notices through MinHash: under each of
 ``ORDERS`` random orders, a window and a notice with half their word sequences in
 common have the same minimum every second time, so that one of the orders brings
-them together in all but one of 65,000 cases. Whether the notice is really there
-is then decided by the exact share of its word sequences that the window holds.
+them together in all but one of 65,000 cases; at the lowest share that still
+counts, a window misses its notice once in some 7,700 cases. Whether the notice is
+really there is then decided by the exact share of its word sequences that the
+window holds, among them those that name the version. SPDX tags hold the licence's
+identifier itself and are read as they stand.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ def _gnu_header(name: str, version: str, work: str = "program") -> str:
     )
 
 
-def _gnu_notices(name: str, version: str) -> tuple[str, ...]:
+def _gnu_notices(name: str, version: str, issued: str) -> tuple[str, ...]:
     return (
+        f"{name} Version {version}, {issued}",
         f"licensed under the {name}, version {version}",
         f"licensed under the {name} v{version}",
         f"under the terms of the {name} version {version} as published by the Free Software Foundation",
@@ -51,10 +55,11 @@ _BSD_CONDITIONS = (
 )
 _BSD_DISCLAIMER = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
 
-# Customary notices, file headers and grants by SPDX identifier.
+# Customary notices, titles, file headers and grants by SPDX identifier.
 NOTICES = {
-    "AGPL-3.0": _gnu_notices("GNU Affero General Public License", "3"),
+    "AGPL-3.0": _gnu_notices("GNU Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": (
+        "Apache License Version 2.0, January 2004",
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
         "the License. You may obtain a copy of the License at",
@@ -69,6 +74,10 @@ NOTICES = {
         _BSD_CONDITIONS + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission. " + _BSD_DISCLAIMER,
     ),
+    "BSL-1.0": (
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+        "Distributed under the Boost Software License, Version 1.0.",
+    ),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
@@ -80,15 +89,15 @@ NOTICES = {
         "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law",
         "dedicated to the public domain under CC0 1.0",
     ),
-    "GPL-2.0": _gnu_notices("GNU General Public License", "2"),
-    "GPL-3.0": _gnu_notices("GNU General Public License", "3"),
+    "GPL-2.0": _gnu_notices("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu_notices("GNU General Public License", "3", "29 June 2007"),
     "ISC": (
         "licensed under the ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
         "provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "LGPL-2.1": _gnu_notices("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu_notices("GNU Lesser General Public License", "3"),
+    "LGPL-2.1": _gnu_notices("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu_notices("GNU Lesser General Public License", "3", "29 June 2007"),
     "MIT": (
         "Released under the MIT License",
         "Licensed under the MIT License",
@@ -99,6 +108,7 @@ NOTICES = {
         "shall be included in all copies or substantial portions of the Software.",
     ),
     "MPL-2.0": (
+        "Mozilla Public License Version 2.0 1. Definitions",
         "subject to the terms of the Mozilla Public License, v. 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at",
@@ -109,6 +119,9 @@ NOTICES = {
         "compiled binary, for any purpose, commercial or non-commercial, and by any means.",
     ),
 }
+# A version number among words: v3, 2.0 or version 3, but not the number of a clause.
+_VERSION = r"(^| )(v[0-9]|[0-9]+[.][0-9]|(version|v) [0-9])"
+_TAG = r"(?i)SPDX-License-Identifier:[ \t]*([^\r\n]+)"
 _MARKS = "\"'()[]{}<>*#/;:,"
 
 
@@ -126,6 +139,12 @@ def _shingles(words: Column) -> Column:
     return F.flatten(F.transform(F.array(words), of))
 
 
+def _version_shingles(words: Column) -> Column:
+    """Those of a notice's sequences that name the licence's version."""
+    parts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1))), lambda i: F.slice(words, i, SHINGLE))
+    return F.transform(F.filter(parts, lambda part: F.concat_ws(" ", part).rlike(_VERSION)), lambda part: F.xxhash64(part))
+
+
 def _minima(shingles: str) -> Column:
     def lowest(order: int) -> Column:
         return F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, F.lit(order))))
@@ -135,11 +154,11 @@ def _minima(shingles: str) -> Column:
 
 def _with_rivals(listed: list) -> list[tuple]:
     """(notice, license, expected, size, own, wider) for each notice. ``own``
-    holds what sets it apart from each similar notice of another licence,
-    ``wider`` the notices of other licences that hold all of it."""
+    holds what names its version and what sets it apart from each similar notice
+    of another licence, ``wider`` the notices of other licences that hold all of it."""
     out = []
     for k, row in enumerate(listed):
-        expected, own, wider = set(row["expected"]), [], []
+        expected, own, wider = set(row["expected"]), [row["versions"]] if row["versions"] else [], []
         for n, other in enumerate(listed):
             rest = expected - set(other["expected"])
             if other["license"] == row["license"] or 2 * len(rest) > len(expected):
@@ -162,13 +181,16 @@ def find_notices(
     a document; of several notices of a licence, the figures are the highest.
     Null and empty texts hold none; rows with the same id are one document.
 
-    A notice must also hold half of what sets it apart from similar ones of other
-    licences. One that is wholly part of another licence's counts only in
+    A notice must also hold half of what names its version, and of what sets it
+    apart from similar ones of other licences. An SPDX tag counts as a notice held in
+    full, also one of a licence that ``notices`` lacks; "-only" and "-or-later" are
+    left off its identifier. One that is wholly part of another licence's counts only in
     documents without that other."""
     spark = documents.sparkSession
     pairs = [(name, text) for name, texts in (notices or NOTICES).items() for text in ([texts] if isinstance(texts, str) else texts)]
     given = spark.createDataFrame(pairs, "license string, notice string")
-    listed = given.select("license", _shingles(_words(F.col("notice"))).alias("expected")).collect()
+    words = given.select("license", _words(F.col("notice")).alias("words"))
+    listed = words.select("license", _shingles(F.col("words")).alias("expected"), _version_shingles(F.col("words")).alias("versions")).collect()
     kind = "notice int, license string, expected array<bigint>, size int, own array<array<bigint>>, wider array<int>"
     known = spark.createDataFrame(_with_rivals(listed), kind).checkpoint()
     every = F.array(*[F.lit(s) for s in sorted({s for row in listed for s in row["expected"]})])
@@ -192,7 +214,7 @@ def find_notices(
     bands = known.select("*", F.posexplode(_minima("expected")).alias("order", "minimum"))
     share = F.size(F.array_intersect("window", "expected")) / F.size(F.array_distinct("expected"))
     apart = F.forall("own", lambda rest: F.size(F.array_intersect("window", rest)) * 2 >= F.size(rest))
-    return (
+    found = (
         windows.join(F.broadcast(bands), ["size", "order", "minimum"])
         .withColumn("containment", share)
         .where((F.col("containment") >= MIN_CONTAINMENT) & apart)
@@ -205,3 +227,23 @@ def find_notices(
         .groupBy("doc_id", F.col("one.license").alias("license"))
         .agg(F.max("one.n_places").alias("n_places"), F.max("one.containment").alias("containment"))
     )
+    tagged = _tagged(documents.select(documents[f"`{id_col}`"].alias("doc_id"), documents[f"`{text_col}`"].alias("text")))
+    return (
+        found.unionByName(tagged)
+        .groupBy("doc_id", "license")
+        .agg(F.max("n_places").alias("n_places"), F.max("containment").alias("containment"))
+    )
+
+
+def _tagged(rows: DataFrame) -> DataFrame:
+    """The licences that SPDX tags name, each once for every tag."""
+    tags = rows.where(F.col("text").contains("SPDX-License-Identifier")).select(
+        "doc_id", F.explode(F.regexp_extract_all("text", F.lit(_TAG), 1)).alias("tag")
+    )
+    # An exception follows WITH; what comes after the expression is no part of it.
+    plain = F.regexp_replace("tag", r" WITH [^ ()]+", "")
+    expression = F.regexp_extract(plain, r"^[( ]*[A-Za-z0-9.+-]+[) ]*(?:(?:AND|OR)[( ]+[A-Za-z0-9.+-]+[) ]*)*", 0)
+    names = F.array_distinct(F.regexp_extract_all(expression, F.lit(r"([A-Za-z0-9.+-]+)"), 1))
+    name = F.regexp_replace("name", r"(-only|-or-later|\+|[.])$", "")
+    named = tags.select("doc_id", F.explode(names).alias("name")).where("name NOT IN ('AND', 'OR')")
+    return named.groupBy("doc_id", name.alias("license")).agg(F.count(F.lit(1)).alias("n_places"), F.lit(1.0).alias("containment"))

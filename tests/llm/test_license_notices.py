@@ -40,6 +40,16 @@ CASES = [
     ("Licensed under CC BY 4.0. Released under the MIT License.", {"CC-BY-4.0", "MIT"}),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted.", {"BSD-3-Clause"}),
     ("A driving license is issued by the office and a copy of the form is kept for more details.", set()),
+    ("Licensed under the Apache License, Version 1.1.", set()),
+    ("Licensed under the Apache License, Version 2.0.", {"Apache-2.0"}),
+    ("This is subject to the terms of the Mozilla Public License, v. 1.1.", set()),
+    ("This is subject to the terms of the Mozilla Public License, v. 2.0.", {"MPL-2.0"}),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007", {"GPL-3.0"}),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007", {"LGPL-3.0"}),
+    ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/", {"Apache-2.0"}),
+    ("Distributed under the Boost Software License, Version 1.0.", {"BSL-1.0"}),
+    ("\n// SPDX-License-Identifier: Apache-2.0\n", {"Apache-2.0"}),
+    ("\n/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */\n", {"GPL-2.0", "MIT"}),
     (None, set()),
 ]
 
