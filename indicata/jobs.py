@@ -271,11 +271,9 @@ def food_latest_revision(spark: SparkSession, root: str, state_path: str | None
     delivery = _read(spark, root, t.FOOD_PRICES)
     path = state_path or scratch_path(spark, "food_current_state")
     revisions.upsert_latest(spark, path, delivery)
-    versions = revisions.read_versions(spark, path)
-    if versions is None:
+    if not revisions.newest_buckets(spark, path):
         return delivery.select(*revisions.STATE_COLUMNS).limit(0)
-    # A fresh table holding a single upsert is already one row per identity.
-    return revisions.current_state(spark, path) if state_path else versions.select(*revisions.STATE_COLUMNS)
+    return revisions.current_state(spark, path)
 
 
 # ---------------------------------------------------------------- staging

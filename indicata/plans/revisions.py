@@ -7,25 +7,26 @@ is a maximum, merging is idempotent and order-free: merging the same
 delivery twice, or deliveries in any order, gives the same state. That is
 what lets a stream replay a batch after a failure without duplicates.
 
-The state table is append-only and merged on read: each upsert adds one
-partition (``_batch``) holding the delivery's latest version of every
-identity it touches, and the current state is the latest version per
-identity over all partitions. An upsert therefore costs as much as its
-delivery, never rewrites or deletes earlier files, and a replayed batch
-(same batch id) only repeats rows that the read resolves away. To shrink a
-long history, :func:`compact_state` writes the resolved state as a new table
-elsewhere.
+The state table is split into buckets by a hash of the identity. An upsert
+merges its delivery into the buckets that it touches, writes these anew and then
+names them in a small ledger; the other buckets stay as they are. Readers take the
+newest version of each bucket, which holds every identity once, so reading needs no
+merging, and an upsert that fails halfway changes nothing for them. Nothing is
+deleted: whoever owns the storage can drop versions that the ledger no longer
+names as newest. A table takes one upsert at a time.
 """
 
 from __future__ import annotations
 
-import time
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from indicata.session import checkpoint_root
+
 IDENTITY = ("country", "label", "Date")
 STATE_COLUMNS = (
     "row_id",
@@ -40,7 +41,10 @@ STATE_COLUMNS = (
     "local_range",
     "loaded_at",
 )
-BATCH = "_batch"
+BUCKET = "_bucket"
+# Buckets of a new table. An upsert rewrites whole buckets, one task for each, so
+# that a table of many terabytes needs thousands.
+DEFAULT_BUCKETS = 16
 
 
 def _identified(df: DataFrame) -> DataFrame:
@@ -63,48 +67,70 @@ def latest_per_identity(df: DataFrame) -> DataFrame:
     return _identified(df).groupBy(*IDENTITY).agg(winner).select(*[F.col(f"_w.{c}") for c in STATE_COLUMNS])
 
 
-def new_batch_id() -> str:
-    """A batch id that sorts by creation time."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+def _ledger(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """(bucket, version, number, buckets) of every bucket ever written, or None
+    before the first upsert that had rows."""
+    try:
+        return spark.read.parquet(os.path.join(state_path, "ledger"))
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
-def upsert_latest(spark: SparkSession, state_path: str, delivery: DataFrame, batch_id: object = None) -> None:
-    """Merge a delivery into the current-state table at ``state_path``.
+def newest_buckets(spark: SparkSession, state_path: str) -> dict[int, str]:
+    """The version that each bucket was last written in."""
+    ledger = _ledger(spark, state_path)
+    if ledger is None:
+        return {}
+    # At most one row per bucket.
+    return dict(ledger.groupBy("bucket").agg(F.max_by("version", "number")).collect())
 
-    The delivery is reduced to its latest version per identity (one
-    aggregation) and appended as partition ``_batch=<batch_id>``. A stream
-    passes its micro-batch id, so a replayed batch lands in the same
-    partition; its repeated rows are identical and resolve to one.
-    """
-    batch = str(batch_id) if batch_id is not None else new_batch_id()
-    incoming = latest_per_identity(delivery.select(*STATE_COLUMNS)).withColumn(BATCH, F.lit(batch))
-    incoming.write.mode("append").partitionBy(BATCH).parquet(state_path)
 
+def _read_buckets(spark: SparkSession, state_path: str, versions: dict[int, str]) -> DataFrame:
+    paths = [os.path.join(state_path, version, f"{BUCKET}={bucket}") for bucket, version in sorted(versions.items())]
+    return spark.read.parquet(*paths).select(*STATE_COLUMNS)
 
-def read_versions(spark: SparkSession, state_path: str) -> DataFrame | None:
-    """Every stored version, or None before the first upsert."""
+
+def upsert_latest(spark: SparkSession, state_path: str, delivery: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge a delivery into the current-state table at ``state_path``; a new
+    table gets that many ``buckets`` and keeps them.
+
+    The delivery is first reduced to its latest version per identity, so that
+    copies of one observation never meet in one task.
+    """
+    ledger = _ledger(spark, state_path)
+    number = 1
+    if ledger is not None:
+        last = ledger.agg(F.max("number"), F.max("buckets")).first()
+        number, buckets = last[0] + 1, last[1]
+    bucket = F.pmod(F.xxhash64(*IDENTITY), F.lit(buckets)).cast("int")
+    merged = latest_per_identity(delivery.select(*STATE_COLUMNS)).withColumn(BUCKET, bucket)
+    if ledger is not None:
+        checkpoint_root(spark)
+        merged = merged.checkpoint()
+        touched = {row[0] for row in merged.select(BUCKET).distinct().collect()}
+        stored = {b: version for b, version in newest_buckets(spark, state_path).items() if b in touched}
+        if stored:
+            kept = _read_buckets(spark, state_path, stored).withColumn(BUCKET, bucket)
+            merged = latest_per_identity(kept.unionByName(merged)).withColumn(BUCKET, bucket)
+    version = f"version-{number:09d}-{uuid.uuid4().hex[:8]}"
+    written = os.path.join(state_path, version)
+    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(written)
     try:
-        return spark.read.parquet(state_path)
+        made = spark.read.parquet(written).select(F.col(BUCKET).alias("bucket")).distinct()
     except AnalysisException as error:
         # A delivery without a single identified row leaves a folder without data.
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
         raise
+    entry = made.select("bucket", F.lit(version).alias("version"), F.lit(number).alias("number"), F.lit(buckets).alias("buckets"))
+    entry.coalesce(1).write.mode("append").parquet(os.path.join(state_path, "ledger"))
 
 
 def current_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The current-state table: the latest stored version of every identity,
-    with the 11 observation columns."""
-    versions = read_versions(spark, state_path)
-    if versions is None:
+    """The current-state table: one row per identity with the 11 observation columns."""
+    versions = newest_buckets(spark, state_path)
+    if not versions:
         raise FileNotFoundError(f"no state table at {state_path}")
-    return latest_per_identity(versions.select(*STATE_COLUMNS))
-
-
-def compact_state(spark: SparkSession, state_path: str, compacted_path: str) -> DataFrame:
-    """Write the resolved current state as a new one-batch table at
-    ``compacted_path`` (which must not exist) and return it; later upserts
-    can continue there."""
-    resolved = current_state(spark, state_path).withColumn(BATCH, F.lit(new_batch_id()))
-    resolved.write.mode("errorifexists").partitionBy(BATCH).parquet(compacted_path)
-    return current_state(spark, compacted_path)
+    return _read_buckets(spark, state_path, versions)

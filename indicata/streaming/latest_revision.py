@@ -4,8 +4,7 @@ Deliveries of price rows land as parquet files in a folder. A Structured
 Streaming query reads them in micro-batches and upserts each batch into the
 current-state table (see :mod:`indicata.plans.revisions`). Progress lives in
 the query's checkpoint folder: after a stop, a restart resumes from the last
-committed batch. A batch that was running when the query stopped is replayed
-with the same batch id into the same partition of the state table; the
+committed batch. A batch that was running when the query stopped is replayed; the
 merge is idempotent, so a replay changes nothing in the current state.
 """
 
@@ -46,16 +45,17 @@ def run_latest_revision_stream(
     landing_path: str,
     state_path: str,
     checkpoint_path: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Process every delivery available now, then stop.
 
     Run it again (same paths) when new files have landed: only the new files
-    are read, and the state table is brought up to date.
+    are read, and the state table is brought up to date. Without ``files_per_batch``
+    a backlog is one batch, so each bucket of the table is rewritten once at most.
     """
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, state_path, batch, f"{batch_id:012d}")
+        upsert_latest(batch.sparkSession, state_path, batch)
 
     query = (
         deliveries_stream(spark, landing_path, files_per_batch)

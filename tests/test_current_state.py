@@ -36,18 +36,41 @@ def _expected(food):
 def test_upsert_is_idempotent_and_order_free(spark, food, tmp_dir):
     parts = _deliveries(food, 4)
     forward, backward = os.path.join(tmp_dir, "fwd"), os.path.join(tmp_dir, "bwd")
-    for i, part in enumerate(parts):
-        revisions.upsert_latest(spark, forward, part, i)
+    for part in parts:
+        revisions.upsert_latest(spark, forward, part)
     # A replay of an earlier batch, as after a failure.
-    revisions.upsert_latest(spark, forward, parts[1], 1)
+    revisions.upsert_latest(spark, forward, parts[1])
     for part in reversed(parts):
         revisions.upsert_latest(spark, backward, part)
     expected = _expected(food)
     assert _state(spark, forward) == expected
     assert _state(spark, backward) == expected
     assert revisions.current_state(spark, forward).groupBy(*revisions.IDENTITY).count().filter("count > 1").count() == 0
-    compacted = revisions.compact_state(spark, forward, os.path.join(tmp_dir, "compacted"))
-    assert normalized_rows([tuple(r) for r in compacted.collect()]) == expected
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, food, tmp_dir):
+    state = os.path.join(tmp_dir, "bucketed")
+    revisions.upsert_latest(spark, state, food, buckets=16)
+    before = revisions.newest_buckets(spark, state)
+    assert len(before) == 16
+    one = revisions.latest_per_identity(food).orderBy("row_id").limit(1)
+    revised = one.withColumn("local_price", F.lit(12.5)).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY"))
+    # The number of buckets is the table's, whatever a later caller asks for.
+    revisions.upsert_latest(spark, state, revised, buckets=3)
+    after = revisions.newest_buckets(spark, state)
+    assert after.keys() == before.keys()
+    assert sum(after[b] != before[b] for b in before) == 1
+    assert _state(spark, state) == _expected(food.unionByName(revised))
+    # An older version, and rows without an identity, change no row.
+    revisions.upsert_latest(spark, state, one.unionByName(one.withColumn("label", F.lit(None).cast("string"))))
+    assert _state(spark, state) == _expected(food.unionByName(revised))
+
+
+def test_a_batch_that_never_reached_the_ledger_is_not_read(spark, food, tmp_dir):
+    state = os.path.join(tmp_dir, "halted")
+    revisions.upsert_latest(spark, state, food)
+    food.withColumn("_bucket", F.lit(0)).write.partitionBy("_bucket").parquet(os.path.join(state, "version-000000002-halted"))
+    assert _state(spark, state) == _expected(food)
 
 
 def test_a_kept_state_changes_only_delivered_identities(spark, food, tmp_dir):
