@@ -43,6 +43,9 @@ _READ_TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A file whose text may hold line breaks is read by one task, however large it is.
+ROWS_PER_FILE = 250_000
+
 _WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -173,15 +176,15 @@ def csv_scan_staged(spark: SparkSession, directory: str) -> DataFrame:
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write CSV with a header into a new folder, one part file per
-    partition. An existing folder is an error: earlier output is never
-    deleted, so each run writes its own folder.
+    partition and ROWS_PER_FILE rows. An existing folder is an error: earlier output
+    is never deleted, so each run writes its own folder.
 
     With ``single_file`` the result goes through one final shuffle into one
     part file; the work before it stays parallel (unlike ``coalesce(1)``,
     which would pull the whole upstream plan into one task).
     """
     out = df.repartition(1) if single_file else df
-    writer = out.write.mode("errorifexists")
+    writer = out.write.mode("errorifexists").option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE)
     for key, value in _WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)

@@ -198,3 +198,13 @@ def test_food_csv_round_trip_of_generated_text(spark, rows):
     csv_io.csv_sink(src, os.path.join(path, "out"))
     back = extracts.read_food_csv(spark, os.path.join(path, "out"))
     assert _rows(back) == _rows(src)
+
+
+def test_csv_files_stay_small_enough_to_share_among_tasks(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    rows = spark.range(0, 35, 1, 1).selectExpr("id", "concat('line\\n', id) AS text")
+    for name, single_file, files in (("many", False, 4), ("one", True, 1)):
+        path = os.path.join(tmp_dir, name)
+        csv_io.csv_sink(rows, path, single_file=single_file)
+        assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == files
+        assert sorted(csv_io.csv_scan_written(spark, path, rows.schema).collect()) == sorted(rows.collect())
