@@ -21,11 +21,14 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from indicata.session import checkpoint_root
+from indicata.session import scratch_path
 
 IDENTITY = ("country", "label", "Date")
 STATE_COLUMNS = (
@@ -42,9 +45,11 @@ STATE_COLUMNS = (
     "loaded_at",
 )
 BUCKET = "_bucket"
-# Buckets of a new table. An upsert rewrites whole buckets, one task for each, so
-# that a table of many terabytes needs thousands.
+PART = "_part"
+# Buckets of a new table. An upsert rewrites whole buckets, so that a table of many
+# terabytes needs thousands. Up to PARTS tasks share the work on a bucket.
 DEFAULT_BUCKETS = 16
+PARTS = 16
 
 
 def _identified(df: DataFrame) -> DataFrame:
@@ -67,6 +72,25 @@ def latest_per_identity(df: DataFrame) -> DataFrame:
     return _identified(df).groupBy(*IDENTITY).agg(winner).select(*[F.col(f"_w.{c}") for c in STATE_COLUMNS])
 
 
+def without_older_copies(df: DataFrame) -> DataFrame:
+    """Identified rows without those that a later version in the same batch of rows
+    replaces. Needs no shuffle, and leaves few rows of an identity delivered
+    millions of times. Rows come out sorted by identity, which compresses well."""
+
+    def run(batches):
+        for batch in batches:
+            keys = [(c, "ascending") for c in (*IDENTITY, "loaded_at", "row_id")]
+            rows = batch.take(pc.sort_indices(batch, sort_keys=keys, null_placement="at_start"))
+            replaced = np.ones(max(rows.num_rows - 1, 0), bool)
+            for c in IDENTITY:
+                column = rows.column(c)
+                replaced &= pc.equal(column[:-1], column[1:]).to_numpy(zero_copy_only=False)
+            yield rows.filter(pa.array(np.append(~replaced, True)[: rows.num_rows]))
+
+    identified = _identified(df.select(*STATE_COLUMNS))
+    return identified.mapInArrow(run, identified.schema)
+
+
 def _ledger(spark: SparkSession, state_path: str) -> DataFrame | None:
     """(bucket, version, number, buckets) of every bucket ever written, or None
     before the first upsert that had rows."""
@@ -96,27 +120,33 @@ def upsert_latest(spark: SparkSession, state_path: str, delivery: DataFrame, buc
     """Merge a delivery into the current-state table at ``state_path``; a new
     table gets that many ``buckets`` and keeps them.
 
-    The delivery is first reduced to its latest version per identity, so that
-    copies of one observation never meet in one task.
+    Copies of one observation are dropped where they are read, so that they never
+    meet in one task; then one shuffle brings delivered and stored versions together.
     """
     ledger = _ledger(spark, state_path)
     number = 1
     if ledger is not None:
         last = ledger.agg(F.max("number"), F.max("buckets")).first()
         number, buckets = last[0] + 1, last[1]
-    bucket = F.pmod(F.xxhash64(*IDENTITY), F.lit(buckets)).cast("int")
-    merged = latest_per_identity(delivery.select(*STATE_COLUMNS)).withColumn(BUCKET, bucket)
+    identity = F.xxhash64(*IDENTITY)
+    bucket = F.pmod(identity, F.lit(buckets)).cast("int")
+    rows = without_older_copies(delivery)
     if ledger is not None:
-        checkpoint_root(spark)
-        merged = merged.checkpoint()
-        touched = {row[0] for row in merged.select(BUCKET).distinct().collect()}
+        # Read back from files, the delivery is the same each time it is used.
+        delivered = scratch_path(spark, "delivery")
+        rows.write.parquet(delivered)
+        rows = spark.read.schema(rows.schema).parquet(delivered)
+        touched = {row[0] for row in rows.select(bucket).distinct().collect()}
         stored = {b: version for b, version in newest_buckets(spark, state_path).items() if b in touched}
         if stored:
-            kept = _read_buckets(spark, state_path, stored).withColumn(BUCKET, bucket)
-            merged = latest_per_identity(kept.unionByName(merged)).withColumn(BUCKET, bucket)
+            rows = _read_buckets(spark, state_path, stored).unionByName(rows)
+    placed = rows.withColumn(PART, F.pmod(identity, F.lit(buckets * PARTS))).repartition(PART)
+    newest_first = Window.partitionBy(PART, *IDENTITY).orderBy(F.desc("loaded_at"), F.desc("row_id"))
+    merged = placed.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1")
+    merged = merged.select(*STATE_COLUMNS, bucket.alias(BUCKET))
     version = f"version-{number:09d}-{uuid.uuid4().hex[:8]}"
     written = os.path.join(state_path, version)
-    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(written)
+    merged.write.partitionBy(BUCKET).parquet(written)
     try:
         made = spark.read.parquet(written).select(F.col(BUCKET).alias("bucket")).distinct()
     except AnalysisException as error:

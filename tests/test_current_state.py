@@ -101,3 +101,16 @@ def test_stream_resumes_after_stop(spark, food, tmp_dir):
         part.write.parquet(os.path.join(landing, f"delivery-{i}"))
     run_latest_revision_stream(spark, source, state, checkpoint)
     assert normalized_rows([tuple(r) for r in latest_revision_state(spark, state).collect()]) == _expected(food)
+
+
+def test_copies_are_dropped_before_rows_are_shuffled(spark, food, tmp_dir):
+    one = food.where("country IS NOT NULL AND label IS NOT NULL AND Date IS NOT NULL").limit(1)
+    one.write.parquet(os.path.join(tmp_dir, "one"))
+    copies = spark.range(0, 5000, 1, 2).crossJoin(F.broadcast(spark.read.parquet(os.path.join(tmp_dir, "one"))))
+    many = copies.withColumn("row_id", F.col("id")).drop("id")
+    left = revisions.without_older_copies(many)
+    assert sorted(r.row_id for r in left.collect()) == [2499, 4999]
+    state = os.path.join(tmp_dir, "copies")
+    for _ in range(2):
+        revisions.upsert_latest(spark, state, many)
+        assert [r.row_id for r in revisions.current_state(spark, state).collect()] == [4999]
