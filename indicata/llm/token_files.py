@@ -1,12 +1,13 @@
 """Store token ids compactly and read them back.
 
-Ids are cut into blocks that are coded on their own: each starts with an empty
-model and carries a checksum. The model predicts the magnitude of the next id
-from the counts of all magnitudes so far, of those after the last id's magnitude
-and of those after the last two; the three predictions are mixed, weighted by how
-specific they are, and drive a range coder. The digits below the leading one are
-close to evenly spread and are coded as such. All blocks of a group are coded in
-step, one id of every block at a time.
+Ids are cut into groups that are coded on their own: each starts with an empty
+model. The model predicts the next id from all ids so far, from those that came
+after the last id and from those that came after the last two. An id is coded digit
+by digit (base 64), each in the context of the digits above it, so that together
+they give the probability of the id itself. The three predictions are mixed and drive
+a range coder. A group's ids lie in blocks of BLOCK_TOKENS, each with a checksum; all
+blocks of a group are coded in step, one id of every block at a time, and learn from
+each other.
 """
 
 from __future__ import annotations
@@ -22,33 +23,51 @@ from pyspark.sql import functions as F
 from indicata.llm.fingerprints import slices
 from indicata.llm.tokens import TokenEncoder
 
-BLOCK_TOKENS = 2048
+BLOCK_TOKENS = 1024
 GROUP_TOKENS = 2_000_000
-KINDS = 18  # magnitudes of ids below 2**17
+BITS, DIGITS = 6, 3  # ids below 2**18
 _TOP, _BOTTOM, _ALL = np.int64(1 << 24), np.int64(1 << 16), np.int64(0xFFFFFFFF)
-_WEIGHTS = (1, 4, 16)
+# For predictions from no, one and two ids before: what a seen digit adds to its count,
+# and the count at which all counts of its context are halved. The limits keep the sum
+# of all counts of three contexts below _BOTTOM.
+_GAINS = (1, 16, 250)
+_LIMITS = (40, 200, 740)
+_SLOTS = 19  # bits
+_FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 
 
 class Model:
-    """Adaptive magnitude counts for ``n`` blocks."""
+    """Adaptive counts of digits in their contexts, shared by ``n`` blocks."""
 
     def __init__(self, n: int):
+        self.tables = [np.zeros((1 << _SLOTS, 1 << BITS), np.int16) for _ in _GAINS]
+        self.last, self.before = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
         self.lane = np.arange(n)
-        self.tables = [np.zeros((n, KINDS**k, KINDS), np.int32) for k in range(3)]
-        self.last, self.before = np.zeros(n, np.int64), np.zeros(n, np.int64)
-
-    def bounds(self) -> np.ndarray:
-        """Running totals of the mixed counts, beginning with 0."""
-        contexts = (0, self.last, self.last * KINDS + self.before)
-        mixed = 1 + sum(w * t[self.lane, c] for w, t, c in zip(_WEIGHTS, self.tables, contexts))
-        out = np.zeros((len(self.lane), KINDS + 1), np.int64)
-        np.cumsum(mixed, axis=1, out=out[:, 1:])
-        return out
-
-    def update(self, kind: np.ndarray) -> None:
-        for table, context in zip(self.tables, (0, self.last, self.last * KINDS + self.before)):
-            table[self.lane, context, kind] += 1
-        self.before, self.last = self.last, kind
+        self.out = np.zeros((n, (1 << BITS) + 1), np.int64)
+        self.follow(self.last)
+
+    def follow(self, ids: np.ndarray) -> None:
+        """Go on to the next id of every block."""
+        self.before, self.last = self.last, ids.astype(np.uint64)
+        one = (self.last + np.uint64(1)) * _FACTORS[0]
+        self.contexts = (np.uint64(0), one, (one ^ (self.before + np.uint64(1))) * _FACTORS[1])
+
+    def bounds(self, above: np.ndarray) -> np.ndarray:
+        """Running totals of the mixed counts of the next digit, beginning with 0.
+        ``above`` holds the digits above it, after a leading 1."""
+        node = above.astype(np.uint64) * _FACTORS[2]
+        self.slots = [((c + node) * _FACTORS[0] >> np.uint64(64 - _SLOTS)).astype(np.int64) for c in self.contexts]
+        self.rows = [table[slot] for table, slot in zip(self.tables, self.slots)]
+        np.cumsum(self.rows[0] + self.rows[1] + self.rows[2] + np.int16(1), axis=1, out=self.out[:, 1:])
+        return self.out
+
+    def update(self, digit: np.ndarray) -> None:
+        for table, slot, row, gain, limit in zip(self.tables, self.slots, self.rows, _GAINS, _LIMITS):
+            count = row[self.lane, digit] + np.int16(gain)
+            table[slot, digit] = count
+            full = slot[count > limit]
+            if len(full):
+                table[full] >>= 1
 
 
 class Coder:
@@ -95,18 +114,19 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     lanes = np.zeros(n * BLOCK_TOKENS, np.int64)
     lanes[: len(ids)] = ids
     lanes = lanes.reshape(n, BLOCK_TOKENS)
-    model, coder = Model(n), Coder(n, 5 * BLOCK_TOKENS + 8)
-    everyone = np.ones(n, bool)
+    model, coder = Model(n), Coder(n, 3 * DIGITS * BLOCK_TOKENS + 8)
+    lane, everyone = model.lane, np.ones(n, bool)
     for column in np.ascontiguousarray(lanes.T):
-        kind = np.ceil(np.log2(column + 1)).astype(np.int64)
-        bounds = model.bounds()
-        low = bounds[model.lane, kind]
-        coder.take(low, bounds[model.lane, kind + 1] - low, coder.range // bounds[:, -1], everyone)
-        model.update(kind)
-        width = np.maximum(kind - 1, 0)
-        coder.take(column - (1 << width), np.ones(n, np.int64), coder.range >> width, kind > 1)
+        marked = column + (1 << BITS * DIGITS)
+        for shift in range(BITS * (DIGITS - 1), -1, -BITS):
+            digit = column >> shift & (1 << BITS) - 1
+            bounds = model.bounds(marked >> shift + BITS)
+            low = bounds[lane, digit]
+            coder.take(low, bounds[lane, digit + 1] - low, coder.range // bounds[:, -1], everyone)
+            model.update(digit)
+        model.follow(column)
     for _ in range(4):
-        coder.data[model.lane, coder.at] = coder.low >> 24
+        coder.data[lane, coder.at] = coder.low >> 24
         coder.low = coder.low << 8 & _ALL
         coder.at += 1
     return [row[:size].tobytes() for row, size in zip(coder.data, coder.at.tolist())]
@@ -118,19 +138,19 @@ def decode_blocks(blocks: list[bytes], n_ids: int) -> np.ndarray:
     for row, block in zip(data, blocks):
         row[: len(block)] = np.frombuffer(block, np.uint8)
     model, coder = Model(n), Coder(n, 0, data)
-    everyone, out = np.ones(n, bool), np.zeros((BLOCK_TOKENS, n), np.int64)
+    lane, everyone, out = model.lane, np.ones(n, bool), np.zeros((BLOCK_TOKENS, n), np.int64)
     for k in range(BLOCK_TOKENS):
-        bounds = model.bounds()
-        step = coder.range // bounds[:, -1]
-        kind = (bounds[:, 1:] <= coder.value(step)[:, None]).sum(axis=1)
-        low = bounds[model.lane, kind]
-        coder.take(low, bounds[model.lane, kind + 1] - low, step, everyone)
-        model.update(kind)
-        width = np.maximum(kind - 1, 0)
-        step = coder.range >> width
-        rest = np.where(kind > 1, coder.value(step), 0)
-        coder.take(rest, np.ones(n, np.int64), step, kind > 1)
-        out[k] = np.where(kind > 0, (1 << width) + rest, 0)
+        above = np.ones(n, np.int64)
+        for _ in range(DIGITS):
+            bounds = model.bounds(above)
+            step = coder.range // bounds[:, -1]
+            digit = (bounds[:, 1:-1] <= coder.value(step)[:, None]).sum(axis=1)
+            low = bounds[lane, digit]
+            coder.take(low, bounds[lane, digit + 1] - low, step, everyone)
+            model.update(digit)
+            above = above << BITS | digit
+        out[k] = above - (1 << BITS * DIGITS)
+        model.follow(out[k])
     return out.T.ravel()[:n_ids].astype("<u4")
 
 

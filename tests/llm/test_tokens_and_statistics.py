@@ -55,6 +55,19 @@ def test_token_files_give_back_every_id_in_order(spark, documents):
     assert len(got) == len(TEXTS)
 
 
+def test_ids_are_predicted_from_the_two_before():
+    # Every id is followed by one of two others, far apart: one bit each, when known.
+    random = np.random.default_rng(5)
+    ids = [7]
+    pool = random.integers(0, 50_000, 300)
+    after = pool[random.integers(0, 300, (50_000, 2))]
+    for choice in random.integers(0, 2, 60_000):
+        ids.append(int(after[ids[-1], choice]))
+    blocks = token_files.encode_blocks(np.array(ids, "<u4"))
+    assert token_files.decode_blocks(blocks, len(ids)).tolist() == ids
+    assert sum(map(len, blocks)) < 0.5 * len(ids)
+
+
 def test_packed_sequences_hold_every_id_once(documents):
     pieces = packing.pack(documents, read_vocabulary("word_bpe_49k.json")).collect()
     expected = _ids("word_bpe_49k.json", 2)
