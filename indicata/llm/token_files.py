@@ -32,7 +32,7 @@ _TOP, _BOTTOM, _ALL = np.int64(1 << 24), np.int64(1 << 16), np.int64(0xFFFFFFFF)
 # of all counts of three contexts below _BOTTOM.
 _GAINS = (1, 16, 250)
 _LIMITS = (40, 200, 740)
-_SLOTS = 19  # bits
+_SLOT_BITS = (14, 18, 18)  # every task holds 2**bits contexts of 128 bytes
 _FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 
 
@@ -40,7 +40,7 @@ class Model:
     """Adaptive counts of digits in their contexts, shared by ``n`` blocks."""
 
     def __init__(self, n: int):
-        self.tables = [np.zeros((1 << _SLOTS, 1 << BITS), np.int16) for _ in _GAINS]
+        self.tables = [np.zeros((1 << bits, 1 << BITS), np.int16) for bits in _SLOT_BITS]
         self.last, self.before = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
         self.lane = np.arange(n)
         self.out = np.zeros((n, (1 << BITS) + 1), np.int64)
@@ -56,7 +56,7 @@ class Model:
         """Running totals of the mixed counts of the next digit, beginning with 0.
         ``above`` holds the digits above it, after a leading 1."""
         node = above.astype(np.uint64) * _FACTORS[2]
-        self.slots = [((c + node) * _FACTORS[0] >> np.uint64(64 - _SLOTS)).astype(np.int64) for c in self.contexts]
+        self.slots = [((c + node) * _FACTORS[0] >> np.uint64(64 - bits)).astype(np.int64) for c, bits in zip(self.contexts, _SLOT_BITS)]
         self.rows = [table[slot] for table, slot in zip(self.tables, self.slots)]
         np.cumsum(self.rows[0] + self.rows[1] + self.rows[2] + np.int16(1), axis=1, out=self.out[:, 1:])
         return self.out
