@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+import struct
 
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _ODD_SPACE = re.compile(r"  |[^\S ] | [^\S ]|^ | $")
 _MOST_PIECES = 1_000_000
+_LETTERS = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF"
+_WORD_AND_MARKS = re.compile(rf"( ?[{_LETTERS}]+)([!-/:-@\[-`{{-~]*)")
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -26,6 +27,11 @@ class TokenEncoder:
     supported kinds begins earlier and ends later. With ``keep_spaces`` a space
     belongs to the word after it (byte-level vocabularies); without, white space
     is dropped (vocabularies of whole words and word ends).
+
+    Both kinds keep a run of letters together and part it from punctuation marks
+    after it. So a plain Latin word goes to the vocabulary's merges directly, with its
+    letters written as the vocabulary writes each of them; all other pieces take the
+    library's way for whole texts.
     """
 
     def __init__(self, vocabulary: str, end_id: int, keep_spaces: bool):
@@ -33,9 +39,18 @@ class TokenEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.end = np.array([end_id], "<u4").tobytes()
+        self.merges = self.tokenizer.model
+        self.end = _packed([end_id])
         self.keep_spaces = keep_spaces
         self.known: dict[str, bytes] = {}
+        letters = re.findall(f"[ {_LETTERS}]", "".join(map(chr, range(256))))
+        self.written = str.maketrans({letter: self._write(letter) for letter in letters})
+
+    def _write(self, text: str) -> str:
+        """``text`` as the vocabulary's merges expect it."""
+        if self.tokenizer.normalizer is not None:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def pieces(self, text: str) -> list[str]:
         if not self.keep_spaces:
@@ -51,10 +66,34 @@ class TokenEncoder:
         if len(self.known) > _MOST_PIECES:
             self.known.clear()
         cut = [self.pieces(text or "") for text in texts]
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            for piece, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(made.ids, "<u4").tobytes()
+        self._learn({piece for pieces in cut for piece in pieces if piece not in self.known})
         ids = self.known.__getitem__
         return [b"".join(map(ids, pieces)) + self.end for pieces in cut]
+
+    def _learn(self, new: set[str]) -> None:
+        known = self.known
+        words, others = [], set()
+        for piece in new:
+            found = _WORD_AND_MARKS.fullmatch(piece)
+            if found is None:
+                others.add(piece)
+                continue
+            word, marks = found.groups()
+            words.append((piece, word, marks))
+            if marks and marks not in known:
+                others.add(marks)
+        rest = list(others)
+        for k in range(0, len(rest), 10_000):
+            part = rest[k : k + 10_000]
+            for piece, made in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                known[piece] = _packed(made.ids)
+        for piece, word, marks in words:
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = _packed([token.id for token in self.merges.tokenize(word.translate(self.written))])
+            if marks:
+                known[piece] = ids + known[marks]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

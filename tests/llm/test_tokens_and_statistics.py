@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from indicata.llm import packing, quality_rules, token_files
-from indicata.llm.tokens import read_vocabulary
+from indicata.llm.tokens import TokenEncoder, read_vocabulary
 
 # Made-up texts, with odd white space, copies, markers of the vocabularies and a long one.
 TEXTS = [
@@ -44,6 +44,22 @@ def _numbers(data):
     return np.frombuffer(data, "<u4").tolist()
 
 
+@pytest.mark.parametrize("name, keep_spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_plain_words_take_the_short_way_to_the_same_ids(name, keep_spaces):
+    plain = ["The Straße, near École: ÀÇÿ!", "one word", "so... (is it) <|x|>"]
+    encoder = TokenEncoder(read_vocabulary(name), 1, keep_spaces)
+    whole, taken = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            taken.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    assert [_numbers(x) for x in encoder.encode(plain)] == [[*whole.encode(t, add_special_tokens=False).ids, 1] for t in plain]
+    assert {x.strip() for x in taken} == {",", ":", "!", "...", ")", "(is", "<|x|>"}
+
+
 def test_token_files_give_back_every_id_in_order(spark, documents):
     path = os.path.join(tempfile.mkdtemp(), "tokens")
     token_files.write_tokens(documents, path, read_vocabulary("byte_bpe_50k.json"))
