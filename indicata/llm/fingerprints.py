@@ -16,7 +16,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 
 _powers: dict[int, np.ndarray] = {}
 
