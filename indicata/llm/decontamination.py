@@ -12,6 +12,8 @@ the question stand against equal words of the document.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,55 +42,69 @@ def plain(word: Column) -> Column:
     return F.lower(F.btrim(word, F.lit(PUNCTUATION)))
 
 
-def template(words: Column) -> Column:
-    """A number for each word: its slot type, or a hash of a plain word."""
-    return F.transform(
-        words,
-        lambda w: F.when(w.rlike("[0-9]"), NUMBER)
-        .when(F.rtrim(w, F.lit(".,;:!?")).isin(UNITS), UNIT)
-        .when(w.rlike("^[\"'(]*\\p{Lu}"), NAME)
-        .otherwise(F.xxhash64(plain(w))),
-    )
+def coded(words: Column) -> Column:
+    """For each word a hash of its plain form, ``name``, and ``code``: its slot type,
+    or the same hash if it fills no slot.
+
+    One pattern finds both capitals and digits, and only words that are named like a
+    unit are compared with the units themselves, as most words are neither."""
+    units = [F.xxhash64(plain(F.lit(unit))) for unit in UNITS]
+
+    def code(w: Column, name: Column) -> Column:
+        unit = name.isin(units) & F.rtrim(w, F.lit(".,;:!?")).isin(UNITS)
+        marked = F.when(w.rlike("[0-9]"), NUMBER).when(unit, UNIT).otherwise(NAME)
+        return F.when(w.rlike("[0-9]|^[\"'(]*\\p{Lu}"), marked).when(unit, UNIT).otherwise(name)
+
+    names = F.transform(words, lambda w: F.struct(w.alias("word"), F.xxhash64(plain(w)).alias("name")))
+    return F.transform(names, lambda x: F.struct(x["name"].alias("name"), code(x["word"], x["name"]).alias("code")))
 
 
 def _is_slot(code: Column) -> Column:
     return code.between(NUMBER, NAME)
 
 
-def _windows(words: Column, lengths: list[int]) -> Column:
-    """(at, window) for all windows of each length; fewer words make one window.
+def _windows(coded_words: Column, lengths: Iterable[int]) -> Column:
+    """For each length two arrays with a hash for the window from each word on: first of
+    the words themselves, then of their template form. Texts with fewer words have none.
 
-    Each window is hashed word for word and, if it has slots, in template form as
-    well; with fewer than ``MIN_PLAIN_WORDS`` others its slots say too little for
-    that. The outer transforms bind their arrays, so that they are computed once for
+    A window's hash comes from those of its two halves, so that each word is hashed a
+    few times only. The outer transform binds its array, so that it is computed once for
     each text."""
 
-    def hashed(form: Column, length: int) -> Column:
-        last = F.greatest(F.size(form["codes"]) - (length - 1), F.lit(1))
-        parts = F.transform(F.sequence(F.lit(1), last), lambda i: F.slice(form["codes"], i, length))
+    def doubled(names: Column, offset: int) -> Column:
+        n = F.greatest(F.size(names) - offset, F.lit(0))
+        return F.zip_with(F.slice(names, 1, n), F.slice(names, offset + 1, n), lambda a, b: F.xxhash64(a, b))
 
-        def of(part: Column, at: Column) -> Column:
-            others = F.size(F.filter(part, lambda c: ~_is_slot(c)))
-            telling = (others < F.size(part)) & (others >= F.least(F.lit(MIN_PLAIN_WORDS), F.size(part)))
-            word_for_word = F.struct(at.alias("at"), F.xxhash64(F.slice(form["names"], at + 1, length)).alias("window"))
-            changed = F.struct(at.alias("at"), F.xxhash64(part).alias("window"))
-            return F.when(telling, F.array(word_for_word, changed)).otherwise(F.array(word_for_word))
+    def hashed(names: Column, length: int) -> Column:
+        if length == 1:
+            return names
+        reach = 1 << (length - 1).bit_length() - 1
+        return _once(hashed(names, reach), lambda halves: doubled(halves, length - reach))
 
-        return F.flatten(F.transform(parts, of))
+    forms = [coded_words[kind] for kind in ("name", "code")]
+    return F.array(*[F.array(*[hashed(form, n) for form in forms]) for n in lengths])
 
-    def forms(w: Column) -> Column:
-        return F.struct(template(w).alias("codes"), F.transform(w, lambda x: F.xxhash64(plain(x))).alias("names"))
 
-    bound = F.transform(F.array(words), forms)
-    return F.flatten(F.flatten(F.transform(bound, lambda form: F.array(*[hashed(form, n) for n in lengths]))))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _item_windows(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    words = benchmark.select(
-        benchmark[f"`{id_col}`"].alias("item_id"), words_of(benchmark[f"`{text_col}`"]).alias("words")
-    ).where(F.size("words") > 0)
-    found = words.select("item_id", F.size("words").alias("item_size"), F.explode_outer(_windows(F.col("words"), [WINDOW])).alias("w"))
-    return found.select("item_id", "item_size", F.col("w.at").alias("item_at"), "w.window").distinct()
+    """(item_id, item_size, item_at, window) for all windows of each item; one with fewer
+    words is a window. In template form a window counts if at least ``MIN_PLAIN_WORDS``
+    of its words fill no slot, since slots alone say too little."""
+    size = F.size("coded")
+    width = F.least(F.lit(WINDOW), size)
+    items = benchmark.select(benchmark[f"`{id_col}`"].alias("item_id"), coded(words_of(benchmark[f"`{text_col}`"])).alias("coded"))
+    found = (
+        items.where(size > 0)
+        .select("*", F.posexplode(F.get(_windows(F.col("coded"), range(1, WINDOW + 1)), width - 1)).alias("form", "windows"))
+        .select("*", F.posexplode("windows").alias("item_at", "window"))
+    )
+    plain_words = F.size(F.filter(F.slice(F.col("coded.code"), F.col("item_at") + 1, width), lambda c: ~_is_slot(c)))
+    telling = (F.col("form") == 0) | (plain_words >= F.least(F.lit(MIN_PLAIN_WORDS), width))
+    return found.where(telling).select("item_id", size.alias("item_size"), "item_at", "window").distinct()
 
 
 def find_benchmark_items(
@@ -113,8 +129,9 @@ def find_benchmark_items(
     short = items.where(F.col("item_size") < WINDOW).select("item_size").distinct().collect()
     lengths = [WINDOW, *sorted(row["item_size"] for row in short)]
     hits = (
-        rows.select("doc_id", F.explode_outer(_windows(words_of(F.col("text")), lengths)).alias("w"))
-        .select("doc_id", "w.at", "w.window")
+        rows.select("doc_id", coded(words_of(F.col("text"))).alias("coded"))
+        .select("doc_id", F.explode(F.flatten(_windows(F.col("coded"), lengths))).alias("windows"))
+        .select("doc_id", F.posexplode("windows").alias("at", "window"))
         .join(items, "window")
     )
     width = F.least(F.lit(WINDOW), F.col("item_size"))
@@ -136,7 +153,7 @@ def _with_consistent_slots(aligned, rows, benchmark, item_id_col, item_text_col)
     items = benchmark.select(
         benchmark[f"`{item_id_col}`"].alias("i"),
         words_of(benchmark[f"`{item_text_col}`"]).alias("item_words"),
-        template(words_of(benchmark[f"`{item_text_col}`"])).alias("item_slots"),
+        coded(words_of(benchmark[f"`{item_text_col}`"]))["code"].alias("item_slots"),
     )
     length = F.col("high") - F.col("low") + 1
     cut = rows.join(spans, F.col("doc_id").eqNullSafe(F.col("found_id"))).join(bounded_broadcast(items, materialize=True), F.col("item_id").eqNullSafe(F.col("i")))

@@ -70,3 +70,14 @@ def test_most_questions_with_new_values_are_found(spark):
     got = found(spark, documents, items)
     assert all(doc == item for doc, item in got)
     assert len(got) >= 85
+
+
+def test_items_of_any_length_are_found_at_either_end_of_a_document(spark):
+    words = "every made up item begins with these very same plain words and then goes on".split()
+    items = [" ".join(words[:n]) for n in range(1, len(words) + 1)]
+    documents = items + [f"{BEFORE} {item}" for item in items]
+    got = found(spark, documents, items)
+    for k in range(len(items)):
+        longest = {item: n for (doc, item), (n, _) in got.items() if doc == k}
+        assert longest == {item: item + 1 for item in range(k + 1)} | {item: k + 1 for item in range(k + 1, len(items)) if k >= 12}
+        assert got[len(items) + k, k] == (k + 1, True)
