@@ -43,15 +43,19 @@ def powers(base: int, n: int) -> np.ndarray:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about SLICE_BYTES of text; a longer text
-    gets a batch of its own."""
+    gets a batch of its own. Arrow gives back the memory of batches that are done, which
+    it would keep for as long as the worker process lives."""
     for batch in batches:
-        _, ends = text_bytes(batch.column(column))
+        pa.default_memory_pool().release_unused()
+        ends = text_bytes(batch.column(column))[1]
         first = 0
         while first < batch.num_rows:
             last = int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
+        del batch
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
