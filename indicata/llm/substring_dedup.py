@@ -163,15 +163,12 @@ def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = ranges.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
     met = ranges.join(bounded_broadcast(shared, materialize=True), "name", "left_semi").checkpoint()
     again = F.col("span").bitwiseAND(1) == 1
-    kinds = (
-        met.where(~again)
-        .groupBy("name", "joint")
-        .agg(F.min(F.coalesce("id", F.lit(-(1 << 63)))).alias("first_id"), F.count(F.lit(1)).alias("n"))
-    )
-    mixed = kinds.groupBy("name").agg(F.count(F.lit(1)).alias("kinds"))
-    marked = met.join(kinds.drop("n"), ["name", "joint"]).join(mixed, "name")
-    is_first = ~again & (F.coalesce("id", F.lit(-(1 << 63))) == F.col("first_id"))
-    marked = marked.select("id", "span", "kinds", is_first.alias("is_first")).where("not is_first or kinds > 1").checkpoint()
+    place = F.coalesce("id", F.lit(-(1 << 63)))
+    kinds = met.where(~again).groupBy("name", "joint").agg(F.min(place).alias("first_id"))
+    mixed = kinds.groupBy("name").agg((F.count(F.lit(1)) > 1).alias("mixed"))
+    marked = met.join(kinds.join(mixed, "name"), ["name", "joint"])
+    is_first = ~again & (place == F.col("first_id"))
+    marked = marked.select("id", "span", is_first.alias("is_first"), "mixed").where("not is_first or mixed").drop("mixed").checkpoint()
     return marked.where("not is_first").select("id", "span"), marked.where("is_first").select("id", "span")
 
 
@@ -192,17 +189,31 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     return repeated
 
 
-def merge_spans(spans: list[int] | None, length: int, size: int) -> list[tuple[int, int]]:
-    """Maximal removed byte runs (start, end) of a text of ``size`` bytes, from
+def merge_spans(spans: list[int], length: int) -> list[int]:
+    """Where each maximal removed byte run starts and ends, one after the other, from
     packed ranges of windows."""
-    merged: list[list[int]] = []
-    for packed in sorted(spans if spans is not None else []):
-        low, end = packed >> _LOW, min((packed >> _LOW) + ((packed >> _SIZE) & _FIELD) + length, size)
-        if merged and low <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
+    edges: list[int] = []
+    for packed in sorted(spans):
+        low = packed >> _LOW
+        end = low + ((packed >> _SIZE) & _FIELD) + length
+        if edges and low <= edges[-1]:
+            edges[-1] = max(edges[-1], end)
         else:
-            merged.append([low, end])
-    return [(a, b) for a, b in merged]
+            edges += low, end
+    return edges
+
+
+def removed_runs(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(span_id, edges) from rows (id, text): the runs to remove from each document that
+    has any, as ``merge_spans`` gives them. They take far less room than the ranges."""
+    spans = repeated_spans(documents, length).groupBy("id").agg(F.collect_list("span").alias("spans"))
+
+    def run(batches):
+        for batch in batches:
+            edges = [merge_spans(found, length) for found in batch.column("spans").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(edges, pa.list_(pa.int64()))], ["span_id", "edges"])
+
+    return spans.mapInArrow(run, "span_id long, edges array<long>")
 
 
 def remove_repeats(
@@ -217,36 +228,30 @@ def remove_repeats(
     that agree in id and text are judged alike. An empty table gives no rows.
     """
     plain = documents.select(documents[f"`{id_col}`"].cast("long").alias("id"), documents[f"`{text_col}`"].alias("text"))
-    spans = (
-        repeated_spans(plain, length)
-        .groupBy("id")
-        .agg(F.collect_list("span").alias("spans"))
-        .withColumnRenamed("id", "span_id")
-    )
     rows = documents.select(
         F.struct(*[documents[f"`{c}`"] for c in keep]).alias("row"),
         documents[f"`{id_col}`"].cast("long").alias("id"),
         documents[f"`{text_col}`"].alias("text"),
-    ).join(bounded_broadcast(spans, materialize=True), F.col("id").eqNullSafe(F.col("span_id")), "left")
+    ).join(bounded_broadcast(removed_runs(plain, length), materialize=True), F.col("id").eqNullSafe(F.col("span_id")), "left")
 
     def run(batches):
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            found = batch.column("spans")
+            found = batch.column("edges")
             out = []
             for k in range(batch.num_rows):
                 text = data[offsets[k] : offsets[k + 1]].tobytes()
-                cuts = merge_spans(found[k].as_py(), length, len(text))
-                ends = [0, *(x for cut in cuts for x in cut), len(text)]
+                cuts = [min(edge, len(text)) for edge in found[k].as_py() or []]
+                ends = [0, *cuts, len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2]))
-                out.append((len(text), len(text) - len(kept), len(cuts), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+                out.append((len(text), len(text) - len(kept), len(cuts) // 2, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
             columns = [pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), *columns], ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
             )
 
     made = T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
-    return rows.select("row", "text", "spans").mapInArrow(run, T.StructType([rows.schema["row"], *made.fields]))
+    return rows.select("row", "text", "edges").mapInArrow(run, T.StructType([rows.schema["row"], *made.fields]))
 
 
 def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:

@@ -85,6 +85,13 @@ def test_passages_that_occur_earlier_are_removed(spark):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_a_copied_text_is_one_run_to_remove(spark):
+    text = " ".join(f"word{k}" for k in range(2000))
+    rows = [(1, text), (2, text), (3, f"new #{text[:500]}#between#{text[900:1500]}"), (4, None)]
+    runs = {r.span_id: r.edges for r in substring_dedup.removed_runs(spark.createDataFrame(rows, "id long, text string")).collect()}
+    assert runs == {2: [0, len(text)], 3: [5, 505, 514, 1114]}
+
+
 def test_quality_rules_keep_extra_columns_and_reject_short_texts(spark):
     rows = [(k, " ".join(f"word{i}" for i in range(30)), "good", "x") for k in range(40)]
     rows += [(100, None, "good", "x"), (101, "few words", None, "x"), (102, "a b c d e f g h " * 5, "good", "x")]
