@@ -1,11 +1,14 @@
 """Token files, packed sequences and text statistics against plain versions."""
 
 import os
+import random
 import re
 import tempfile
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -60,6 +63,38 @@ def test_plain_words_take_the_short_way_to_the_same_ids(name, keep_spaces):
     assert {x.strip() for x in taken} == {",", ":", "!", "...", ")", "(is", "<|x|>"}
 
 
+def test_texts_cut_at_words_and_marks_get_the_ids_of_whole_texts():
+    # Made-up texts of parts that join or part tokens, odd white space among them.
+    parts = [*" \n\t'.,(<|_$×÷éÉßÿŸª²½中", "  ", "\r\n", "\u00a0", "\u3000", "\x1c", "\x85", "e\u0301", "'s", "don't", "The", "the", "12", "<|endoftext|>", "<|", "|>"]
+    choose = random.Random(3)
+    texts = [None, "", *("".join(choose.choices(parts, k=choose.randint(1, 12))) for _ in range(5000)), ""]
+    encoder = TokenEncoder(read_vocabulary("byte_bpe_50k.json"), 0, True)
+    ids, lengths = encoder.encode_array(pa.array(texts))
+    whole = [[*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+    assert lengths.tolist() == list(map(len, whole))
+    assert ids.tolist() == [n for one in whole for n in one]
+
+
+def test_a_word_is_learned_once_whatever_marks_follow():
+    encoder = TokenEncoder(read_vocabulary("byte_bpe_50k.json"), 0, True)
+    encoder.encode_array(pa.array(["a boat, a boat. (boat) boat;\nboat", "boat: a boat!"]))
+    assert sorted(x for x in encoder.known if "boat" in x) == [" boat", "boat"]
+
+
+def test_writing_and_reading_ids_takes_few_microseconds_each():
+    ids = (np.random.default_rng(1).pareto(1, 500_000) * 50).astype(np.int64) % 50_000
+    begin = time.process_time()
+    assert (token_files.decode_blocks(token_files.encode_blocks(ids), len(ids)) == ids).all()
+    assert time.process_time() - begin < 4e-6 * len(ids)
+
+
+@pytest.mark.parametrize("n_ids", [1, 1023, 1025, 5000])
+def test_ids_in_several_pieces_come_back(monkeypatch, n_ids):
+    monkeypatch.setattr(token_files, "TOGETHER", 2)
+    ids = np.random.default_rng(n_ids).integers(0, 1 << token_files.ID_BITS, n_ids)
+    assert token_files.decode_blocks(token_files.encode_blocks(ids), n_ids).tolist() == ids.tolist()
+
+
 def test_token_files_give_back_every_id_in_order(spark, documents):
     path = os.path.join(tempfile.mkdtemp(), "tokens")
     token_files.write_tokens(documents, path, read_vocabulary("byte_bpe_50k.json"))
